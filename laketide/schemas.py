@@ -23,27 +23,53 @@ ENVELOPE = T.StructType(
 # Message metadata that decoding puts before the payload fields.
 METADATA_COLUMNS = ["kafka_timestamp", "kafka_partition", "kafka_offset", "kafka_key"]
 
+
+_SIMPLE = {
+    "string": T.StringType(),
+    "boolean": T.BooleanType(),
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+}
+REPLIES_TYPE = T.MapType(T.StringType(), T.StringType())
+PREVIEW_TYPE = T.MapType(
+    T.StringType(),
+    T.ArrayType(T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))),
+)
+
+
+def _struct(spec: str, **complex_types) -> T.StructType:
+    """A nullable struct from 'name type, ...' text of simple types."""
+    fields = []
+    for item in spec.split(","):
+        name, type_name = item.split()
+        dtype = complex_types[name] if type_name == "complex" else _SIMPLE[type_name]
+        fields.append(T.StructField(name, dtype, True))
+    return T.StructType(fields)
+
 # Reddit comments, as published by the connector: 22 fields, all nullable.
-COMMENT = T.StructType.fromDDL(
+COMMENT = _struct(
     "archived boolean, author string, author_flair_text string, body string, "
     "can_gild boolean, controversiality bigint, created_utc bigint, gilded bigint, "
     "id string, link_id string, link_title string, link_url string, name string, "
-    "parent_id string, replies map<string,string>, saved boolean, score bigint, "
+    "parent_id string, replies complex, saved boolean, score bigint, "
     "score_hidden boolean, stickied boolean, subreddit string, subreddit_id string, "
-    "subreddit_type string"
+    "subreddit_type string",
+    replies=REPLIES_TYPE,
 )
 
 # Reddit posts, as published by the connector: 34 fields, all nullable.
-POST = T.StructType.fromDDL(
+POST = _struct(
     "archived boolean, author string, can_gild boolean, contest_mode boolean, "
     "created_utc bigint, domain string, gilded bigint, hidden boolean, "
     "hide_score boolean, id string, is_self boolean, link_flair_css_class string, "
     "link_flair_text string, locked boolean, name string, num_comments bigint, "
     "over_18 boolean, permalink string, post_hint string, "
-    "preview map<string,array<map<string,map<string,string>>>>, quarantine boolean, "
+    "preview complex, quarantine boolean, "
     "removed boolean, saved boolean, score bigint, selftext string, spam boolean, "
     "spoiler boolean, stickied boolean, subreddit string, subreddit_id string, "
-    "thumbnail string, title string, url string, visited boolean"
+    "thumbnail string, title string, url string, visited boolean",
+    preview=PREVIEW_TYPE,
 )
 
 # Avro record schemas of the feature, test and meter topics.
