@@ -21,6 +21,7 @@ replaying an insert appends its rows again.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,21 @@ BUCKET = "_bucket"
 DEFAULT_BUCKETS = 16
 
 
+@contextmanager
+def _dynamic_overwrite(spark: SparkSession):
+    """Overwrite only the partitions present in the written rows."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def storage_partitions(spec: TableSpec) -> tuple[str, ...]:
     return tuple(spec.partition_by) or (BUCKET,)
 
@@ -113,7 +129,7 @@ def write_keyed(
     columns = _table_columns(spark, spec.name)
     parts = storage_partitions(spec)
     incoming = _with_bucket(incoming, spec, buckets)
-    writer_options = {"partitionOverwriteMode": "dynamic", "compression": "zstd"}
+    writer_options = {"compression": "zstd"}
 
     if operation in ("insert", "bulk_insert"):
         rows = incoming.select(*columns)
@@ -129,9 +145,12 @@ def write_keyed(
     on = reduce(lambda a, b: a & b, [stored[c].eqNullSafe(touched[c]) for c in parts])
     # Partition pruning: only stored rows of touched partitions are read.
     current = stored.join(F.broadcast(touched), on, "left_semi")
-    result = keyed.apply_operation(current, incoming.select(*columns), spec, operation, **kwargs)
+    # Deletes need only the identity (or partition) columns of their input.
+    batch = incoming if operation in ("delete", "delete_partition") else incoming.select(*columns)
+    result = keyed.apply_operation(current, batch, spec, operation, **kwargs)
     result = cut_lineage(result.select(*columns))
-    result.write.options(**writer_options).insertInto(spec.name, overwrite=True)
+    with _dynamic_overwrite(spark):
+        result.write.options(**writer_options).insertInto(spec.name, overwrite=True)
 
     remaining = result.select(*parts).distinct()
     emptied = touched.join(
@@ -146,5 +165,14 @@ def replace_keyed(spark: SparkSession, spec: TableSpec, rows: DataFrame, buckets
     """Replace the whole table with ``rows`` (every old partition goes)."""
     columns = _table_columns(spark, spec.name)
     data = _with_bucket(rows, spec, buckets).select(*columns)
-    data.write.format("parquet").option("compression", "zstd").mode("overwrite").insertInto(spec.name, overwrite=True)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "static")
+    try:
+        data.write.option("compression", "zstd").insertInto(spec.name, overwrite=True)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
     spark.catalog.refreshTable(spec.name)
