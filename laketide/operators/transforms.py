@@ -40,22 +40,19 @@ def rekey(df: DataFrame, column: str, key_column: str = "kafka_key") -> DataFram
     return df.withColumn(key_column, F.col(column))
 
 
-def tap(df: DataFrame, name: str, *metrics: Column) -> tuple[DataFrame, Observation]:
+def tap(df: DataFrame, name: str, *metrics: Column) -> tuple[DataFrame, Observation | None]:
     """Observe rows passing this point without changing them.
 
-    Returns the DataFrame and an ``Observation`` whose ``get`` holds the
-    metrics (by default the row count) once an action has run. Works on
-    batch and streaming DataFrames.
+    By default the metric is the row count. On a batch DataFrame the
+    returned ``Observation`` holds the metrics once an action has run; on a
+    stream they are reported per micro-batch in the query's progress, under
+    ``observedMetrics[name]``, and the Observation is None.
     """
-    observation = Observation(name)
     exprs = list(metrics) or [F.count(F.lit(1)).alias("records")]
+    if df.isStreaming:
+        return df.observe(name, *exprs), None
+    observation = Observation(name)
     return df.observe(observation, *exprs), observation
 
 
-def require_columns(df: DataFrame, columns: list[str]) -> None:
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"missing columns: {missing}")
-
-
 __all__ = ["flatten", "drop_transport", "map_values", "rekey", "tap", "METADATA_COLUMNS"]

@@ -78,7 +78,8 @@ def create_keyed_table(
     if spark.catalog.tableExists(spec.name):
         return spec.name
     location = location or new_path(spark, "table-" + spec.name.replace(".", "-"))
-    empty = _with_bucket(schema_of.limit(0), spec, buckets)
+    # Built from the schema alone, so a streaming frame can describe the table.
+    empty = _with_bucket(spark.createDataFrame([], schema_of.schema), spec, buckets)
     (
         empty.write.format("parquet")
         .option("compression", "zstd")
