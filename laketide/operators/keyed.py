@@ -71,10 +71,10 @@ def precombine(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def valid_rows(df: DataFrame, spec: TableSpec) -> Column:
-    """True for rows a keyed table can store: some key value and every
-    ordering value present."""
+    """True for rows a keyed table can store: some key value and an ordering
+    value present (further ordering columns only break ties and may be null)."""
     has_key = reduce(lambda a, b: a | b, [F.col(k).isNotNull() for k in spec.keys])
-    ordered = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in spec.order_by], F.lit(True))
+    ordered = F.col(spec.order_by[0]).isNotNull() if spec.order_by else F.lit(True)
     return has_key & ordered
 
 
