@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laketide.functions.json_codec import decode_json
+from laketide.operators.graph import subtree_sizes, walk_to_roots
 from laketide.operators.keyed import latest_by_key
 from laketide.operators.transforms import flatten
 from laketide.schemas import COMMENT, POST
@@ -372,3 +373,56 @@ def post_removal_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise("unknown")
     )
     return out.select("id", "subreddit", "requests", "first_removed_at", status.alias("status"))
+
+
+# ---------------------------------------------------------------- reply trees
+
+
+def comment_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current comment's depth in its reply tree and the post on top."""
+    cur = current_comments(spark, tables_dir).select("id", "subreddit", "parent_id", "link_id")
+    ids = cur.select(F.col("id").alias("_pid"))
+    parent_comment = after_prefix("parent_id", "t1_")
+    post = after_prefix("parent_id", "t3_")
+    nodes = cur.join(ids, parent_comment == F.col("_pid"), "left").select(
+        "id",
+        F.col("_pid").alias("next"),
+        post.isNotNull().alias("end_ok"),
+        F.lit(1).alias("end_dist"),
+        post.alias("end_value"),
+    )
+    walked = walk_to_roots(nodes)
+    return cur.join(walked, "id").select(
+        "id",
+        "subreddit",
+        F.col("dist").cast("int").alias("depth"),
+        F.col("value").alias("root_post"),
+        after_prefix("link_id", "t3_").alias("link_post"),
+    )
+
+
+def thread_depth_per_post(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and depth of each post's comment tree."""
+    d = comment_depth(spark, tables_dir).filter(F.col("root_post").isNotNull())
+    return d.groupBy("root_post").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.max("depth").alias("max_depth"),
+        F.count(F.when(F.col("depth") == 1, 1)).alias("top_level"),
+        F.count(F.when(F.col("link_post").isNull() | (F.col("link_post") != F.col("root_post")), 1)).alias(
+            "link_mismatch"
+        ),
+    )
+
+
+def reply_subtree_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct replies and all descendants of every current comment."""
+    cur = current_comments(spark, tables_dir).select("id", after_prefix("parent_id", "t1_").alias("p"))
+    ids = cur.select(F.col("id").alias("_pid"))
+    links = cur.join(ids, F.col("p") == F.col("_pid"), "left").select("id", F.col("_pid").alias("parent"))
+    direct = links.filter(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("id")).agg(
+        F.count(F.lit(1)).alias("direct_replies")
+    )
+    sizes = subtree_sizes(links)
+    return sizes.join(direct, "id", "left").select(
+        "id", F.coalesce("direct_replies", F.lit(0)).cast("bigint").alias("direct_replies"), "descendants"
+    )
