@@ -235,3 +235,49 @@ def meter_readings_with_time(messages: DataFrame) -> DataFrame:
         F.col("r.Voltage").alias("Voltage"),
     )
 
+
+
+# Reference SQL (DuckDB dialect) over the raw lines table ``meter_lines``,
+# stating the parse rules independently of the Spark plans above.
+METER_LINES_SQL = r"""
+WITH hdr AS (SELECT file, min(line_no) AS h FROM meter_lines GROUP BY file),
+body AS (
+  SELECT l.file, l.line_no, l.line, string_split(l.line, ';') AS f,
+         lag(l.line) OVER (PARTITION BY l.file ORDER BY l.line_no) AS prev_line,
+         lag(l.line_no) OVER (PARTITION BY l.file ORDER BY l.line_no) AS prev_no
+  FROM meter_lines l
+),
+parsed AS (
+  SELECT b.*,
+    CASE WHEN len(f) < 9 THEN 'short'
+         WHEN NOT (list_bool_and([regexp_full_match(trim(x), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                                  FOR x IN f[3:9]])) THEN 'bad_number' END AS reason,
+    coalesce(len(f) >= 9 AND list_bool_and([x = '?' OR x = '' FOR x IN f[3:9]])
+             AND list_bool_or([x = '?' FOR x IN f[3:9]]), false) AS outage,
+    coalesce(prev_no = line_no - 1 AND prev_line = line, false) AS repeated
+  FROM body b JOIN hdr USING (file) WHERE b.line_no <> hdr.h
+)
+SELECT * FROM parsed
+"""
+
+METER_LINE_REJECTS_SQL = (
+    "WITH p AS (" + METER_LINES_SQL + ") SELECT file, line_no, line, reason FROM p WHERE reason IS NOT NULL"
+)
+
+METER_DAILY_ENERGY_SQL = (
+    "WITH p AS ("
+    + METER_LINES_SQL
+    + r""")
+, a AS (
+  SELECT file, try_strptime(f[1], '%d/%m/%Y')::date AS day,
+         trim(f[3])::double AS gap, trim(f[4])::double AS grp,
+         trim(f[7])::double AS s1, trim(f[8])::double AS s2, trim(f[9])::double AS s3
+  FROM p WHERE reason IS NULL AND NOT repeated
+    AND regexp_full_match(f[1], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+)
+SELECT file, day, count(*) AS readings, sum(gap / 60) AS active_kwh, sum(grp / 60) AS reactive_kvarh,
+       sum(s1 / 1000) AS sub1_kwh, sum(s2 / 1000) AS sub2_kwh, sum(s3 / 1000) AS sub3_kwh,
+       sum(gap / 60) - sum(s1 / 1000) - sum(s2 / 1000) - sum(s3 / 1000) AS other_kwh
+FROM a WHERE day IS NOT NULL GROUP BY file, day
+"""
+)

@@ -105,3 +105,41 @@ def json_decode_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("bad_created") & ~F.col("malformed"), 1)).alias("mistyped_created_utc"),
         F.sum("bad_other").cast("bigint").alias("mistyped_other"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the four dumps registered as views.
+ALL_MESSAGES_SQL = (
+    "SELECT * FROM comment_msgs UNION ALL SELECT * FROM post_msgs "
+    "UNION ALL SELECT * FROM feature_msgs UNION ALL SELECT * FROM meter_msgs"
+)
+
+DUPLICATE_MESSAGE_REPORT_SQL = f"""
+WITH m AS ({ALL_MESSAGES_SQL}),
+g AS (SELECT topic, key, value, count(*) AS n FROM m GROUP BY topic, key, value)
+SELECT topic, sum(n)::bigint AS messages, count(*)::bigint AS distinct_payloads,
+       (sum(n) - count(*))::bigint AS repeats,
+       sum(CASE WHEN value IS NULL THEN n ELSE 0 END)::bigint AS tombstones
+FROM g GROUP BY topic
+"""
+
+OFFSET_GAP_REPORT_SQL = f"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset" FROM ({ALL_MESSAGES_SQL})),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM m)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM l WHERE "offset" > prev + 1
+"""
+
+LATE_MESSAGE_REPORT_SQL = f"""
+WITH m AS ({ALL_MESSAGES_SQL}),
+s AS (
+  SELECT topic, "partition", "timestamp",
+         max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM m
+),
+d AS (SELECT *, epoch_us(seen) - epoch_us("timestamp") AS lag_us FROM s)
+SELECT topic, "partition", count(*) AS messages,
+       count(*) FILTER (WHERE lag_us > 3600000000) AS late,
+       max(lag_us / 1e6) FILTER (WHERE lag_us > 3600000000) AS max_lateness_seconds
+FROM d GROUP BY topic, "partition"
+"""
