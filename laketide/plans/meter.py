@@ -28,6 +28,7 @@ from laketide.functions.meter import (
     to_number,
 )
 from laketide.schemas import POWER_CONSUMPTION_AVRO, SCHEMA_IDS
+from laketide.session import cut_lineage
 from laketide.sources.topics import read_topic
 
 AVRO_FIELD_ORDER = [f["name"] for f in POWER_CONSUMPTION_AVRO["fields"]]
@@ -281,3 +282,108 @@ SELECT file, day, count(*) AS readings, sum(gap / 60) AS active_kwh, sum(grp / 6
 FROM a WHERE day IS NOT NULL GROUP BY file, day
 """
 )
+
+
+# ------------------------------------------------------------- forecasting
+
+def _hours(n: int):
+    return F.expr(f"INTERVAL {n} HOURS")
+
+
+def hourly_load(lines: DataFrame) -> DataFrame:
+    """(file, hour, load): mean active power of each meter's clock hours."""
+    acc = accepted_readings(lines).withColumn("t", reading_time(F.col("Date"), F.col("Time")))
+    acc = acc.filter(F.col("t").isNotNull() & F.col("Global_active_power").isNotNull())
+    return acc.groupBy("file", F.date_trunc("hour", "t").alias("hour")).agg(
+        F.avg("Global_active_power").alias("load")
+    )
+
+
+def _with_lags(hourly: DataFrame) -> DataFrame:
+    """Adds the load one hour and one day earlier, by joins on (file, hour)."""
+    prev = hourly.select("file", (F.col("hour") + _hours(1)).alias("hour"), F.col("load").alias("lag1"))
+    day = hourly.select("file", (F.col("hour") + _hours(24)).alias("hour"), F.col("load").alias("lag24"))
+    return hourly.join(prev, ["file", "hour"]).join(day, ["file", "hour"])
+
+
+def _fit(samples: DataFrame) -> DataFrame:
+    """Per file, least-squares coefficients of load ~ a + b*lag1 + c*lag24.
+
+    The normal equations need only nine sums, so fitting is one partially
+    combined aggregation; the 3x3 system is solved by Cramer's rule. A
+    singular system falls back to persistence (load = lag1).
+    """
+    x1, x2, y = F.col("lag1"), F.col("lag24"), F.col("load")
+    s = samples.groupBy("file").agg(
+        F.count(F.lit(1)).cast("double").alias("n"),
+        F.sum(x1).alias("s1"),
+        F.sum(x2).alias("s2"),
+        F.sum(y).alias("sy"),
+        F.sum(x1 * x1).alias("s11"),
+        F.sum(x2 * x2).alias("s22"),
+        F.sum(x1 * x2).alias("s12"),
+        F.sum(x1 * y).alias("s1y"),
+        F.sum(x2 * y).alias("s2y"),
+    )
+    c = {k: F.col(k) for k in ["n", "s1", "s2", "sy", "s11", "s22", "s12", "s1y", "s2y"]}
+
+    def det3(m):
+        return (
+            m[0][0] * (m[1][1] * m[2][2] - m[1][2] * m[2][1])
+            - m[0][1] * (m[1][0] * m[2][2] - m[1][2] * m[2][0])
+            + m[0][2] * (m[1][0] * m[2][1] - m[1][1] * m[2][0])
+        )
+
+    a_mat = [[c["n"], c["s1"], c["s2"]], [c["s1"], c["s11"], c["s12"]], [c["s2"], c["s12"], c["s22"]]]
+    rhs = [c["sy"], c["s1y"], c["s2y"]]
+    det = det3(a_mat)
+    coef = []
+    for j in range(3):
+        m = [[rhs[i] if k == j else a_mat[i][k] for k in range(3)] for i in range(3)]
+        coef.append(det3(m) / det)
+    ok = F.abs(det) > F.lit(1e-9) * F.greatest(F.lit(1.0), c["n"] * c["n"] * c["n"])
+    return s.select(
+        "file",
+        F.col("n").cast("bigint").alias("trained_hours"),
+        F.when(ok, coef[0]).otherwise(0.0).alias("a"),
+        F.when(ok, coef[1]).otherwise(1.0).alias("b"),
+        F.when(ok, coef[2]).otherwise(0.0).alias("c"),
+    )
+
+
+def meter_load_forecast(spark: SparkSession, tables_dir: str, holdout_hours: int = 24) -> DataFrame:
+    """Each meter's forecast of active power for the hour after its last reading.
+
+    The model is refit on all hours for the forecast; its accuracy is
+    measured on the last ``holdout_hours`` hours with a model fit only on the
+    hours before them, next to a persistence baseline (next hour = this hour).
+    """
+    # One row per meter and hour: small, and read by every branch below.
+    hourly = cut_lineage(hourly_load(read_lines(spark, tables_dir)))
+    samples = _with_lags(hourly)
+    last = hourly.groupBy("file").agg(F.max("hour").alias("last_hour"))
+    cut = F.col("last_hour") - _hours(holdout_hours)
+    tagged = samples.join(last, "file").withColumn("held_out", F.col("hour") > cut)
+
+    early = _fit(tagged.filter(~F.col("held_out")))
+    scored = tagged.filter("held_out").join(early, "file")
+    pred = F.col("a") + F.col("b") * F.col("lag1") + F.col("c") * F.col("lag24")
+    holdout = scored.groupBy("file").agg(
+        F.avg(F.abs(pred - F.col("load"))).alias("holdout_mae"),
+        F.avg(F.abs(F.col("lag1") - F.col("load"))).alias("persistence_mae"),
+        F.count(F.lit(1)).alias("holdout_hours"),
+    )
+
+    model = _fit(samples)
+    now = hourly.join(last, "file").filter(F.col("hour") == F.col("last_hour")).select("file", "last_hour", F.col("load").alias("now"))
+    day_ago = hourly.select("file", (F.col("hour") + _hours(23)).alias("last_hour"), F.col("load").alias("day_ago"))
+    inputs = now.join(day_ago, ["file", "last_hour"], "left")
+    forecast = inputs.join(model, "file").select(
+        "file",
+        (F.col("last_hour") + _hours(1)).alias("forecast_hour"),
+        (F.col("a") + F.col("b") * F.col("now") + F.col("c") * F.coalesce(F.col("day_ago"), F.col("now"))).alias(
+            "forecast_active_power"
+        ),
+        "trained_hours",
+    )
+    return forecast.join(holdout, "file", "left")

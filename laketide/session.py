@@ -1,13 +1,15 @@
 """Where jobs keep the tables, checkpoints and intermediate results they write.
 
-Jobs never write to a machine-local temporary folder: every path they create
-lives under the shared folder the cluster names in ``spark.checkpoint.dir``
-(the same folder that ``DataFrame.checkpoint`` uses). Tests set it to a
-scratch folder of their own before calling the jobs.
+Jobs never write to a machine-local temporary folder on a cluster: every
+path they create lives under the shared folder the cluster names in
+``spark.checkpoint.dir`` (the same folder that ``DataFrame.checkpoint``
+uses). Only a local session without that setting gets a scratch folder of
+its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +23,15 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder for "
-            "their tables and checkpoints"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs need a folder shared by "
+                "all executors for their tables and checkpoints"
+            )
+        # A local session has no cluster to share with: a scratch folder of
+        # this run serves, and is recorded so later jobs use the same one.
+        path = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, path)
     return path.rstrip("/")
 
 
