@@ -238,7 +238,7 @@ def meter_readings_with_time(messages: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) over the raw lines table ``meter_lines``,
+# The same results stated in DuckDB SQL over the raw lines table ``meter_lines``,
 # stating the parse rules independently of the Spark plans above.
 METER_LINES_SQL = r"""
 WITH hdr AS (SELECT file, min(line_no) AS h FROM meter_lines GROUP BY file),

@@ -426,3 +426,69 @@ def reply_subtree_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sizes.join(direct, "id", "left").select(
         "id", F.coalesce("direct_replies", F.lit(0)).cast("bigint").alias("direct_replies"), "descendants"
     )
+
+
+# The same results stated in DuckDB SQL over the comment dump registered as
+# view ``comment_msgs``, for tests: current comments with typed fields nulled
+# when their JSON type does not fit.
+CURRENT_COMMENTS_SQL = r"""
+WITH d AS (
+  SELECT "timestamp" AS kafka_timestamp, "offset" AS kafka_offset,
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j
+  FROM comment_msgs
+),
+f AS (
+  SELECT kafka_timestamp, kafka_offset,
+         json_extract_string(j, '$.id') AS id,
+         json_extract_string(j, '$.subreddit') AS subreddit,
+         json_extract_string(j, '$.author') AS author,
+         json_extract_string(j, '$.body') AS body,
+         CASE WHEN json_type(j, '$.score') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.score') AS BIGINT) END AS score,
+         CASE WHEN json_type(j, '$.created_utc') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.created_utc') AS BIGINT) END AS created_utc
+  FROM d
+)
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY kafka_timestamp DESC, kafka_offset DESC) AS rn
+  FROM f WHERE id IS NOT NULL
+) WHERE rn = 1
+"""
+
+REMOVED_CONTENT_SHARE_SQL = (
+    "WITH cur AS ("
+    + CURRENT_COMMENTS_SQL
+    + """)
+SELECT subreddit, count(*) AS comments,
+       count(*) FILTER (WHERE body = '[removed]') AS removed,
+       count(*) FILTER (WHERE body = '[deleted]') AS deleted,
+       (count(*) FILTER (WHERE body IN ('[removed]', '[deleted]')))::DOUBLE / count(*) AS share
+FROM cur WHERE subreddit IS NOT NULL GROUP BY subreddit
+"""
+)
+
+SUBREDDIT_DAILY_ACTIVITY_SQL = (
+    "WITH cur AS ("
+    + CURRENT_COMMENTS_SQL
+    + """)
+SELECT subreddit, CAST(to_timestamp(created_utc) AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) AS comments,
+       count(DISTINCT CASE WHEN author <> '[deleted]' THEN author END) AS authors,
+       sum(score) AS score_sum,
+       count(*) FILTER (WHERE body IN ('[removed]', '[deleted]')) AS removed
+FROM cur GROUP BY ALL
+"""
+)
+
+TOP_AUTHORS_PER_SUBREDDIT_SQL = (
+    "WITH cur AS ("
+    + CURRENT_COMMENTS_SQL
+    + """),
+a AS (
+  SELECT subreddit, author, count(*) AS comments, sum(score) AS score_sum
+  FROM cur WHERE subreddit IS NOT NULL AND author IS NOT NULL AND author <> '[deleted]'
+  GROUP BY subreddit, author
+)
+SELECT subreddit, rank, author, comments, score_sum FROM (
+  SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY comments DESC, author ASC) AS rank FROM a
+) WHERE rank <= 5
+"""
+)

@@ -107,7 +107,8 @@ def json_decode_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the four dumps registered as views.
+# The same results stated in DuckDB SQL over the four dumps registered as views,
+# for tests.
 ALL_MESSAGES_SQL = (
     "SELECT * FROM comment_msgs UNION ALL SELECT * FROM post_msgs "
     "UNION ALL SELECT * FROM feature_msgs UNION ALL SELECT * FROM meter_msgs"

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from laketide.plans import meter, reports
+from laketide.plans import meter, reddit, reports
 
 TABLES = ["comment_msgs", "post_msgs", "feature_msgs", "meter_msgs", "meter_lines"]
 
@@ -35,6 +35,9 @@ CASES = [
     ("duplicate_message_report", reports.duplicate_message_report, reports.DUPLICATE_MESSAGE_REPORT_SQL),
     ("offset_gap_report", reports.offset_gap_report, reports.OFFSET_GAP_REPORT_SQL),
     ("late_message_report", reports.late_message_report, reports.LATE_MESSAGE_REPORT_SQL),
+    ("removed_content_share", reddit.removed_content_share, reddit.REMOVED_CONTENT_SHARE_SQL),
+    ("subreddit_daily_activity", reddit.subreddit_daily_activity, reddit.SUBREDDIT_DAILY_ACTIVITY_SQL),
+    ("top_authors_per_subreddit", reddit.top_authors_per_subreddit, reddit.TOP_AUTHORS_PER_SUBREDDIT_SQL),
 ]
 
 
