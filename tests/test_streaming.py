@@ -37,3 +37,18 @@ def test_ingest_resumes_from_checkpoint(spark, data_dir, tmp_path):
     resumed = _rows(spark, "resumed_db")
     assert resumed == _rows(spark, "straight_db")
     assert len(resumed) == len({(r[0], r[1]) for r in resumed})
+
+
+def test_latest_by_key_stream_equals_batch(spark, data_dir):
+    from laketide.plans import features
+    from laketide.streaming.jobs import latest_by_key_stream
+
+    path = f"{data_dir}/sf0.001/feature_msgs.parquet"
+    stream = features.decode_features(read_topic(spark, path, "table1", stream=True)).filter("user_id IS NOT NULL")
+    rows = stream.select("user_id", "event_timestamp", F.col("feature").alias("feature1"), "kafka_timestamp", "kafka_partition", "kafka_offset")
+    latest = latest_by_key_stream(rows, ["user_id"], ["kafka_timestamp", "kafka_partition", "kafka_offset"])
+    query = latest.writeStream.outputMode("complete").format("memory").queryName("latest_t1").trigger(availableNow=True).start()
+    sinks.run_to_end(query)
+    got = sorted(spark.table("latest_t1").collect())
+    expected = sorted(features.latest_feature_by_user(spark, f"{data_dir}/sf0.001").collect())
+    assert got == expected
