@@ -387,3 +387,61 @@ def meter_load_forecast(spark: SparkSession, tables_dir: str, holdout_hours: int
         "trained_hours",
     )
     return forecast.join(holdout, "file", "left")
+
+METER_FILE_QUALITY_SQL = (
+    "WITH p AS ("
+    + METER_LINES_SQL
+    + r""")
+SELECT file, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE reason = 'short') AS short,
+       count(*) FILTER (WHERE reason = 'bad_number') AS bad_number,
+       count(*) FILTER (WHERE outage) AS outage,
+       count(*) FILTER (WHERE reason IS NULL AND repeated) AS repeated,
+       count(*) FILTER (WHERE reason IS NULL AND try_strptime(f[1], '%d/%m/%Y') IS NULL
+                        OR reason IS NULL AND NOT regexp_full_match(f[1], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')) AS bad_date
+FROM p GROUP BY file
+"""
+)
+
+METER_HOURLY_PROFILE_SQL = (
+    "WITH p AS ("
+    + METER_LINES_SQL
+    + r"""),
+a AS (
+  SELECT file, CAST(substr(f[2], 1, 2) AS INTEGER) AS hour,
+         trim(f[3])::double AS gap, trim(f[5])::double AS voltage
+  FROM p WHERE reason IS NULL AND NOT repeated
+    AND regexp_full_match(f[2], '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+)
+SELECT file, hour, count(*) AS readings, avg(gap) AS avg_active_power, avg(voltage) AS avg_voltage,
+       max(gap) AS peak_active_power
+FROM a GROUP BY file, hour
+"""
+)
+
+METER_OUTAGE_INTERVALS_SQL = (
+    "WITH p AS ("
+    + METER_LINES_SQL
+    + """),
+o AS (SELECT file, line_no, f[1] AS d, f[2] AS t,
+             line_no - row_number() OVER (PARTITION BY file ORDER BY line_no) AS grp
+      FROM p WHERE outage)
+SELECT file, min(line_no) AS first_line, max(line_no) AS last_line, count(*) AS lines,
+       arg_min(d, line_no) AS start_date, arg_min(t, line_no) AS start_time
+FROM o GROUP BY file, grp
+"""
+)
+
+METER_POWER_FACTOR_FIT_SQL = (
+    "WITH p AS ("
+    + METER_LINES_SQL
+    + """),
+a AS (
+  SELECT file, 1000 * trim(f[3])::double AS pw, trim(f[5])::double * trim(f[6])::double AS s
+  FROM p WHERE reason IS NULL AND NOT repeated
+),
+fit AS (SELECT file, count(*) AS readings, sum(pw * s) / sum(s * s) AS pf FROM a WHERE s > 0 GROUP BY file)
+SELECT fit.file, fit.readings, fit.pf, sqrt(avg((a.pw - fit.pf * a.s) * (a.pw - fit.pf * a.s))) AS rmse_w
+FROM fit JOIN a ON a.file = fit.file AND a.s > 0 GROUP BY ALL
+"""
+)

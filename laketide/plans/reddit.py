@@ -492,3 +492,206 @@ SELECT subreddit, rank, author, comments, score_sum FROM (
 ) WHERE rank <= 5
 """
 )
+
+
+def _typed(field: str, kind: str) -> str:
+    """DuckDB text: a JSON field of ``j`` as ``kind``, null when its JSON type does not fit."""
+    if kind == "bigint":
+        return (
+            f"CASE WHEN json_type(j, '$.{field}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract(j, '$.{field}') AS BIGINT) END AS {field}"
+        )
+    if kind == "boolean":
+        return f"CASE WHEN json_type(j, '$.{field}') = 'BOOLEAN' THEN json_extract(j, '$.{field}')::BOOLEAN END AS {field}"
+    return f"json_extract_string(j, '$.{field}') AS {field}"
+
+
+_POST_FIELDS_SQL = ",\n         ".join(
+    _typed(f, k)
+    for f, k in [
+        ("id", "string"),
+        ("subreddit", "string"),
+        ("author", "string"),
+        ("title", "string"),
+        ("domain", "string"),
+        ("url", "string"),
+        ("is_self", "boolean"),
+        ("score", "bigint"),
+        ("num_comments", "bigint"),
+        ("created_utc", "bigint"),
+    ]
+)
+
+# Current posts in DuckDB SQL over views ``posts_current`` and ``post_msgs``.
+CURRENT_POSTS_SQL = f"""
+WITH d AS (
+  SELECT "timestamp" AS kafka_timestamp, "offset" AS kafka_offset,
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j
+  FROM post_msgs
+),
+m AS (
+  SELECT kafka_timestamp, kafka_offset, 1 AS from_message,
+         {_POST_FIELDS_SQL}
+  FROM d
+),
+s AS (
+  SELECT kafka_timestamp, kafka_offset, 0 AS from_message, id, subreddit, author, title, domain, url,
+         is_self, score, num_comments, created_utc
+  FROM posts_current
+),
+b AS (SELECT * FROM m WHERE id IS NOT NULL UNION ALL SELECT * FROM s WHERE id IS NOT NULL)
+SELECT * EXCLUDE (rn, from_message) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY kafka_timestamp DESC, from_message DESC, kafka_offset DESC) AS rn
+  FROM b
+) WHERE rn = 1
+"""
+
+TOP_POSTS_PER_SUBREDDIT_SQL = (
+    "WITH p AS ("
+    + CURRENT_POSTS_SQL
+    + """)
+SELECT subreddit, rank, id, title, score, num_comments FROM (
+  SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY score DESC, id ASC) AS rank
+  FROM p WHERE score IS NOT NULL
+) WHERE rank <= 10
+"""
+)
+
+CROSSPOSTED_URLS_SQL = (
+    "WITH p AS ("
+    + CURRENT_POSTS_SQL
+    + """)
+SELECT url, count(DISTINCT subreddit) AS subreddits, count(*) AS posts,
+       arg_min(id, (created_utc IS NULL, created_utc, id)) AS first_post_id
+FROM p WHERE is_self = false AND url IS NOT NULL AND subreddit IS NOT NULL
+GROUP BY url HAVING count(DISTINCT subreddit) >= 2
+"""
+)
+
+POST_COMMENT_COUNTS_SQL = (
+    "WITH p AS ("
+    + CURRENT_POSTS_SQL
+    + "), c0 AS ("
+    + CURRENT_COMMENTS_SQL.replace(
+        "json_extract_string(j, '$.body') AS body,",
+        "json_extract_string(j, '$.body') AS body, json_extract_string(j, '$.link_id') AS link_id,",
+    )
+    + """),
+c AS (
+  SELECT substr(link_id, 4) AS post_id, count(*) AS observed,
+         count(DISTINCT CASE WHEN author <> '[deleted]' THEN author END) AS observed_authors
+  FROM c0 WHERE starts_with(link_id, 't3_') GROUP BY 1
+)
+SELECT p.id, p.subreddit, p.num_comments AS reported,
+       coalesce(c.observed, 0) AS observed, coalesce(c.observed_authors, 0) AS observed_authors
+FROM p LEFT JOIN c ON c.post_id = p.id
+"""
+)
+
+AUTHOR_ACTIVITY_SQL = (
+    "WITH p AS ("
+    + CURRENT_POSTS_SQL
+    + "), c AS ("
+    + CURRENT_COMMENTS_SQL
+    + """),
+b AS (
+  SELECT author, 1 AS is_post, score, subreddit, created_utc FROM p
+  UNION ALL SELECT author, 0, score, subreddit, created_utc FROM c
+)
+SELECT author, count(*) FILTER (WHERE is_post = 1) AS posts, count(*) FILTER (WHERE is_post = 0) AS comments,
+       coalesce(sum(score) FILTER (WHERE is_post = 1), 0) AS post_score,
+       coalesce(sum(score) FILTER (WHERE is_post = 0), 0) AS comment_score,
+       count(DISTINCT subreddit) AS subreddits, min(created_utc) AS first_seen
+FROM b WHERE author IS NOT NULL AND author <> '[deleted]' GROUP BY author
+"""
+)
+
+_COMMENTS_WITH_LINKS_SQL = CURRENT_COMMENTS_SQL.replace(
+    "json_extract_string(j, '$.body') AS body,",
+    "json_extract_string(j, '$.body') AS body, json_extract_string(j, '$.link_id') AS link_id, "
+    "json_extract_string(j, '$.parent_id') AS parent_id,",
+)
+
+FIRST_RESPONSE_TIME_SQL = (
+    "WITH p AS ("
+    + CURRENT_POSTS_SQL
+    + "), c AS ("
+    + _COMMENTS_WITH_LINKS_SQL
+    + """),
+f AS (
+  SELECT substr(link_id, 4) AS post_id, arg_min(id, (created_utc, id)) AS first_comment_id,
+         min(created_utc) AS first_created
+  FROM c WHERE starts_with(link_id, 't3_') AND created_utc IS NOT NULL GROUP BY 1
+)
+SELECT p.id, p.subreddit, f.first_comment_id, f.first_created - p.created_utc AS response_seconds
+FROM p JOIN f ON f.post_id = p.id WHERE p.created_utc IS NOT NULL
+"""
+)
+
+AUTHOR_REPLY_PAIRS_SQL = (
+    "WITH c AS ("
+    + _COMMENTS_WITH_LINKS_SQL
+    + """)
+SELECT p.author AS parent_author, r.author AS reply_author, count(*) AS replies,
+       count(DISTINCT r.subreddit) AS subreddits
+FROM c r JOIN c p ON starts_with(r.parent_id, 't1_') AND substr(r.parent_id, 4) = p.id
+WHERE r.author IS NOT NULL AND r.author <> '[deleted]' AND p.author IS NOT NULL AND p.author <> '[deleted]'
+  AND r.author <> p.author
+GROUP BY ALL
+"""
+)
+
+ORPHAN_COMMENTS_SQL = (
+    "WITH c AS ("
+    + _COMMENTS_WITH_LINKS_SQL
+    + """),
+known AS (
+  SELECT id FROM posts_current
+  UNION SELECT json_extract_string(decode(value), '$.id') FROM post_msgs
+  WHERE json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+),
+k AS (
+  SELECT c.id, c.subreddit, c.parent_id,
+    CASE WHEN c.parent_id IS NULL THEN 'null_parent'
+         WHEN starts_with(c.parent_id, 't1_') THEN
+           CASE WHEN substr(c.parent_id, 4) NOT IN (SELECT id FROM c) THEN 'missing_comment' END
+         WHEN starts_with(c.parent_id, 't3_') THEN
+           CASE WHEN substr(c.parent_id, 4) NOT IN (SELECT id FROM known WHERE id IS NOT NULL) THEN 'missing_post' END
+         ELSE 'malformed' END AS kind
+  FROM c
+)
+SELECT * FROM k WHERE kind IS NOT NULL
+"""
+)
+
+BANNED_SUBREDDIT_CONTENT_SQL = (
+    "WITH p AS ("
+    + CURRENT_POSTS_SQL
+    + "), c AS ("
+    + CURRENT_COMMENTS_SQL
+    + """)
+SELECT s.display_name,
+       (SELECT count(*) FROM p WHERE p.subreddit = s.display_name) AS posts,
+       (SELECT count(*) FROM c WHERE c.subreddit = s.display_name) AS comments,
+       greatest((SELECT max(kafka_timestamp) FROM p WHERE p.subreddit = s.display_name),
+                (SELECT max(kafka_timestamp) FROM c WHERE c.subreddit = s.display_name)) AS last_activity
+FROM subreddits s WHERE s.status = 'banned'
+"""
+)
+
+POST_REMOVAL_AUDIT_SQL = """
+WITH r AS (
+  SELECT id, subreddit, count(*) AS requests, min(removed_at) AS first_removed_at
+  FROM post_removals GROUP BY id, subreddit
+),
+seen AS (
+  SELECT DISTINCT json_extract_string(decode(value), '$.id') AS id FROM post_msgs
+  WHERE json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+)
+SELECT r.*,
+  CASE WHEN EXISTS (SELECT 1 FROM posts_current s WHERE s.id = r.id AND s.subreddit = r.subreddit) THEN 'stored'
+       WHEN EXISTS (SELECT 1 FROM posts_current s WHERE s.id = r.id) THEN 'other_subreddit'
+       WHEN EXISTS (SELECT 1 FROM seen WHERE seen.id = r.id) THEN 'message_only'
+       ELSE 'unknown' END AS status
+FROM r
+"""

@@ -1,5 +1,6 @@
 """Spark jobs against independent DuckDB statements of the same results."""
 
+import datetime as dt
 import math
 
 import duckdb
@@ -7,7 +8,7 @@ import pytest
 
 from laketide.plans import meter, reddit, reports
 
-TABLES = ["comment_msgs", "post_msgs", "feature_msgs", "meter_msgs", "meter_lines"]
+TABLES = ["comment_msgs", "post_msgs", "feature_msgs", "meter_msgs", "meter_lines", "posts_current", "post_removals", "subreddits"]
 
 
 def _duck(data_dir, scale):
@@ -22,6 +23,8 @@ def _norm(value):
         return None if math.isnan(value) else round(value, 6)
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return value
 
 
@@ -38,6 +41,19 @@ CASES = [
     ("removed_content_share", reddit.removed_content_share, reddit.REMOVED_CONTENT_SHARE_SQL),
     ("subreddit_daily_activity", reddit.subreddit_daily_activity, reddit.SUBREDDIT_DAILY_ACTIVITY_SQL),
     ("top_authors_per_subreddit", reddit.top_authors_per_subreddit, reddit.TOP_AUTHORS_PER_SUBREDDIT_SQL),
+    ("top_posts_per_subreddit", reddit.top_posts_per_subreddit, reddit.TOP_POSTS_PER_SUBREDDIT_SQL),
+    ("crossposted_urls", reddit.crossposted_urls, reddit.CROSSPOSTED_URLS_SQL),
+    ("post_comment_counts", reddit.post_comment_counts, reddit.POST_COMMENT_COUNTS_SQL),
+    ("author_activity", reddit.author_activity, reddit.AUTHOR_ACTIVITY_SQL),
+    ("first_response_time", reddit.first_response_time, reddit.FIRST_RESPONSE_TIME_SQL),
+    ("author_reply_pairs", reddit.author_reply_pairs, reddit.AUTHOR_REPLY_PAIRS_SQL),
+    ("orphan_comments", reddit.orphan_comments, reddit.ORPHAN_COMMENTS_SQL),
+    ("banned_subreddit_content", reddit.banned_subreddit_content, reddit.BANNED_SUBREDDIT_CONTENT_SQL),
+    ("post_removal_audit", reddit.post_removal_audit, reddit.POST_REMOVAL_AUDIT_SQL),
+    ("meter_file_quality", meter.meter_file_quality, meter.METER_FILE_QUALITY_SQL),
+    ("meter_hourly_profile", meter.meter_hourly_profile, meter.METER_HOURLY_PROFILE_SQL),
+    ("meter_outage_intervals", meter.meter_outage_intervals, meter.METER_OUTAGE_INTERVALS_SQL),
+    ("meter_power_factor_fit", meter.meter_power_factor_fit, meter.METER_POWER_FACTOR_FIT_SQL),
 ]
 
 
