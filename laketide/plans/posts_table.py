@@ -111,3 +111,69 @@ def post_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("kafka_timestamp").alias("new_kafka_timestamp"),
         F.col("score").alias("new_score"),
     )
+
+
+# The resulting identities and versions of each write, stated in DuckDB SQL
+# over views ``posts_current``, ``post_msgs``, ``post_removals`` and
+# ``subreddits``, for tests.
+_INCOMING_SQL = """
+incoming AS (
+  SELECT * FROM (
+    SELECT "timestamp" AS kafka_timestamp, "offset" AS kafka_offset,
+           json_extract_string(j, '$.subreddit') AS subreddit, json_extract_string(j, '$.id') AS id,
+           CASE WHEN json_type(j, '$.score') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.score') AS BIGINT) END AS score
+    FROM (SELECT *, CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j
+          FROM post_msgs)
+  ) WHERE id IS NOT NULL
+),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY subreddit, id ORDER BY kafka_timestamp DESC, kafka_offset DESC) AS rn
+    FROM incoming
+  ) WHERE rn = 1
+),
+stored AS (SELECT kafka_timestamp, kafka_offset, subreddit, id, score FROM posts_current)
+"""
+
+UPSERT_POSTS_VERSIONS_SQL = f"""
+WITH {_INCOMING_SQL}
+SELECT * FROM stored s WHERE NOT EXISTS (
+  SELECT 1 FROM latest l WHERE l.id = s.id AND l.subreddit IS NOT DISTINCT FROM s.subreddit)
+UNION ALL SELECT * FROM latest
+"""
+
+UPSERT_POSTS_KEEP_NEWEST_VERSIONS_SQL = f"""
+WITH {_INCOMING_SQL},
+winners AS (
+  SELECT l.* FROM latest l WHERE NOT EXISTS (
+    SELECT 1 FROM stored s WHERE s.id = l.id AND s.subreddit IS NOT DISTINCT FROM l.subreddit
+      AND s.kafka_timestamp > l.kafka_timestamp)
+)
+SELECT * FROM stored s WHERE NOT EXISTS (
+  SELECT 1 FROM winners w WHERE w.id = s.id AND w.subreddit IS NOT DISTINCT FROM s.subreddit)
+UNION ALL SELECT * FROM winners
+"""
+
+INSERT_POSTS_VERSIONS_SQL = f"""
+WITH {_INCOMING_SQL}
+SELECT * FROM stored UNION ALL SELECT * FROM incoming
+"""
+
+INSERT_OVERWRITE_POSTS_VERSIONS_SQL = f"""
+WITH {_INCOMING_SQL}
+SELECT * FROM stored s WHERE NOT EXISTS (
+  SELECT 1 FROM incoming i WHERE i.subreddit IS NOT DISTINCT FROM s.subreddit)
+UNION ALL SELECT * FROM incoming
+"""
+
+DELETE_REMOVED_POSTS_VERSIONS_SQL = f"""
+WITH {_INCOMING_SQL}
+SELECT * FROM stored s WHERE NOT EXISTS (
+  SELECT 1 FROM post_removals r WHERE r.id = s.id AND r.subreddit IS NOT DISTINCT FROM s.subreddit)
+"""
+
+DELETE_BANNED_PARTITIONS_VERSIONS_SQL = f"""
+WITH {_INCOMING_SQL}
+SELECT * FROM stored s WHERE s.subreddit IS NULL OR s.subreddit NOT IN (
+  SELECT display_name FROM subreddits WHERE status = 'banned')
+"""

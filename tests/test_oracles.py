@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from laketide.plans import meter, reddit, reports
+from laketide.plans import meter, posts_table, reddit, reports
 
 TABLES = ["comment_msgs", "post_msgs", "feature_msgs", "meter_msgs", "meter_lines", "posts_current", "post_removals", "subreddits"]
 
@@ -63,3 +63,22 @@ def test_against_sql(spark, data_dir, scale, name, job, sql):
     got = job(spark, f"{data_dir}/{scale}")
     expected = _duck(data_dir, scale).sql(sql).fetchall()
     assert _rows(got.collect()) == _rows(expected)
+
+
+WRITES = [
+    ("upsert_posts", posts_table.upsert_posts, posts_table.UPSERT_POSTS_VERSIONS_SQL),
+    ("upsert_posts_keep_newest", posts_table.upsert_posts_keep_newest, posts_table.UPSERT_POSTS_KEEP_NEWEST_VERSIONS_SQL),
+    ("insert_posts", posts_table.insert_posts, posts_table.INSERT_POSTS_VERSIONS_SQL),
+    ("bulk_insert_posts", posts_table.bulk_insert_posts, posts_table.INSERT_POSTS_VERSIONS_SQL),
+    ("insert_overwrite_posts", posts_table.insert_overwrite_posts, posts_table.INSERT_OVERWRITE_POSTS_VERSIONS_SQL),
+    ("delete_removed_posts", posts_table.delete_removed_posts, posts_table.DELETE_REMOVED_POSTS_VERSIONS_SQL),
+    ("delete_banned_partitions", posts_table.delete_banned_partitions, posts_table.DELETE_BANNED_PARTITIONS_VERSIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", WRITES, ids=[w[0] for w in WRITES])
+def test_writes_against_sql(spark, data_dir, scale, name, job, sql):
+    got = job(spark, f"{data_dir}/{scale}").select("kafka_timestamp", "kafka_offset", "subreddit", "id", "score")
+    expected = _duck(data_dir, scale).sql(sql).fetchall()
+    assert _rows(got.collect()) == _rows(expected)
