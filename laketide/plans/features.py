@@ -282,3 +282,72 @@ def decode_test_topic(messages: DataFrame) -> DataFrame:
         F.col("r.col3").alias("col3"),
     )
 
+
+
+# The same results stated in DuckDB SQL over a view ``decoded_features`` of
+# decoded table1/table2 messages (the columns of decode_feature_messages),
+# for tests that decode the messages independently.
+_SIDES_SQL = """
+t1 AS (SELECT user_id AS u1, kafka_timestamp AS ts1, feature AS feature1, event_timestamp AS e1,
+              kafka_partition AS p1, kafka_offset AS o1 FROM decoded_features WHERE topic = 'table1'),
+t2 AS (SELECT user_id AS u2, kafka_timestamp AS ts2, feature AS feature2, event_timestamp AS e2,
+              kafka_partition AS p2, kafka_offset AS o2 FROM decoded_features WHERE topic = 'table2')
+"""
+
+HISTORY_JOIN_SQL = f"""
+WITH {_SIDES_SQL}
+SELECT u1 AS table1_user_id, ts1 AS table1_kafka_timestamp, feature1, u2 AS table2_user_id,
+       ts2 AS table2_kafka_timestamp, feature2, p1 AS table1_partition, o1 AS table1_offset,
+       p2 AS table2_partition, o2 AS table2_offset
+FROM t2 LEFT JOIN t1 ON u1 = u2 AND ts1 <= ts2
+"""
+
+LOOKUP_JOIN_SQL = f"""
+WITH {_SIDES_SQL},
+look AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY u1 ORDER BY ts1 DESC, p1 DESC, o1 DESC) AS rn
+                        FROM t1 WHERE u1 IS NOT NULL) WHERE rn = 1)
+SELECT u1 AS table1_user_id, ts1 AS table1_kafka_timestamp, feature1, u2 AS table2_user_id,
+       ts2 AS table2_kafka_timestamp, feature2, p2 AS table2_partition, o2 AS table2_offset
+FROM t2 LEFT JOIN look ON u1 = u2
+"""
+
+FULL_OUTER_JOIN_SQL = f"""
+WITH {_SIDES_SQL}
+SELECT e1 AS event_timestamp1, e2 AS event_timestamp2, coalesce(u1, u2) AS user_id, feature1, feature2,
+       p1 AS table1_partition, o1 AS table1_offset, p2 AS table2_partition, o2 AS table2_offset
+FROM t1 FULL OUTER JOIN t2 ON u1 = u2
+"""
+
+ASOF_ENRICHMENT_SQL = f"""
+WITH {_SIDES_SQL},
+ev AS (
+  SELECT u1 AS u, ts1 AS ts, 0 AS side, p1 AS p, o1 AS o, feature1 AS f1, NULL::DOUBLE AS feature2, NULL::BIGINT AS e
+  FROM t1 WHERE u1 IS NOT NULL
+  UNION ALL
+  SELECT u2, ts2, 1, p2, o2, NULL, feature2, e2 FROM t2 WHERE u2 IS NOT NULL
+)
+SELECT e AS event_timestamp, u AS user_id,
+       last_value(f1 IGNORE NULLS) OVER (PARTITION BY u ORDER BY ts, side, p, o
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS feature1,
+       feature2, p AS table2_partition, o AS table2_offset
+FROM ev QUALIFY side = 1
+"""
+
+FEATURE_USER_STATS_SQL = """
+SELECT topic, user_id, count(*) AS messages,
+       count(*) FILTER (WHERE NOT isnan(feature)) AS valid,
+       avg(feature) FILTER (WHERE NOT isnan(feature)) AS mean,
+       stddev_samp(feature) FILTER (WHERE NOT isnan(feature)) AS stddev,
+       min(feature) FILTER (WHERE NOT isnan(feature)) AS min_feature,
+       max(feature) FILTER (WHERE NOT isnan(feature)) AS max_feature
+FROM decoded_features WHERE user_id IS NOT NULL GROUP BY topic, user_id
+"""
+
+FEATURE_MATCH_RATES_SQL = f"""
+WITH {_SIDES_SQL},
+first AS (SELECT u1, min(ts1) AS first_ts FROM t1 WHERE u1 IS NOT NULL GROUP BY u1)
+SELECT CAST(ts2 AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS table2_messages,
+       count(*) FILTER (WHERE first_ts <= ts2) AS with_history,
+       count(*) FILTER (WHERE first_ts IS NOT NULL) AS with_any
+FROM t2 LEFT JOIN first ON u1 = u2 WHERE u2 IS NOT NULL GROUP BY 1
+"""
