@@ -351,3 +351,9 @@ SELECT CAST(ts2 AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS table2_messages,
        count(*) FILTER (WHERE first_ts IS NOT NULL) AS with_any
 FROM t2 LEFT JOIN first ON u1 = u2 WHERE u2 IS NOT NULL GROUP BY 1
 """
+
+LATEST_FEATURE_BY_USER_SQL = """
+SELECT user_id, event_timestamp, feature AS feature1, kafka_timestamp, kafka_partition, kafka_offset
+FROM decoded_features WHERE topic = 'table1' AND user_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY kafka_timestamp DESC, kafka_partition DESC, kafka_offset DESC) = 1
+"""

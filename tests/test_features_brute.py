@@ -70,6 +70,7 @@ CASES = [
     (features.asof_enrichment, features.ASOF_ENRICHMENT_SQL),
     (features.feature_user_stats, features.FEATURE_USER_STATS_SQL),
     (features.feature_match_rates, features.FEATURE_MATCH_RATES_SQL),
+    (features.latest_feature_by_user, features.LATEST_FEATURE_BY_USER_SQL),
 ]
 
 
@@ -82,3 +83,19 @@ def test_feature_jobs(spark, data_dir, scale, job, sql):
     expected = con.sql(sql).fetchall()
     got = job(spark, f"{data_dir}/{scale}").collect()
     assert _rows(got) == _rows(expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_enriched_topic_to_table(spark, data_dir, scale):
+    from laketide.plans import ingest
+
+    con = duckdb.connect()
+    con.register("decoded_features", _decoded(f"{data_dir}/{scale}/feature_msgs.parquet"))
+    latest = dict(
+        con.sql(
+            "SELECT user_id, max(kafka_timestamp) FROM decoded_features "
+            "WHERE topic = 'table2' AND user_id IS NOT NULL GROUP BY user_id"
+        ).fetchall()
+    )
+    got = {r["user_id"]: r["kafka_timestamp"] for r in ingest.enriched_topic_to_table(spark, f"{data_dir}/{scale}").collect()}
+    assert got == latest
