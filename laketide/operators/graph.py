@@ -9,8 +9,8 @@ of unresolved nodes lie on, or lead into, a cycle.
 
 ``subtree_sizes`` counts each node's descendants. Cycles are cut (their
 nodes become roots of separate trees, then share their whole basin), and
-the acyclic forest is summed bottom-up one level per round, so a round
-touches only that level's nodes.
+the acyclic forest is sized from an Euler tour ranked by the same pointer
+jumping, so rounds grow with log(tree size), not with tree depth.
 
 Rounds are materialized in the shared checkpoint folder, so the plan does
 not grow with the number of rounds and a lost executor costs one round.
@@ -18,7 +18,7 @@ not grow with the number of rounds and a lost executor costs one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laketide.session import cut_lineage
@@ -106,12 +106,75 @@ def _cycle_labels(members: DataFrame, parent_of: DataFrame, max_rounds: int = 64
     return st.select("id", F.col("m").alias("cycle"))
 
 
-def subtree_sizes(links: DataFrame) -> DataFrame:
+def _sibling_order(forest: DataFrame, buckets: int) -> DataFrame:
+    """(id, first_child, next_sibling) with siblings ordered by (bucket, id).
+
+    Siblings are spread over hash buckets: a window within each (parent,
+    bucket) finds the next sibling there, and a window over one summary row
+    per (parent, bucket) links each bucket to the next. No parent's replies
+    meet in one task however many they are.
+    """
+    sib = forest.filter(F.col("parent").isNotNull()).select(
+        "parent", "id", F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("_b")
+    )
+    in_bucket = Window.partitionBy("parent", "_b").orderBy("id")
+    sib = sib.withColumn("_next", F.lead("id").over(in_bucket))
+    heads = sib.groupBy("parent", "_b").agg(F.min("id").alias("_head"))
+    across = Window.partitionBy("parent").orderBy("_b")
+    heads = heads.withColumn("_next_head", F.lead("_head").over(across))
+    sib = sib.join(heads, ["parent", "_b"]).select(
+        "id", F.coalesce("_next", "_next_head").alias("next_sibling")
+    )
+    first = heads.groupBy(F.col("parent").alias("id")).agg(
+        F.min(F.struct("_b", "_head")).getField("_head").alias("first_child")
+    )
+    return forest.join(first, "id", "left").join(sib, "id", "left").select("id", "parent", "first_child", "next_sibling")
+
+
+def _forest_sizes(forest: DataFrame, buckets: int) -> DataFrame:
+    """(id, size): descendants in an acyclic forest, by Euler tour.
+
+    Each node has an enter and an exit token; the tour visits a node's
+    subtree between them. Ranking the tour (distance to its end) is pointer
+    jumping on a list, about log2(tour length) rounds; a node's descendants
+    are then (rank(enter) - rank(exit) - 1) / 2.
+    """
+    order = cut_lineage(_sibling_order(forest, buckets))
+    enter = order.select(
+        F.concat("id", F.lit("|0")).alias("id"),
+        F.when(F.col("first_child").isNotNull(), F.concat("first_child", F.lit("|0")))
+        .otherwise(F.concat("id", F.lit("|1")))
+        .alias("next"),
+    )
+    leave = order.select(
+        F.concat("id", F.lit("|1")).alias("id"),
+        F.when(F.col("next_sibling").isNotNull(), F.concat("next_sibling", F.lit("|0")))
+        .when(F.col("parent").isNotNull(), F.concat("parent", F.lit("|1")))
+        .alias("next"),
+    )
+    tokens = enter.unionByName(leave).select(
+        "id",
+        "next",
+        F.lit(True).alias("end_ok"),
+        F.lit(0).alias("end_dist"),
+        F.lit(None).cast("string").alias("end_value"),
+    )
+    ranked = walk_to_roots(tokens).select("id", "dist")
+    node = F.regexp_replace("id", r"\|[01]$", "")
+    pairs = ranked.groupBy(node.alias("node")).agg(
+        F.max(F.when(F.col("id").endswith("|0"), F.col("dist"))).alias("_in"),
+        F.max(F.when(F.col("id").endswith("|1"), F.col("dist"))).alias("_out"),
+    )
+    return pairs.select(F.col("node").alias("id"), ((F.col("_in") - F.col("_out") - 1) / 2).cast("long").alias("size"))
+
+
+def subtree_sizes(links: DataFrame, buckets: int = 256) -> DataFrame:
     """(id, descendants) for nodes (id, parent), parent null or another id.
 
     Descendants are the nodes reachable through child links, each counted
     once and the node itself excluded; a cycle's members each reach the
-    cycle's whole basin.
+    cycle's whole basin. Cycle members are cut from their parents, which
+    leaves a forest sized by Euler tour in O(log n) rounds.
     """
     links = cut_lineage(links.select("id", "parent"))
     walked = walk_to_roots(
@@ -128,27 +191,7 @@ def subtree_sizes(links: DataFrame) -> DataFrame:
     forest = links.join(members.withColumn("_member", F.lit(True)), "id", "left").select(
         "id", F.when(F.col("_member").isNull(), F.col("parent")).alias("parent")
     )
-    forest = cut_lineage(forest)
-    depth = walk_to_roots(
-        forest.select(
-            "id",
-            F.col("parent").alias("next"),
-            F.lit(True).alias("end_ok"),
-            F.lit(0).alias("end_dist"),
-            F.lit(None).cast("string").alias("end_value"),
-        )
-    ).select("id", F.col("dist").alias("level"))
-    leveled = cut_lineage(forest.join(depth, "id"))
-    max_level = leveled.agg(F.max("level")).first()[0] or 0
-
-    sizes = leveled.sparkSession.createDataFrame([], "id string, size long")
-    for level in range(max_level, 0, -1):
-        rows = leveled.filter(F.col("level") == level).join(sizes, "id", "left")
-        up = rows.groupBy(F.col("parent").alias("id")).agg(
-            F.sum(F.lit(1) + F.coalesce(F.col("size"), F.lit(0))).cast("long").alias("size")
-        )
-        sizes = cut_lineage(sizes.filter(F.col("id").isNotNull()).unionByName(up))
-    tree = leveled.join(sizes, "id", "left").select("id", F.coalesce("size", F.lit(0)).alias("size"))
+    tree = _forest_sizes(cut_lineage(forest), buckets)
 
     labels = _cycle_labels(members, links)
     basin = (
