@@ -34,6 +34,7 @@ from laketide.session import cut_lineage, new_path
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 16
+MAX_BROADCAST_PARTITIONS = 100_000
 
 
 @contextmanager
@@ -144,8 +145,11 @@ def write_keyed(
     stored = spark.table(spec.name)
     touched = cut_lineage(_touched(incoming, spec))
     on = reduce(lambda a, b: a & b, [stored[c].eqNullSafe(touched[c]) for c in parts])
-    # Partition pruning: only stored rows of touched partitions are read.
-    current = stored.join(F.broadcast(touched), on, "left_semi")
+    # Only stored rows of touched partitions are read. The touched partition
+    # values are broadcast only below a checked count; past it the semi join
+    # is left to the planner.
+    small = touched.limit(MAX_BROADCAST_PARTITIONS + 1).count() <= MAX_BROADCAST_PARTITIONS
+    current = stored.join(F.broadcast(touched) if small else touched, on, "left_semi")
     # Deletes need only the identity (or partition) columns of their input.
     batch = incoming if operation in ("delete", "delete_partition") else incoming.select(*columns)
     result = keyed.apply_operation(current, batch, spec, operation, **kwargs)

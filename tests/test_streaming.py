@@ -52,3 +52,15 @@ def test_latest_by_key_stream_equals_batch(spark, data_dir):
     got = sorted(spark.table("latest_t1").collect())
     expected = sorted(features.latest_feature_by_user(spark, f"{data_dir}/sf0.001").collect())
     assert got == expected
+
+
+def test_lookup_join_to_table_meets_final_lookup(spark, data_dir):
+    from laketide.operators.keyed import latest_by_key
+    from laketide.plans import features
+
+    folder = f"{data_dir}/sf0.001"
+    got = ingest.lookup_join_to_table(spark, folder)
+    batch = features.lookup_join(spark, folder).filter(F.col("table2_user_id").isNotNull())
+    expected = latest_by_key(batch, ["table2_user_id"], ["table2_kafka_timestamp"]).select(*got.columns)
+    cols = ["table2_user_id", "table2_kafka_timestamp", "table1_kafka_timestamp", "feature1"]
+    assert sorted(got.select(*cols).collect()) == sorted(expected.select(*cols).collect())
