@@ -55,4 +55,19 @@ def tap(df: DataFrame, name: str, *metrics: Column) -> tuple[DataFrame, Observat
     return df.observe(observation, *exprs), observation
 
 
-__all__ = ["flatten", "drop_transport", "map_values", "rekey", "tap", "METADATA_COLUMNS"]
+def parse_rows(df: DataFrame, types: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """(good, rejected): text columns cast to ``types`` with ``try_cast``.
+
+    A row whose listed columns do not all parse is rejected whole, with the
+    names of the failing columns in ``parse_errors``; other columns are kept
+    as they are.
+    """
+    casts = {c: F.trim(F.col(c)).try_cast(t) for c, t in types.items()}
+    bad = [F.when(casts[c].isNull(), F.lit(c)) for c in types]
+    checked = df.withColumn("parse_errors", F.array_compact(F.array(*bad)))
+    good = checked.filter(F.size("parse_errors") == 0).withColumns(casts).drop("parse_errors")
+    rejected = checked.filter(F.size("parse_errors") > 0)
+    return good, rejected
+
+
+__all__ = ["flatten", "drop_transport", "map_values", "rekey", "tap", "parse_rows", "METADATA_COLUMNS"]
