@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 def join_history(
     left: DataFrame,
     right: DataFrame,
-    on: str,
-    ts: str,
+    on: tuple[str, str],
+    ts: tuple[str, str],
     watermark: str | None = None,
     max_lookback: str | None = None,
 ) -> DataFrame:
@@ -33,7 +33,7 @@ def join_history(
 
     ``left`` and ``right`` carry distinct column names (prefix them first);
     ``on`` and ``ts`` name the key and time columns as ``(left_name,
-    right_name)`` pairs or one shared suffix. For streams, ``watermark``
+    right_name)`` pairs. For streams, ``watermark``
     sets both inputs' watermark delay and ``max_lookback`` bounds how far
     back a left row may match, which lets Spark drop old left rows from
     state.

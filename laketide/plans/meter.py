@@ -294,7 +294,9 @@ def hourly_load(lines: DataFrame) -> DataFrame:
     """(file, hour, load): mean active power of each meter's clock hours."""
     acc = accepted_readings(lines).withColumn("t", reading_time(F.col("Date"), F.col("Time")))
     acc = acc.filter(F.col("t").isNotNull() & F.col("Global_active_power").isNotNull())
-    return acc.groupBy("file", F.date_trunc("hour", "t").alias("hour")).agg(
+    # Whole UTC hours, whatever the session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("t") / 3600) * 3600)
+    return acc.groupBy("file", hour.alias("hour")).agg(
         F.avg("Global_active_power").alias("load")
     )
 

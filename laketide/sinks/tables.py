@@ -38,11 +38,12 @@ MAX_BROADCAST_PARTITIONS = 100_000
 
 
 @contextmanager
-def _dynamic_overwrite(spark: SparkSession):
-    """Overwrite only the partitions present in the written rows."""
+def _overwrite_mode(spark: SparkSession, mode: str):
+    """Overwrite in ``mode``: "dynamic" replaces only the partitions present
+    in the written rows, "static" the whole table."""
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
+    spark.conf.set(key, mode)
     try:
         yield
     finally:
@@ -154,7 +155,7 @@ def write_keyed(
     batch = incoming if operation in ("delete", "delete_partition") else incoming.select(*columns)
     result = keyed.apply_operation(current, batch, spec, operation, **kwargs)
     result = cut_lineage(result.select(*columns))
-    with _dynamic_overwrite(spark):
+    with _overwrite_mode(spark, "dynamic"):
         result.write.options(**writer_options).insertInto(spec.name, overwrite=True)
 
     remaining = result.select(*parts).distinct()
@@ -170,14 +171,6 @@ def replace_keyed(spark: SparkSession, spec: TableSpec, rows: DataFrame, buckets
     """Replace the whole table with ``rows`` (every old partition goes)."""
     columns = _table_columns(spark, spec.name)
     data = _with_bucket(rows, spec, buckets).select(*columns)
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "static")
-    try:
+    with _overwrite_mode(spark, "static"):
         data.write.option("compression", "zstd").insertInto(spec.name, overwrite=True)
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
     spark.catalog.refreshTable(spec.name)
