@@ -144,3 +144,36 @@ SELECT topic, "partition", count(*) AS messages,
        max(lag_us / 1e6) FILTER (WHERE lag_us > 3600000000) AS max_lateness_seconds
 FROM d GROUP BY topic, "partition"
 """
+
+
+def _comment_fit(field: str, kind: str) -> str:
+    """DuckDB text: 1 when ``field`` holds a non-null value its type cannot take."""
+    t = f"json_type(j, '$.{field}')"
+    if kind == "bigint":
+        ok = f"({t} IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(j, '$.{field}') AS BIGINT) IS NOT NULL)"
+    elif kind == "boolean":
+        ok = f"{t} = 'BOOLEAN'"
+    else:
+        ok = f"{t} = 'OBJECT'"
+    return f"CASE WHEN {t} IS NOT NULL AND {t} <> 'NULL' AND NOT {ok} THEN 1 ELSE 0 END"
+
+
+_COMMENT_CHECKED = [
+    ("archived", "boolean"), ("can_gild", "boolean"), ("controversiality", "bigint"), ("gilded", "bigint"),
+    ("replies", "map"), ("saved", "boolean"), ("score", "bigint"), ("score_hidden", "boolean"), ("stickied", "boolean"),
+]
+
+# json_decode_quality for the comments topic, stated in DuckDB SQL over view
+# ``comment_msgs`` (the posts topic also needs the nested preview rule).
+JSON_DECODE_QUALITY_COMMENTS_SQL = f"""
+WITH d AS (
+  SELECT topic, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day,
+         CASE WHEN value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+              THEN decode(value) END AS j
+  FROM comment_msgs
+)
+SELECT topic, day, count(*) AS messages, count(*) FILTER (WHERE j IS NULL) AS malformed,
+       sum(CASE WHEN j IS NULL THEN 0 ELSE {_comment_fit("created_utc", "bigint")} END) AS mistyped_created_utc,
+       sum(CASE WHEN j IS NULL THEN 0 ELSE {" + ".join(_comment_fit(f, k) for f, k in _COMMENT_CHECKED)} END) AS mistyped_other
+FROM d GROUP BY topic, day
+"""

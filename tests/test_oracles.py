@@ -82,3 +82,10 @@ def test_writes_against_sql(spark, data_dir, scale, name, job, sql):
     got = job(spark, f"{data_dir}/{scale}").select("kafka_timestamp", "kafka_offset", "subreddit", "id", "score")
     expected = _duck(data_dir, scale).sql(sql).fetchall()
     assert _rows(got.collect()) == _rows(expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_json_decode_quality_comments(spark, data_dir, scale):
+    got = reports.json_decode_quality(spark, f"{data_dir}/{scale}").filter("topic = 'reddit-comments'")
+    expected = _duck(data_dir, scale).sql(reports.JSON_DECODE_QUALITY_COMMENTS_SQL).fetchall()
+    assert _rows(got.collect()) == _rows(expected)
