@@ -272,3 +272,10 @@ def comment_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = sinks.to_files(jobs.dedup_messages(stream), path, new_path(spark, "checkpoint-dedup"), trigger="available_now")
     sinks.run_to_end(query)
     return spark.read.parquet(path)
+
+
+# comment_stream_dedup stated in DuckDB SQL over view ``comment_msgs``.
+COMMENT_STREAM_DEDUP_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM comment_msgs
+QUALIFY row_number() OVER (PARTITION BY key, value ORDER BY "timestamp", "partition", "offset") = 1
+"""

@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from laketide.plans import meter, posts_table, reddit, reports
+from laketide.plans import ingest, meter, posts_table, reddit, reports
 
 TABLES = ["comment_msgs", "post_msgs", "feature_msgs", "meter_msgs", "meter_lines", "posts_current", "post_removals", "subreddits"]
 
@@ -54,6 +54,7 @@ CASES = [
     ("meter_hourly_profile", meter.meter_hourly_profile, meter.METER_HOURLY_PROFILE_SQL),
     ("meter_outage_intervals", meter.meter_outage_intervals, meter.METER_OUTAGE_INTERVALS_SQL),
     ("meter_power_factor_fit", meter.meter_power_factor_fit, meter.METER_POWER_FACTOR_FIT_SQL),
+    ("comment_stream_dedup", ingest.comment_stream_dedup, ingest.COMMENT_STREAM_DEDUP_SQL),
 ]
 
 

@@ -64,3 +64,31 @@ def test_lookup_join_to_table_meets_final_lookup(spark, data_dir):
     expected = latest_by_key(batch, ["table2_user_id"], ["table2_kafka_timestamp"]).select(*got.columns)
     cols = ["table2_user_id", "table2_kafka_timestamp", "table1_kafka_timestamp", "feature1"]
     assert sorted(got.select(*cols).collect()) == sorted(expected.select(*cols).collect())
+
+
+def test_dedup_across_batches_and_eviction(spark, tmp_path):
+    import datetime as dt
+
+    from laketide.schemas import ENVELOPE
+    from laketide.streaming.jobs import dedup_messages
+
+    t0 = dt.datetime(2026, 5, 4)
+
+    def msg(key, value, minutes, offset):
+        return (key, value, "t", 0, offset, t0 + dt.timedelta(minutes=minutes))
+
+    folder = str(tmp_path / "topic")
+    # Made-up messages: a copy of A ten minutes later, and a copy of B five
+    # hours later, after the watermark has let B's state go.
+    files = [
+        [msg(b"a", b"A", 0, 0), msg(b"b", b"B", 0, 1), msg(None, None, 1, 2)],
+        [msg(b"a", b"A", 10, 3), msg(b"c", b"C", 180, 4), msg(None, None, 2, 5)],
+        [msg(b"b", b"B", 300, 6)],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.parquet(f"{folder}/part={i}")
+    stream = read_topic(spark, folder, stream=True, max_files_per_trigger=1)
+    out = str(tmp_path / "out")
+    sinks.run_to_end(sinks.to_files(dedup_messages(stream, buckets=4), out, str(tmp_path / "ck"), trigger="available_now"))
+    got = sorted(r["offset"] for r in spark.read.parquet(out).collect())
+    assert got == [0, 1, 2, 4, 6]
