@@ -92,3 +92,39 @@ def test_dedup_across_batches_and_eviction(spark, tmp_path):
     sinks.run_to_end(sinks.to_files(dedup_messages(stream, buckets=4), out, str(tmp_path / "ck"), trigger="available_now"))
     got = sorted(r["offset"] for r in spark.read.parquet(out).collect())
     assert got == [0, 1, 2, 4, 6]
+
+
+def test_enrichment_state_carries_across_batches(spark, tmp_path):
+    import datetime as dt
+    import math
+    import struct
+
+    from laketide.schemas import ENVELOPE
+    from laketide.streaming.jobs import enrich_stream
+
+    def zigzag(n):
+        z, out = (n << 1) ^ (n >> 63), bytearray()
+        while z >= 0x80:
+            out.append((z & 0x7F) | 0x80)
+            z >>= 7
+        out.append(z)
+        return bytes(out)
+
+    def msg(topic, user, feature, minutes, offset):
+        # Made-up feature message: header, event time 0, user, feature.
+        value = b"\x00\x00\x00\x00\x0b" + zigzag(0) + zigzag(user) + struct.pack("<d", feature)
+        return (b"k", value, topic, 0, offset, dt.datetime(2026, 5, 4) + dt.timedelta(minutes=minutes))
+
+    folder = str(tmp_path / "topic")
+    batches = [
+        [msg("table1", 1, 5.0, 0, 0), msg("table1", 2, float("nan"), 0, 1)],
+        [msg("table2", 1, 7.0, 10, 2), msg("table2", 2, 8.0, 10, 3), msg("table2", 3, 9.0, 10, 4)],
+        [msg("table1", 1, 6.0, 20, 5), msg("table2", 1, 1.0, 20, 6)],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.parquet(f"{folder}/part={i}")
+    stream = read_topic(spark, folder, stream=True, max_files_per_trigger=1)
+    out = str(tmp_path / "out")
+    sinks.run_to_end(sinks.to_files(enrich_stream(stream, buckets=2), out, str(tmp_path / "ck"), trigger="available_now"))
+    got = {r["o"]: r["feature1"] for r in spark.read.parquet(out).collect()}
+    assert got[2] == 5.0 and math.isnan(got[3]) and got[4] is None and got[6] == 6.0
