@@ -64,13 +64,17 @@ def join_full(
 ) -> DataFrame:
     """All pairs of equal keys, plus every unmatched row of either side.
 
-    Unbounded in batch. Streams need ``ts`` and ``within``: pairs are then
+    Unbounded in batch, where it runs as an inner join plus two anti joins
+    so that adaptive execution can split a hot key. Streams need ``ts`` and
+    ``within``: pairs are then
     limited to rows at most ``within`` apart, and with ``watermark`` set
     Spark evicts state and emits unmatched rows once they can no longer
     match.
     """
     lk, rk = on
     cond = left[lk] == right[rk]
+    if not (left.isStreaming or right.isStreaming):
+        return _full_by_parts(left, right, lk, rk)
     if ts is not None and within is not None:
         lt, rt = ts
         if watermark:
@@ -81,6 +85,19 @@ def join_full(
     return left.join(right, cond, "full_outer")
 
 
+def _full_by_parts(left: DataFrame, right: DataFrame, lk: str, rk: str) -> DataFrame:
+    """A batch full outer join as pairs plus the unmatched rows of each side.
+
+    Adaptive execution can split a skewed key of an inner or anti join but
+    not of a full outer join, so a key holding a large share of both sides
+    would otherwise meet in one task.
+    """
+    pairs = left.join(right, left[lk] == right[rk], "inner")
+    only_left = left.join(right, left[lk] == right[rk], "left_anti")
+    only_right = right.join(left, right[rk] == left[lk], "left_anti")
+    return pairs.unionByName(only_left, allowMissingColumns=True).unionByName(only_right, allowMissingColumns=True)
+
+
 def join_latest(
     stream: DataFrame,
     updates: DataFrame,

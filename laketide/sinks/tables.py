@@ -158,12 +158,14 @@ def write_keyed(
     with _overwrite_mode(spark, "dynamic"):
         result.write.options(**writer_options).insertInto(spec.name, overwrite=True)
 
-    remaining = result.select(*parts).distinct()
-    emptied = touched.join(
-        remaining, reduce(lambda a, b: a & b, [touched[c].eqNullSafe(remaining[c]) for c in parts]), "left_anti"
-    )
-    # Partition values are catalog metadata, bounded by the number of partitions.
-    _drop_partitions(spark, spec, [tuple(r) for r in emptied.collect()])
+    if operation in ("delete", "delete_partition"):
+        # Only deletes can leave a touched partition empty.
+        remaining = result.select(*parts).distinct()
+        emptied = touched.join(
+            remaining, reduce(lambda a, b: a & b, [touched[c].eqNullSafe(remaining[c]) for c in parts]), "left_anti"
+        )
+        # Partition values are catalog metadata, bounded by the number of partitions.
+        _drop_partitions(spark, spec, [tuple(r) for r in emptied.collect()])
     spark.catalog.refreshTable(spec.name)
 
 
