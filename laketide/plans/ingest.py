@@ -122,8 +122,9 @@ def start_meter_to_console(
         return sinks.to_console(decoded, trigger)
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        batch.show(truncate=False)
-        batch.write.mode("append").parquet(capture)
+        with sinks.computed_once(batch):
+            batch.show(truncate=False)
+            batch.write.mode("append").parquet(capture)
 
     # A fresh checkpoint per run: the console job never resumes.
     return sinks.for_each_batch(decoded, show, new_path(spark, "checkpoint-console"), trigger)

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,21 @@ from laketide.operators.keyed import TableSpec, split_valid
 from laketide.sinks.tables import write_keyed
 
 
+@contextmanager
+def computed_once(batch: DataFrame):
+    """A micro-batch that several actions read, computed only once.
+
+    Each action on a ``foreachBatch`` DataFrame would otherwise rerun the
+    micro-batch's plan (joins and state reads included). The persisted
+    blocks can be recomputed from the batch's offsets if an executor is lost.
+    """
+    batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def trigger_args(trigger: str) -> dict:
     """``DataStreamWriter.trigger`` arguments for a trigger text."""
     if trigger == "available_now":
@@ -122,14 +139,15 @@ def to_table(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        good, bad = split_valid(batch, spec) if operation not in ("delete", "delete_partition") else (batch, None)
-        if quarantine is not None and bad is not None:
-            bad.withColumn("_batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine)
-        if lock is None:
-            write_keyed(batch.sparkSession, spec, good, operation, **kwargs)
-        else:
-            with lock:
-                write_keyed(batch.sparkSession, spec, good, operation, **kwargs)
+        with computed_once(batch) as rows:
+            good, bad = split_valid(rows, spec) if operation not in ("delete", "delete_partition") else (rows, None)
+            if quarantine is not None and bad is not None:
+                bad.withColumn("_batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine)
+            if lock is None:
+                write_keyed(rows.sparkSession, spec, good, operation, **kwargs)
+            else:
+                with lock:
+                    write_keyed(rows.sparkSession, spec, good, operation, **kwargs)
 
     return (
         df.writeStream.foreachBatch(write)
