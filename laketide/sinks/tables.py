@@ -24,6 +24,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,21 @@ DEFAULT_BUCKETS = 16
 MAX_BROADCAST_PARTITIONS = 100_000
 
 
+@contextmanager
+def computed_once(df: DataFrame):
+    """A DataFrame that several actions read, computed only once.
+
+    Each action would otherwise rerun its plan (for a micro-batch, joins and
+    state reads included). Persisted blocks lost with an executor are
+    recomputed from the plan.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 @contextmanager
 def _overwrite_mode(spark: SparkSession, mode: str):
     """Overwrite in ``mode``: "dynamic" replaces only the partitions present
@@ -142,6 +158,22 @@ def write_keyed(
         spark.catalog.refreshTable(spec.name)
         return
 
+    with computed_once(incoming):
+        _rewrite_touched(spark, spec, incoming, operation, columns, parts, writer_options, **kwargs)
+    spark.catalog.refreshTable(spec.name)
+
+
+def _rewrite_touched(
+    spark: SparkSession,
+    spec: TableSpec,
+    incoming: DataFrame,
+    operation: str,
+    columns: list[str],
+    parts: tuple[str, ...],
+    writer_options: dict,
+    **kwargs,
+) -> None:
+    """Read the touched partitions, apply the operation, overwrite them."""
     spark.catalog.refreshTable(spec.name)
     stored = spark.table(spec.name)
     touched = cut_lineage(_touched(incoming, spec))
@@ -166,7 +198,6 @@ def write_keyed(
         )
         # Partition values are catalog metadata, bounded by the number of partitions.
         _drop_partitions(spark, spec, [tuple(r) for r in emptied.collect()])
-    spark.catalog.refreshTable(spec.name)
 
 
 def replace_keyed(spark: SparkSession, spec: TableSpec, rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:

@@ -10,30 +10,12 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from laketide.operators.keyed import TableSpec, split_valid
-from laketide.sinks.tables import write_keyed
-
-
-@contextmanager
-def computed_once(batch: DataFrame):
-    """A micro-batch that several actions read, computed only once.
-
-    Each action on a ``foreachBatch`` DataFrame would otherwise rerun the
-    micro-batch's plan (joins and state reads included). The persisted
-    blocks can be recomputed from the batch's offsets if an executor is lost.
-    """
-    batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
+from laketide.sinks.tables import computed_once, write_keyed
 
 
 def trigger_args(trigger: str) -> dict:
