@@ -128,3 +128,51 @@ def test_enrichment_state_carries_across_batches(spark, tmp_path):
     sinks.run_to_end(sinks.to_files(enrich_stream(stream, buckets=2), out, str(tmp_path / "ck"), trigger="available_now"))
     got = {r["o"]: r["feature1"] for r in spark.read.parquet(out).collect()}
     assert got[2] == 5.0 and math.isnan(got[3]) and got[4] is None and got[6] == 6.0
+
+
+def test_history_join_stream_in_three_runs(spark, tmp_path):
+    import datetime as dt
+
+    from laketide.functions.avro import encode_avro
+    from laketide.schemas import ENVELOPE, TABLE1_AVRO
+    from laketide.streaming.jobs import history_pairs
+
+    base = dt.datetime(2026, 5, 4)
+
+    def write(topic, rows, run):
+        # Made-up feature messages: (user, minute of message time, feature).
+        df = spark.createDataFrame(
+            [(u, base + dt.timedelta(minutes=m), f, i) for i, (u, m, f) in enumerate(rows)],
+            "user_id int, ts timestamp, feature1 double, o int",
+        )
+        record = F.struct(F.lit(0).cast("long").alias("event_timestamp"), "user_id", "feature1")
+        env = df.select(
+            F.lit(b"k").alias("key"),
+            encode_avro(record, TABLE1_AVRO, 11).alias("value"),
+            F.lit(topic).alias("topic"),
+            F.lit(0).alias("partition"),
+            (F.col("o") + run * 100).cast("long").alias("offset"),
+            F.col("ts").alias("timestamp"),
+        )
+        spark.createDataFrame(env.collect(), ENVELOPE).coalesce(1).write.parquet(f"{tmp_path}/{topic}/run={run}")
+
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+
+    def run_once(run):
+        t1 = read_topic(spark, f"{tmp_path}/table1", stream=True)
+        t2 = read_topic(spark, f"{tmp_path}/table2", stream=True)
+        pairs = history_pairs(t1, t2).withColumn("run", F.lit(run))
+        sinks.run_to_end(sinks.to_files(pairs, out, checkpoint, trigger="available_now"))
+        rows = spark.read.parquet(out).filter(F.col("run") == run)
+        return sorted((r["table2_user_id"], r["feature1"], r["feature2"]) for r in rows.collect())
+
+    write("table1", [(1, 0, 10.0), (1, 5, 11.0), (1, 20, 12.0)], 0)
+    write("table2", [(1, 10, 1.0), (2, 10, 2.0)], 0)
+    assert run_once(0) == [(1, 10.0, 1.0), (1, 11.0, 1.0)]
+
+    write("table1", [(9, 600, 90.0)], 1)
+    write("table2", [(9, 600, 9.0)], 1)
+    assert run_once(1) == [(2, None, 2.0), (9, 90.0, 9.0)]
+
+    write("table2", [(1, 30, 7.0), (1, 610, 8.0)], 2)
+    assert run_once(2) == [(1, 10.0, 8.0), (1, 11.0, 8.0), (1, 12.0, 8.0)]
