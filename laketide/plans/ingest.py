@@ -252,17 +252,10 @@ def lookup_join_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _path(tables_dir, "feature_msgs")
     t1 = read_topic(spark, path, "table1", stream=True)
     t2 = read_topic(spark, path, "table2", stream=True)
-    keeper, joiner = jobs.start_lookup_join(
-        spark,
-        t1,
-        t2,
-        lookup,
-        result,
-        (new_path(spark, "checkpoint-lookup"), new_path(spark, "checkpoint-lookup-join")),
-        "available_now",
+    sinks.run_to_end(jobs.start_lookup_keeper(spark, t1, lookup, new_path(spark, "checkpoint-lookup"), "available_now"))
+    sinks.run_to_end(
+        jobs.start_lookup_joiner(spark, t2, lookup, result, new_path(spark, "checkpoint-lookup-join"), "available_now")
     )
-    sinks.run_to_end(keeper)
-    sinks.run_to_end(joiner)
     return read_keyed(spark, result)
 
 

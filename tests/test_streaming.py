@@ -176,3 +176,28 @@ def test_history_join_stream_in_three_runs(spark, tmp_path):
 
     write("table2", [(1, 30, 7.0), (1, 610, 8.0)], 2)
     assert run_once(2) == [(1, 10.0, 8.0), (1, 11.0, 8.0), (1, 12.0, 8.0)]
+
+
+def test_lookup_join_queries_run_together(spark, data_dir, tmp_path):
+    from laketide.operators.keyed import TableSpec
+    from laketide.streaming.jobs import start_lookup_join
+
+    path = f"{data_dir}/sf0.001/feature_msgs.parquet"
+    lookup = TableSpec(name="together.lookup", keys=("user_id",), order_by=("kafka_timestamp",))
+    result = TableSpec(name="together.result", keys=("table2_user_id",), order_by=("table2_kafka_timestamp",))
+    queries = start_lookup_join(
+        spark,
+        read_topic(spark, path, "table1", stream=True),
+        read_topic(spark, path, "table2", stream=True),
+        lookup,
+        result,
+        (str(tmp_path / "c1"), str(tmp_path / "c2")),
+        "available_now",
+    )
+    sinks.await_any(spark)
+    for q in queries:
+        sinks.run_to_end(q)
+    users = spark.read.parquet(path).filter("topic = 'table2' AND value IS NOT NULL").count()
+    assert users > 0
+    rows = read_keyed(spark, result)
+    assert rows.count() == rows.select("table2_user_id").distinct().count() > 0
