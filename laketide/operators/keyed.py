@@ -32,6 +32,11 @@ class TableSpec:
     keys: tuple[str, ...]
     order_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    # Hash buckets of the keys inside each partition (or of the whole table
+    # when it has no partition columns): a write rewrites only the buckets
+    # it touches, so a hot partition is not rewritten whole. None: 1 for
+    # partitioned tables, 16 for unpartitioned ones.
+    buckets: int | None = None
     options: dict = field(default_factory=dict, compare=False, hash=False)
 
     def __post_init__(self):
@@ -42,6 +47,12 @@ class TableSpec:
     def identity(self) -> tuple[str, ...]:
         return tuple(self.partition_by) + tuple(self.keys)
 
+    @property
+    def bucket_count(self) -> int:
+        if self.buckets is not None:
+            return self.buckets
+        return 1 if self.partition_by else 16
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, columns) -> Column:
     conds = [left[c].eqNullSafe(right[c]) for c in columns]

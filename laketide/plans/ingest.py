@@ -32,8 +32,19 @@ def _path(tables_dir: str, name: str) -> str:
 # ------------------------------------------------------- reddit topic tables
 
 
-def reddit_spec(name: str) -> TableSpec:
-    return TableSpec(name=name, keys=("id",), order_by=("kafka_timestamp", "kafka_offset"), partition_by=("subreddit",))
+def reddit_spec(name: str, buckets: int | None = None) -> TableSpec:
+    """Key id, ordering kafka_timestamp (then offset), partition subreddit.
+
+    ``buckets`` splits each subreddit partition by hash of id, so upserts
+    into a very busy subreddit rewrite only the buckets they touch.
+    """
+    return TableSpec(
+        name=name,
+        keys=("id",),
+        order_by=("kafka_timestamp", "kafka_offset"),
+        partition_by=("subreddit",),
+        buckets=buckets,
+    )
 
 
 def start_reddit_ingest(
@@ -44,6 +55,7 @@ def start_reddit_ingest(
     checkpoint: str | None = None,
     trigger: str = "120 seconds",
     quarantine: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Stream a comments or posts topic into ``database.reddit_<kind>s``.
 
@@ -52,7 +64,7 @@ def start_reddit_ingest(
     published in the catalog; the database is created if missing.
     """
     decode = {"comment": reddit.decode_comments, "post": reddit.decode_posts}[kind]
-    spec = reddit_spec(f"{database}.reddit_{kind}s")
+    spec = reddit_spec(f"{database}.reddit_{kind}s", buckets)
     checkpoint = checkpoint or new_path(spark, f"checkpoint-reddit-{kind}s")
     quarantine = quarantine or new_path(spark, f"quarantine-reddit-{kind}s")
     return jobs.start_table_stream(spark, decode(messages), spec, checkpoint, trigger, quarantine=quarantine)

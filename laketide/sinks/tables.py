@@ -10,9 +10,13 @@ write operations of ``laketide.operators.keyed`` to it:
   an executor lost mid-write costs a retry, not data.
 * Partitions that a write leaves empty are dropped from the table and the
   catalog (dynamic overwrite alone would leave them untouched).
-* A table without partition columns gets a hidden ``_bucket`` partition
-  column, a hash of its keys, so that it too is rewritten bucket by bucket
-  and never overwritten from a read of itself. ``read_keyed`` hides it.
+* Rows are also spread over ``spec.bucket_count`` hash buckets of their
+  keys, a hidden ``_bucket`` partition level: a write rewrites only the
+  (partition, bucket) pairs it touches, so a hot partition is not
+  rewritten whole, and a table without partition columns is never
+  overwritten from a read of itself. ``read_keyed`` hides the column.
+  Operations on whole partitions (insert_overwrite, delete_partition)
+  cover every bucket of the partitions they name.
 
 Overwrites are not atomic across partitions, so one writer per table is
 assumed. Replaying an upsert, overwrite or delete leaves the same table;
@@ -34,8 +38,8 @@ from laketide.operators.keyed import TableSpec
 from laketide.session import cut_lineage, new_path
 
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 16
 MAX_BROADCAST_PARTITIONS = 100_000
+WHOLE_PARTITION_OPERATIONS = ("insert_overwrite", "delete_partition")
 
 
 @contextmanager
@@ -70,13 +74,16 @@ def _overwrite_mode(spark: SparkSession, mode: str):
 
 
 def storage_partitions(spec: TableSpec) -> tuple[str, ...]:
-    return tuple(spec.partition_by) or (BUCKET,)
+    """The table's partition columns as stored, the hidden bucket included."""
+    if spec.partition_by and spec.bucket_count <= 1:
+        return tuple(spec.partition_by)
+    return tuple(spec.partition_by) + (BUCKET,)
 
 
-def _with_bucket(df: DataFrame, spec: TableSpec, buckets: int) -> DataFrame:
-    if spec.partition_by:
+def _with_bucket(df: DataFrame, spec: TableSpec) -> DataFrame:
+    if BUCKET not in storage_partitions(spec) or not all(k in df.columns for k in spec.keys):
         return df
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*spec.keys), F.lit(buckets)).cast("int"))
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*spec.keys), F.lit(spec.bucket_count)).cast("int"))
 
 
 def create_keyed_table(
@@ -84,7 +91,6 @@ def create_keyed_table(
     spec: TableSpec,
     schema_of: DataFrame,
     location: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> str:
     """Create the table ``spec.name`` (``db.table``) empty, if it does not exist.
 
@@ -97,7 +103,7 @@ def create_keyed_table(
         return spec.name
     location = location or new_path(spark, "table-" + spec.name.replace(".", "-"))
     # Built from the schema alone, so a streaming frame can describe the table.
-    empty = _with_bucket(spark.createDataFrame([], schema_of.schema), spec, buckets)
+    empty = _with_bucket(spark.createDataFrame([], schema_of.schema), spec)
     (
         empty.write.format("parquet")
         .option("compression", "zstd")
@@ -130,8 +136,19 @@ def _drop_partitions(spark: SparkSession, spec: TableSpec, values: list[tuple])
         spark.sql(f"ALTER TABLE {quote(spec.name)} DROP IF EXISTS PARTITION ({spec_text})")
 
 
-def _touched(df: DataFrame, spec: TableSpec) -> DataFrame:
-    return df.select(*storage_partitions(spec)).distinct()
+def _touched(stored: DataFrame, incoming: DataFrame, spec: TableSpec, operation: str) -> DataFrame:
+    """The stored partitions (bucket level included) a write rewrites."""
+    parts = storage_partitions(spec)
+    if operation not in WHOLE_PARTITION_OPERATIONS or BUCKET not in parts:
+        return incoming.select(*parts).distinct()
+    if not spec.partition_by:
+        # The whole (unpartitioned) table is one partition.
+        return stored.select(*parts).distinct().unionByName(incoming.select(*parts)).distinct()
+    named = incoming.select(*spec.partition_by).distinct()
+    on = reduce(lambda a, b: a & b, [stored[c].eqNullSafe(named[c]) for c in spec.partition_by])
+    existing = stored.join(named, on, "left_semi").select(*parts)
+    new = incoming.select(*parts) if BUCKET in incoming.columns else existing.limit(0)
+    return existing.unionByName(new).distinct()
 
 
 def write_keyed(
@@ -139,7 +156,6 @@ def write_keyed(
     spec: TableSpec,
     incoming: DataFrame,
     operation: str = "upsert",
-    buckets: int = DEFAULT_BUCKETS,
     **kwargs,
 ) -> None:
     """Apply one write operation of the incoming rows to the stored table."""
@@ -147,7 +163,7 @@ def write_keyed(
         raise ValueError(f"unknown write operation {operation!r}; expected one of {keyed.OPERATIONS}")
     columns = _table_columns(spark, spec.name)
     parts = storage_partitions(spec)
-    incoming = _with_bucket(incoming, spec, buckets)
+    incoming = _with_bucket(incoming, spec)
     writer_options = {"compression": "zstd"}
 
     if operation in ("insert", "bulk_insert"):
@@ -176,7 +192,7 @@ def _rewrite_touched(
     """Read the touched partitions, apply the operation, overwrite them."""
     spark.catalog.refreshTable(spec.name)
     stored = spark.table(spec.name)
-    touched = cut_lineage(_touched(incoming, spec))
+    touched = cut_lineage(_touched(stored, incoming, spec, operation))
     on = reduce(lambda a, b: a & b, [stored[c].eqNullSafe(touched[c]) for c in parts])
     # Only stored rows of touched partitions are read. The touched partition
     # values are broadcast only below a checked count; past it the semi join
@@ -190,8 +206,8 @@ def _rewrite_touched(
     with _overwrite_mode(spark, "dynamic"):
         result.write.options(**writer_options).insertInto(spec.name, overwrite=True)
 
-    if operation in ("delete", "delete_partition"):
-        # Only deletes can leave a touched partition empty.
+    if operation in ("delete", "delete_partition", "insert_overwrite"):
+        # Only these can leave a touched partition (or bucket) empty.
         remaining = result.select(*parts).distinct()
         emptied = touched.join(
             remaining, reduce(lambda a, b: a & b, [touched[c].eqNullSafe(remaining[c]) for c in parts]), "left_anti"
@@ -200,10 +216,10 @@ def _rewrite_touched(
         _drop_partitions(spark, spec, [tuple(r) for r in emptied.collect()])
 
 
-def replace_keyed(spark: SparkSession, spec: TableSpec, rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def replace_keyed(spark: SparkSession, spec: TableSpec, rows: DataFrame) -> None:
     """Replace the whole table with ``rows`` (every old partition goes)."""
     columns = _table_columns(spark, spec.name)
-    data = _with_bucket(rows, spec, buckets).select(*columns)
+    data = _with_bucket(rows, spec).select(*columns)
     with _overwrite_mode(spark, "static"):
         data.write.option("compression", "zstd").insertInto(spec.name, overwrite=True)
     spark.catalog.refreshTable(spec.name)

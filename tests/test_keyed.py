@@ -85,3 +85,43 @@ def test_null_partition_is_its_own_value(spark):
     write_keyed(spark, spec, spark.createDataFrame([(1, 2, "n2", None)], SCHEMA), "upsert")
     assert _values(read_keyed(spark, spec)) == ["a", "n2"]
     assert read_keyed(spark, spec).filter(F.col("part").isNull()).count() == 1
+
+
+@pytest.mark.parametrize("buckets", [1, 4])
+@pytest.mark.parametrize(
+    "operation,expected",
+    [
+        ("upsert", ["keep", "moved", "other", "y"]),
+        ("insert", ["keep", "moved", "old", "other", "x", "y"]),
+        ("insert_overwrite", ["moved", "other", "x", "y"]),
+        ("delete", ["keep", "other"]),
+        ("delete_partition", ["other"]),
+    ],
+)
+def test_table_writes_with_buckets(spark, operation, expected, buckets):
+    name = f"lakehouse.b{buckets}_{operation}"
+    spec = TableSpec(name=name, keys=("key",), order_by=("ordering",), partition_by=("part",), buckets=buckets)
+    stored = spark.createDataFrame(STORED, SCHEMA)
+    create_keyed_table(spark, spec, stored)
+    write_keyed(spark, spec, stored, "insert")
+    incoming = spark.createDataFrame(INCOMING, SCHEMA)
+    if operation == "delete":
+        incoming = spark.createDataFrame([(1, "a"), (3, "a")], "key int, part string")
+    if operation == "delete_partition":
+        incoming = spark.createDataFrame([("a",)], "part string")
+    write_keyed(spark, spec, incoming, operation)
+    assert _values(read_keyed(spark, spec)) == expected
+    parts = {r[0].split("/")[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    assert parts == {f"part={p}" for p in {r["part"] for r in read_keyed(spark, spec).collect()}}
+
+
+def test_unpartitioned_table_buckets(spark):
+    spec = TableSpec(name="lakehouse.flat", keys=("key",), order_by=("ordering",), buckets=3)
+    rows = spark.createDataFrame([(k, 1, f"v{k}", None) for k in range(10)], SCHEMA)
+    create_keyed_table(spark, spec, rows)
+    write_keyed(spark, spec, rows, "upsert")
+    write_keyed(spark, spec, spark.createDataFrame([(2, 2, "new", None)], SCHEMA), "upsert")
+    got = {r["key"]: r["value"] for r in read_keyed(spark, spec).collect()}
+    assert got == {**{k: f"v{k}" for k in range(10)}, 2: "new"}
+    write_keyed(spark, spec, spark.createDataFrame([(5, 9, "only", None)], SCHEMA), "insert_overwrite")
+    assert [r["value"] for r in read_keyed(spark, spec).collect()] == ["only"]
