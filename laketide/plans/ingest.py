@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from laketide.catalog import list_tables, quote
+from laketide.functions.avro import decode_avro
+from laketide.functions.json_codec import decode_json
 from laketide.operators.keyed import TableSpec, precombine, split_valid
-from laketide.operators.transforms import tap
+from laketide.operators.transforms import flatten, tap
 from laketide.plans import features, meter, reddit
 from laketide.schemas import COMMENT, METADATA_COLUMNS, POST
 from laketide.session import new_path
@@ -32,6 +34,42 @@ def _path(tables_dir: str, name: str) -> str:
 # ------------------------------------------------------- reddit topic tables
 
 
+def decode_messages(messages: DataFrame, schema, fmt: str = "json") -> DataFrame:
+    """Messages decoded with their metadata: a Spark schema for JSON values,
+    an Avro record schema (dict) for framed Avro values."""
+    if fmt == "json":
+        payload = decode_json("value", schema)
+    elif fmt == "avro":
+        payload = decode_avro("value", schema)
+    else:
+        raise ValueError("fmt must be 'json' or 'avro'")
+    return flatten(messages.withColumn("payload", payload))
+
+
+def start_topic_to_table(
+    spark: SparkSession,
+    messages: DataFrame,
+    spec: TableSpec,
+    schema,
+    fmt: str = "json",
+    checkpoint: str | None = None,
+    trigger: str = "120 seconds",
+    quarantine: str | None = None,
+    operation: str = "upsert",
+) -> StreamingQuery:
+    """Any topic into a keyed table: decode with a declared schema, keep the
+    message metadata, and apply ``operation`` with each micro-batch.
+
+    ``spec.name`` may be ``database.table``; the database is created if
+    missing and the table is published in the catalog. Rows without a key or
+    ordering value go to ``quarantine``.
+    """
+    rows = decode_messages(messages, schema, fmt)
+    checkpoint = checkpoint or new_path(spark, "checkpoint-" + spec.name.replace(".", "-"))
+    create_keyed_table(spark, spec, rows)
+    return sinks.to_table(rows, spec, checkpoint, trigger, operation, quarantine=quarantine)
+
+
 def reddit_spec(name: str, buckets: int | None = None) -> TableSpec:
     """Key id, ordering kafka_timestamp (then offset), partition subreddit.
 
@@ -63,11 +101,10 @@ def start_reddit_ingest(
     upserts each micro-batch by id within subreddit partitions. The table is
     published in the catalog; the database is created if missing.
     """
-    decode = {"comment": reddit.decode_comments, "post": reddit.decode_posts}[kind]
+    schema = {"comment": COMMENT, "post": POST}[kind]
     spec = reddit_spec(f"{database}.reddit_{kind}s", buckets)
-    checkpoint = checkpoint or new_path(spark, f"checkpoint-reddit-{kind}s")
     quarantine = quarantine or new_path(spark, f"quarantine-reddit-{kind}s")
-    return jobs.start_table_stream(spark, decode(messages), spec, checkpoint, trigger, quarantine=quarantine)
+    return start_topic_to_table(spark, messages, spec, schema, "json", checkpoint, trigger, quarantine)
 
 
 def _fresh_table(spark: SparkSession, name: str) -> None:

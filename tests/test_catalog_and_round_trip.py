@@ -38,3 +38,38 @@ def test_avro_message_streams_to_parquet_and_back(spark, tmp_path):
     back = spark.read.parquet(out).collect()
     assert len(back) == 1
     assert (back[0]["x"], back[0]["y"], back[0]["z"], back[0]["kafka_key"]) == (1, True, "test string", b"test_key")
+
+
+def test_publish_partitioned_folder(spark, tmp_path):
+    from laketide.catalog import publish_table
+
+    folder = str(tmp_path / "readings")
+    rows = spark.createDataFrame([(1.0, "2026-05-04"), (2.0, "2026-05-05"), (3.0, None)], "v double, Date string")
+    rows.write.partitionBy("Date").parquet(folder)
+    publish_table(spark, "published_db.readings", folder, ("Date",))
+    table = spark.table("published_db.readings")
+    assert sorted(r["v"] for r in table.collect()) == [1.0, 2.0, 3.0]
+    assert len(spark.sql("SHOW PARTITIONS published_db.readings").collect()) == 3
+
+
+def test_generic_topic_to_table_with_avro(spark, tmp_path):
+    from laketide.operators.keyed import TableSpec
+    from laketide.plans.ingest import start_topic_to_table
+    from laketide.schemas import TABLE1_AVRO
+    from laketide.sinks.tables import read_keyed
+
+    # Made-up table1 messages: two versions of user 7, one of user 8.
+    records = spark.createDataFrame(
+        [(1, 7, 0.5, 0), (2, 7, 0.75, 1), (3, 8, 1.0, 2)], "event_timestamp long, user_id int, feature1 double, o long"
+    )
+    values = records.select(encode_avro(F.struct("event_timestamp", "user_id", "feature1"), TABLE1_AVRO, 11).alias("v"), "o").collect()
+    env = [(b"k", bytes(r["v"]), "table1", 0, r["o"], dt.datetime(2026, 5, 4, 0, r["o"])) for r in values]
+    topic = str(tmp_path / "topic")
+    spark.createDataFrame(env, ENVELOPE).write.parquet(topic)
+    spec = TableSpec(name="generic_db.table1_latest", keys=("user_id",), order_by=("kafka_timestamp",))
+    query = start_topic_to_table(
+        spark, read_topic(spark, topic, stream=True), spec, TABLE1_AVRO, "avro", str(tmp_path / "ck"), "available_now"
+    )
+    sinks.run_to_end(query)
+    got = {r["user_id"]: r["feature1"] for r in read_keyed(spark, spec).collect()}
+    assert got == {7: 0.75, 8: 1.0}
