@@ -17,7 +17,7 @@ from laketide.functions.avro import decode_avro
 from laketide.functions.json_codec import decode_json
 from laketide.operators.keyed import TableSpec, precombine, split_valid
 from laketide.operators.transforms import flatten, tap
-from laketide.plans import features, meter, reddit
+from laketide.plans import features, meter
 from laketide.schemas import COMMENT, METADATA_COLUMNS, POST
 from laketide.session import new_path
 from laketide.sinks.tables import create_keyed_table, read_keyed, replace_keyed
