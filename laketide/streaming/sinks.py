@@ -123,7 +123,7 @@ def to_table(
     def write(batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch) as rows:
             good, bad = split_valid(rows, spec) if operation not in ("delete", "delete_partition") else (rows, None)
-            if quarantine is not None and bad is not None:
+            if quarantine is not None and bad is not None and not bad.isEmpty():
                 bad.withColumn("_batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine)
             if lock is None:
                 write_keyed(rows.sparkSession, spec, good, operation, **kwargs)

@@ -201,3 +201,25 @@ def test_lookup_join_queries_run_together(spark, data_dir, tmp_path):
     assert users > 0
     rows = read_keyed(spark, result)
     assert rows.count() == rows.select("table2_user_id").distinct().count() > 0
+
+
+def test_ingest_quarantines_rows_without_id(spark, tmp_path):
+    import datetime as dt
+
+    from laketide.schemas import ENVELOPE
+
+    # Made-up comment messages: one without an id, one truncated.
+    rows = [
+        (b"a", b'{"id": "a1", "subreddit": "s"}', "reddit-comments", 0, 0, dt.datetime(2026, 5, 4)),
+        (b"b", b'{"subreddit": "s", "body": "no id"}', "reddit-comments", 0, 1, dt.datetime(2026, 5, 4)),
+        (b"c", b'{"id": "c1", "subr', "reddit-comments", 0, 2, dt.datetime(2026, 5, 4)),
+    ]
+    topic = str(tmp_path / "topic")
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(topic)
+    quarantine = str(tmp_path / "quarantine")
+    query = ingest.start_reddit_ingest(
+        spark, read_topic(spark, topic, stream=True), "comment", "quarantine_db", str(tmp_path / "ck"), "available_now", quarantine
+    )
+    sinks.run_to_end(query)
+    assert [r["id"] for r in read_keyed(spark, ingest.reddit_spec("quarantine_db.reddit_comments")).collect()] == ["a1"]
+    assert sorted(r["kafka_offset"] for r in spark.read.parquet(quarantine).collect()) == [1, 2]
