@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketide.operators.keyed import TableSpec, precombine
-from laketide.plans.reddit import decode_post_messages, stored_posts, table_path
+from laketide.plans.reddit import DECODE_POST_MESSAGES_SQL, decode_post_messages, stored_posts, table_path
 from laketide.sinks.tables import create_keyed_table, read_keyed, write_keyed
 
 DATABASE = "lakehouse"
@@ -177,3 +177,57 @@ WITH {_INCOMING_SQL}
 SELECT * FROM stored s WHERE s.subreddit IS NULL OR s.subreddit NOT IN (
   SELECT display_name FROM subreddits WHERE status = 'banned')
 """
+
+
+# Full resulting tables in DuckDB SQL, over the decoded post messages.
+_FULL_INCOMING_SQL = f"""
+incoming AS (SELECT * FROM ({DECODE_POST_MESSAGES_SQL}) WHERE id IS NOT NULL),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY subreddit, id ORDER BY kafka_timestamp DESC, kafka_offset DESC) AS rn
+    FROM incoming
+  ) WHERE rn = 1
+),
+stored AS (SELECT * FROM posts_current)
+"""
+
+UPSERT_POSTS_SQL = f"""
+WITH {_FULL_INCOMING_SQL}
+SELECT * FROM stored s WHERE NOT EXISTS (
+  SELECT 1 FROM latest l WHERE l.id = s.id AND l.subreddit IS NOT DISTINCT FROM s.subreddit)
+UNION ALL SELECT * FROM latest
+"""
+
+UPSERT_POSTS_KEEP_NEWEST_SQL = f"""
+WITH {_FULL_INCOMING_SQL},
+winners AS (
+  SELECT l.* FROM latest l WHERE NOT EXISTS (
+    SELECT 1 FROM stored s WHERE s.id = l.id AND s.subreddit IS NOT DISTINCT FROM l.subreddit
+      AND s.kafka_timestamp > l.kafka_timestamp)
+)
+SELECT * FROM stored s WHERE NOT EXISTS (
+  SELECT 1 FROM winners w WHERE w.id = s.id AND w.subreddit IS NOT DISTINCT FROM s.subreddit)
+UNION ALL SELECT * FROM winners
+"""
+
+INSERT_POSTS_SQL = f"""
+WITH {_FULL_INCOMING_SQL}
+SELECT * FROM stored UNION ALL SELECT * FROM incoming
+"""
+
+INSERT_OVERWRITE_POSTS_SQL = f"""
+WITH {_FULL_INCOMING_SQL}
+SELECT * FROM stored s WHERE NOT EXISTS (
+  SELECT 1 FROM incoming i WHERE i.subreddit IS NOT DISTINCT FROM s.subreddit)
+UNION ALL SELECT * FROM incoming
+"""
+
+DELETE_REMOVED_POSTS_SQL = """
+SELECT * FROM posts_current s WHERE NOT EXISTS (
+  SELECT 1 FROM post_removals r WHERE r.id = s.id AND r.subreddit IS NOT DISTINCT FROM s.subreddit)
+"""
+
+DELETE_BANNED_PARTITIONS_SQL = """
+SELECT * FROM posts_current s WHERE s.subreddit IS NULL OR s.subreddit NOT IN (
+  SELECT display_name FROM subreddits WHERE status = 'banned')
+"""

@@ -695,3 +695,42 @@ SELECT r.*,
        ELSE 'unknown' END AS status
 FROM r
 """
+
+
+# Full decoded rows in DuckDB SQL: every declared field, typed as Spark's
+# from_json types it (a value that does not fit its type, at any depth, is null).
+def _duck_type(dtype) -> str:
+    name = dtype.simpleString()
+    return {
+        "string": "VARCHAR",
+        "bigint": "BIGINT",
+        "boolean": "BOOLEAN",
+        "map<string,string>": "MAP(VARCHAR, VARCHAR)",
+        "map<string,array<map<string,map<string,string>>>>": "MAP(VARCHAR, MAP(VARCHAR, MAP(VARCHAR, VARCHAR))[])",
+    }[name]
+
+
+def _decoded_sql(view: str, schema) -> str:
+    fields = []
+    for f in schema.fields:
+        kind = f.dataType.simpleString()
+        if kind == "string":
+            fields.append(f"json_extract_string(j, '$.{f.name}') AS {f.name}")
+        elif kind == "bigint":
+            fields.append(_typed(f.name, "bigint"))
+        elif kind == "boolean":
+            fields.append(_typed(f.name, "boolean"))
+        else:
+            structure = '"' + _duck_type(f.dataType) + '"'
+            fields.append(f"TRY(json_transform_strict(json_extract(j, '$.{f.name}'), '{structure}')) AS {f.name}")
+    body = ",\n       ".join(fields)
+    return f"""
+SELECT "timestamp" AS kafka_timestamp, "partition" AS kafka_partition, "offset" AS kafka_offset, key AS kafka_key,
+       {body}
+FROM (SELECT *, CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                     THEN decode(value) END AS j FROM {view})
+"""
+
+
+DECODE_COMMENT_MESSAGES_SQL = _decoded_sql("comment_msgs", COMMENT)
+DECODE_POST_MESSAGES_SQL = _decoded_sql("post_msgs", POST)

@@ -177,3 +177,44 @@ SELECT topic, day, count(*) AS messages, count(*) FILTER (WHERE j IS NULL) AS ma
        sum(CASE WHEN j IS NULL THEN 0 ELSE {" + ".join(_comment_fit(f, k) for f, k in _COMMENT_CHECKED)} END) AS mistyped_other
 FROM d GROUP BY topic, day
 """
+
+
+def _mistyped_sql(field) -> str:
+    """DuckDB text: 1 when a present, non-null value does not fit the type."""
+    t = f"json_type(j, '$.{field.name}')"
+    kind = field.dataType.simpleString()
+    if kind == "bigint":
+        ok = f"({t} IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(j, '$.{field.name}') AS BIGINT) IS NOT NULL)"
+    elif kind == "boolean":
+        ok = f"{t} = 'BOOLEAN'"
+    else:
+        structure = '"' + _duck_map_type(kind) + '"'
+        ok = f"TRY(json_transform_strict(json_extract(j, '$.{field.name}'), '{structure}')) IS NOT NULL"
+    return f"CASE WHEN {t} IS NOT NULL AND {t} <> 'NULL' AND NOT ({ok}) THEN 1 ELSE 0 END"
+
+
+def _duck_map_type(kind: str) -> str:
+    return {
+        "map<string,string>": "MAP(VARCHAR, VARCHAR)",
+        "map<string,array<map<string,map<string,string>>>>": "MAP(VARCHAR, MAP(VARCHAR, MAP(VARCHAR, VARCHAR))[])",
+    }[kind]
+
+
+def _quality_sql(view: str, schema) -> str:
+    checked = [f for f in schema.fields if f.dataType.simpleString() != "string"]
+    others = " + ".join(_mistyped_sql(f) for f in checked if f.name != "created_utc")
+    created = next(f for f in checked if f.name == "created_utc")
+    return f"""
+SELECT topic, day, count(*) AS messages, count(*) FILTER (WHERE j IS NULL) AS malformed,
+       sum(CASE WHEN j IS NULL THEN 0 ELSE {_mistyped_sql(created)} END) AS mistyped_created_utc,
+       sum(CASE WHEN j IS NULL THEN 0 ELSE {others} END) AS mistyped_other
+FROM (SELECT topic, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day,
+             CASE WHEN value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                  THEN decode(value) END AS j
+      FROM {view})
+GROUP BY topic, day
+"""
+
+
+# json_decode_quality stated in DuckDB SQL over views comment_msgs and post_msgs.
+JSON_DECODE_QUALITY_SQL = _quality_sql("comment_msgs", COMMENT) + " UNION ALL " + _quality_sql("post_msgs", POST)

@@ -55,6 +55,7 @@ CASES = [
     ("meter_outage_intervals", meter.meter_outage_intervals, meter.METER_OUTAGE_INTERVALS_SQL),
     ("meter_power_factor_fit", meter.meter_power_factor_fit, meter.METER_POWER_FACTOR_FIT_SQL),
     ("comment_stream_dedup", ingest.comment_stream_dedup, ingest.COMMENT_STREAM_DEDUP_SQL),
+    ("json_decode_quality", reports.json_decode_quality, reports.JSON_DECODE_QUALITY_SQL),
 ]
 
 
@@ -90,3 +91,31 @@ def test_json_decode_quality_comments(spark, data_dir, scale):
     got = reports.json_decode_quality(spark, f"{data_dir}/{scale}").filter("topic = 'reddit-comments'")
     expected = _duck(data_dir, scale).sql(reports.JSON_DECODE_QUALITY_COMMENTS_SQL).fetchall()
     assert _rows(got.collect()) == _rows(expected)
+
+
+FULL = [
+    ("decode_comment_messages", reddit.decode_comment_messages, reddit.DECODE_COMMENT_MESSAGES_SQL),
+    ("decode_post_messages", reddit.decode_post_messages, reddit.DECODE_POST_MESSAGES_SQL),
+    ("upsert_posts", posts_table.upsert_posts, posts_table.UPSERT_POSTS_SQL),
+    ("upsert_posts_keep_newest", posts_table.upsert_posts_keep_newest, posts_table.UPSERT_POSTS_KEEP_NEWEST_SQL),
+    ("insert_posts", posts_table.insert_posts, posts_table.INSERT_POSTS_SQL),
+    ("insert_overwrite_posts", posts_table.insert_overwrite_posts, posts_table.INSERT_OVERWRITE_POSTS_SQL),
+    ("delete_removed_posts", posts_table.delete_removed_posts, posts_table.DELETE_REMOVED_POSTS_SQL),
+    ("delete_banned_partitions", posts_table.delete_banned_partitions, posts_table.DELETE_BANNED_PARTITIONS_SQL),
+]
+
+
+def _full(v):
+    if isinstance(v, dict):
+        return tuple(sorted((k, _full(x)) for k, x in v.items()))
+    if isinstance(v, list):
+        return tuple(_full(x) for x in v)
+    return _norm(v)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", FULL, ids=[f[0] for f in FULL])
+def test_full_rows_against_sql(spark, data_dir, scale, name, job, sql):
+    got = [tuple(_full(v) for v in r) for r in job(spark, f"{data_dir}/{scale}").collect()]
+    expected = [tuple(_full(v) for v in r) for r in _duck(data_dir, scale).sql(sql).fetchall()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
