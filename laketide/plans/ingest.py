@@ -17,7 +17,7 @@ from laketide.functions.avro import decode_avro
 from laketide.functions.json_codec import decode_json
 from laketide.operators.keyed import TableSpec, precombine, split_valid
 from laketide.operators.transforms import flatten, tap
-from laketide.plans import features, meter
+from laketide.plans import features, meter, reddit
 from laketide.schemas import COMMENT, METADATA_COLUMNS, POST
 from laketide.session import new_path
 from laketide.sinks.tables import create_keyed_table, read_keyed, replace_keyed
@@ -322,3 +322,19 @@ COMMENT_STREAM_DEDUP_SQL = """
 SELECT key, value, topic, "partition", "offset", "timestamp" FROM comment_msgs
 QUALIFY row_number() OVER (PARTITION BY key, value ORDER BY "timestamp", "partition", "offset") = 1
 """
+
+
+def _topic_table_sql(decoded_sql: str) -> str:
+    return f"""
+SELECT * FROM ({decoded_sql}) WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY subreddit, id ORDER BY kafka_timestamp DESC, kafka_offset DESC) = 1
+"""
+
+
+# The ingest tables and their listing, stated in DuckDB SQL.
+COMMENTS_TOPIC_TO_TABLE_SQL = _topic_table_sql(reddit.DECODE_COMMENT_MESSAGES_SQL)
+POSTS_TOPIC_TO_TABLE_SQL = _topic_table_sql(reddit.DECODE_POST_MESSAGES_SQL)
+LIST_REDDIT_TABLES_SQL = """
+SELECT * FROM (VALUES ('reddit_db', 'reddit_comments', false), ('reddit_db', 'reddit_posts', false))
+  AS t(namespace, tableName, isTemporary)
+"""

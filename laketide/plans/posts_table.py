@@ -231,3 +231,11 @@ DELETE_BANNED_PARTITIONS_SQL = """
 SELECT * FROM posts_current s WHERE s.subreddit IS NULL OR s.subreddit NOT IN (
   SELECT display_name FROM subreddits WHERE status = 'banned')
 """
+
+POST_CHANGES_SQL = f"""
+WITH {_FULL_INCOMING_SQL}
+SELECT l.subreddit, l.id, CASE WHEN s.id IS NULL THEN 'insert' ELSE 'update' END AS change,
+       s.kafka_timestamp AS old_kafka_timestamp, s.score AS old_score,
+       l.kafka_timestamp AS new_kafka_timestamp, l.score AS new_score
+FROM latest l LEFT JOIN stored s ON s.id = l.id AND s.subreddit IS NOT DISTINCT FROM l.subreddit
+"""

@@ -734,3 +734,44 @@ FROM (SELECT *, CASE WHEN json_valid(decode(value)) AND json_type(decode(value))
 
 DECODE_COMMENT_MESSAGES_SQL = _decoded_sql("comment_msgs", COMMENT)
 DECODE_POST_MESSAGES_SQL = _decoded_sql("post_msgs", POST)
+
+_CURRENT_LINKS_SQL = f"""
+SELECT id, subreddit, parent_id, link_id FROM ({DECODE_COMMENT_MESSAGES_SQL}) WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY kafka_timestamp DESC, kafka_offset DESC) = 1
+"""
+
+COMMENT_DEPTH_SQL = f"""
+WITH RECURSIVE c AS ({_CURRENT_LINKS_SQL}),
+tree AS (
+  SELECT id, 1 AS depth, substr(parent_id, 4) AS root_post FROM c WHERE starts_with(parent_id, 't3_')
+  UNION ALL
+  SELECT c.id, tree.depth + 1, tree.root_post FROM c JOIN tree ON c.parent_id = 't1_' || tree.id
+)
+SELECT c.id, c.subreddit, tree.depth, tree.root_post,
+       CASE WHEN starts_with(c.link_id, 't3_') THEN substr(c.link_id, 4) END AS link_post
+FROM c LEFT JOIN tree ON tree.id = c.id
+"""
+
+THREAD_DEPTH_PER_POST_SQL = f"""
+WITH d AS ({COMMENT_DEPTH_SQL})
+SELECT root_post, count(*) AS comments, max(depth) AS max_depth,
+       count(*) FILTER (WHERE depth = 1) AS top_level,
+       count(*) FILTER (WHERE link_post IS NULL OR link_post <> root_post) AS link_mismatch
+FROM d WHERE root_post IS NOT NULL GROUP BY root_post
+"""
+
+REPLY_SUBTREE_SIZES_SQL = f"""
+WITH RECURSIVE c AS ({_CURRENT_LINKS_SQL}),
+child AS (
+  SELECT k.id AS child, p.id AS parent FROM c k JOIN c p ON k.parent_id = 't1_' || p.id
+),
+reach(a, d) AS (
+  SELECT parent, child FROM child
+  UNION
+  SELECT reach.a, child.child FROM reach JOIN child ON child.parent = reach.d
+)
+SELECT c.id,
+       (SELECT count(*) FROM child WHERE child.parent = c.id) AS direct_replies,
+       (SELECT count(DISTINCT d) FROM reach WHERE reach.a = c.id AND reach.d <> c.id) AS descendants
+FROM c
+"""

@@ -102,6 +102,13 @@ FULL = [
     ("insert_overwrite_posts", posts_table.insert_overwrite_posts, posts_table.INSERT_OVERWRITE_POSTS_SQL),
     ("delete_removed_posts", posts_table.delete_removed_posts, posts_table.DELETE_REMOVED_POSTS_SQL),
     ("delete_banned_partitions", posts_table.delete_banned_partitions, posts_table.DELETE_BANNED_PARTITIONS_SQL),
+    ("comments_topic_to_table", ingest.comments_topic_to_table, ingest.COMMENTS_TOPIC_TO_TABLE_SQL),
+    ("posts_topic_to_table", ingest.posts_topic_to_table, ingest.POSTS_TOPIC_TO_TABLE_SQL),
+    ("list_reddit_tables", ingest.list_reddit_tables, ingest.LIST_REDDIT_TABLES_SQL),
+    ("post_changes", posts_table.post_changes, posts_table.POST_CHANGES_SQL),
+    ("comment_depth", reddit.comment_depth, reddit.COMMENT_DEPTH_SQL),
+    ("thread_depth_per_post", reddit.thread_depth_per_post, reddit.THREAD_DEPTH_PER_POST_SQL),
+    ("reply_subtree_sizes", reddit.reply_subtree_sizes, reddit.REPLY_SUBTREE_SIZES_SQL),
 ]
 
 
