@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from laketide.plans import ingest, meter, posts_table, reddit, reports
+from laketide.plans import features, ingest, meter, posts_table, reddit, reports
 
 TABLES = ["comment_msgs", "post_msgs", "feature_msgs", "meter_msgs", "meter_lines", "posts_current", "post_removals", "subreddits"]
 
@@ -126,3 +126,22 @@ def test_full_rows_against_sql(spark, data_dir, scale, name, job, sql):
     got = [tuple(_full(v) for v in r) for r in job(spark, f"{data_dir}/{scale}").collect()]
     expected = [tuple(_full(v) for v in r) for r in _duck(data_dir, scale).sql(sql).fetchall()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+FEATURE_CASES = [
+    ("decode_feature_messages", features.decode_feature_messages, features.DECODED_FEATURES_SQL),
+    ("history_join", features.history_join, features.over_raw_features(features.HISTORY_JOIN_SQL)),
+    ("lookup_join", features.lookup_join, features.over_raw_features(features.LOOKUP_JOIN_SQL)),
+    ("full_outer_join", features.full_outer_join, features.over_raw_features(features.FULL_OUTER_JOIN_SQL)),
+    ("asof_enrichment", features.asof_enrichment, features.over_raw_features(features.ASOF_ENRICHMENT_SQL)),
+    ("feature_user_stats", features.feature_user_stats, features.over_raw_features(features.FEATURE_USER_STATS_SQL)),
+    ("feature_match_rates", features.feature_match_rates, features.over_raw_features(features.FEATURE_MATCH_RATES_SQL)),
+    ("latest_feature_by_user", features.latest_feature_by_user, features.over_raw_features(features.LATEST_FEATURE_BY_USER_SQL)),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", FEATURE_CASES, ids=[c[0] for c in FEATURE_CASES])
+def test_features_against_raw_sql(spark, data_dir, scale, name, job, sql):
+    got = [tuple(_full(v) for v in r) for r in job(spark, f"{data_dir}/{scale}").collect()]
+    expected = [tuple(_full(v) for v in r) for r in _duck(data_dir, scale).sql(sql).fetchall()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
