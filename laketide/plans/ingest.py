@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from laketide.catalog import list_tables, quote
-from laketide.functions.avro import decode_avro
+from laketide.functions.avro import decode_avro, duckdb_decode_sql
 from laketide.functions.json_codec import decode_json
 from laketide.operators.keyed import TableSpec, precombine, split_valid
 from laketide.operators.transforms import flatten, tap
 from laketide.plans import features, meter, reddit
-from laketide.schemas import COMMENT, METADATA_COLUMNS, POST
+from laketide.schemas import COMMENT, METADATA_COLUMNS, POST, TEST_TOPIC_AVRO
 from laketide.session import new_path
 from laketide.sinks.tables import create_keyed_table, read_keyed, replace_keyed
 from laketide.sources.topics import read_topic
@@ -338,3 +338,9 @@ LIST_REDDIT_TABLES_SQL = """
 SELECT * FROM (VALUES ('reddit_db', 'reddit_comments', false), ('reddit_db', 'reddit_posts', false))
   AS t(namespace, tableName, isTemporary)
 """
+
+TEST_TOPIC_TO_FILES_SQL = duckdb_decode_sql(
+    "SELECT * FROM feature_msgs WHERE topic = 'test-topic'",
+    TEST_TOPIC_AVRO,
+    '"timestamp" AS kafka_timestamp, "partition" AS kafka_partition, "offset" AS kafka_offset, key AS kafka_key',
+)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from laketide.functions.avro import decode_avro, encode_avro
+from laketide.functions.avro import decode_avro, duckdb_decode_sql, encode_avro
 from laketide.functions.meter import (
     READINGS,
     is_outage,
@@ -447,3 +447,25 @@ SELECT fit.file, fit.readings, fit.pf, sqrt(avg((a.pw - fit.pf * a.s) * (a.pw -
 FROM fit JOIN a ON a.file = fit.file AND a.s > 0 GROUP BY ALL
 """
 )
+
+
+# The meter topic decoded in DuckDB SQL (view ``meter_msgs``), and the jobs
+# over it.
+DECODED_METER_SQL = duckdb_decode_sql(
+    "SELECT * FROM meter_msgs", POWER_CONSUMPTION_AVRO, '"timestamp" AS kafka_timestamp'
+)
+
+_ISO_DATE = (
+    "CASE WHEN regexp_full_match(Date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "
+    "THEN strftime(try_strptime(Date, '%d/%m/%Y'), '%Y-%m-%d') END"
+)
+
+NORMALIZE_METER_DATES_SQL = f"""
+SELECT DISTINCT Date AS raw, {_ISO_DATE} AS iso FROM ({DECODED_METER_SQL}) WHERE Date IS NOT NULL
+"""
+
+METER_TOPIC_TO_FILES_SQL = f"""
+SELECT kafka_timestamp, {_ISO_DATE} AS Date, Global_active_power, Global_intensity, Global_reactive_power,
+       Sub_metering_1, Sub_metering_2, Sub_metering_3, Time, Voltage
+FROM ({DECODED_METER_SQL})
+"""

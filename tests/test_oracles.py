@@ -5,6 +5,7 @@ import math
 
 import duckdb
 import pytest
+from pyspark.sql import Row
 
 from laketide.plans import features, ingest, meter, posts_table, reddit, reports
 
@@ -113,6 +114,8 @@ FULL = [
 
 
 def _full(v):
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _full(x)) for k, x in v.items()))
     if isinstance(v, list):
@@ -136,6 +139,10 @@ FEATURE_CASES = [
     ("feature_user_stats", features.feature_user_stats, features.over_raw_features(features.FEATURE_USER_STATS_SQL)),
     ("feature_match_rates", features.feature_match_rates, features.over_raw_features(features.FEATURE_MATCH_RATES_SQL)),
     ("latest_feature_by_user", features.latest_feature_by_user, features.over_raw_features(features.LATEST_FEATURE_BY_USER_SQL)),
+    ("normalize_meter_dates", meter.normalize_meter_dates, meter.NORMALIZE_METER_DATES_SQL),
+    ("meter_topic_to_files", ingest.meter_topic_to_files, meter.METER_TOPIC_TO_FILES_SQL),
+    ("meter_topic_to_console", ingest.meter_topic_to_console, meter.METER_TOPIC_TO_FILES_SQL),
+    ("test_topic_to_files", ingest.test_topic_to_files, ingest.TEST_TOPIC_TO_FILES_SQL),
 ]
 
 
