@@ -223,3 +223,26 @@ def test_ingest_quarantines_rows_without_id(spark, tmp_path):
     sinks.run_to_end(query)
     assert [r["id"] for r in read_keyed(spark, ingest.reddit_spec("quarantine_db.reddit_comments")).collect()] == ["a1"]
     assert sorted(r["kafka_offset"] for r in spark.read.parquet(quarantine).collect()) == [1, 2]
+
+
+def test_stateful_jobs_run_outside_the_repository(data_dir, tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = f"""
+import sys
+sys.path.insert(0, {repo!r})
+from pyspark.sql import SparkSession
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.checkpoint.dir", {str(tmp_path / "shared")!r}).getOrCreate())
+from laketide.plans import ingest
+print(ingest.comment_stream_dedup(spark, {data_dir + "/sf0.001"!r}).count())
+print(ingest.enrich_to_topic(spark, {data_dir + "/sf0.001"!r}).count())
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=str(tmp_path), env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    counts = [int(x) for x in done.stdout.split()]
+    assert len(counts) == 2 and all(c > 0 for c in counts)
