@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laketide.functions.avro import decode_avro, encode_avro
+from laketide.functions.avro import decode_avro, duckdb_decode_sql, encode_avro
 from laketide.operators import joins
 from laketide.operators.keyed import latest_by_key
 from laketide.schemas import JOINED_AVRO, SCHEMA_IDS, TABLE1_AVRO, TEST_TOPIC_AVRO
@@ -359,53 +359,14 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY kafka_timestamp DESC, k
 """
 
 
-# Decoding the table1/table2 records inside DuckDB, for the statements above
-# to run over the raw dump (view ``feature_msgs``): each stage reads one
-# field at a byte position from the value's hex text.
-def _duck_byte(h: str, pos: str) -> str:
-    # Past the end of the value the text is empty and the byte null.
-    return f"TRY_CAST('0x' || substr({h}, 2 * ({pos}) + 1, 2) AS UBIGINT)"
-
-
-def _duck_varint(h: str, pos: str) -> tuple[str, str]:
-    """(zigzag-decoded BIGINT, byte length) of a varint at ``pos``."""
-    length = f"list_position(list_transform(range(0, 10), lambda k: {_duck_byte(h, f'{pos} + k')} < 128), true)"
-    raw = f"list_sum(list_transform(range(0, {length}), lambda k: ({_duck_byte(h, f'{pos} + k')} & 127) << (7 * k)))::UBIGINT"
-    zig = f"xor({raw} >> 1, CASE WHEN ({raw} & 1) = 1 THEN 18446744073709551615::UBIGINT ELSE 0::UBIGINT END)"
-    value = f"({zig}::HUGEINT - CASE WHEN {zig} >= 9223372036854775808::UBIGINT THEN 18446744073709551616::HUGEINT ELSE 0 END)::BIGINT"
-    return value, length
-
-
-def _duck_double(h: str, pos: str) -> str:
-    hexes = " || ".join(f"substr({h}, 2 * ({pos} + {k}) + 1, 2)" for k in reversed(range(8)))
-    bits = f"('0x' || {hexes})::UBIGINT"
-    sign = f"CASE WHEN ({bits} >> 63) = 1 THEN -1.0 ELSE 1.0 END"
-    exp = f"(({bits} >> 52) & 2047)"
-    man = f"({bits} & 4503599627370495)"
-    return (
-        f"CASE WHEN {exp} = 2047 THEN CASE WHEN {man} = 0 THEN {sign} * 'Infinity'::DOUBLE ELSE 'NaN'::DOUBLE END "
-        f"WHEN {exp} = 0 THEN {sign} * ({man}::DOUBLE * pow(2.0, -1074)) "
-        f"ELSE {sign} * (1.0 + {man}::DOUBLE / 4503599627370496.0) * pow(2.0, {exp}::INTEGER - 1023) END"
-    )
-
-
-_E, _E_LEN = _duck_varint("h", "5")
-_U, _U_LEN = _duck_varint("h", "p1")
-
-DECODED_FEATURES_SQL = f"""
-WITH s0 AS (
-  SELECT topic, "timestamp" AS kafka_timestamp, "partition" AS kafka_partition, "offset" AS kafka_offset,
-         key AS kafka_key, value IS NULL AS tombstone, hex(value) AS h
-  FROM feature_msgs WHERE topic IN ('table1', 'table2')
-),
-s1 AS (SELECT *, CASE WHEN NOT tombstone THEN {_E} END AS event_timestamp,
-              CASE WHEN NOT tombstone THEN 5 + {_E_LEN} END AS p1 FROM s0),
-s2 AS (SELECT *, CASE WHEN NOT tombstone THEN ({_U})::INTEGER END AS user_id,
-              CASE WHEN NOT tombstone THEN p1 + {_U_LEN} END AS p2 FROM s1)
-SELECT topic, kafka_timestamp, kafka_partition, kafka_offset, kafka_key, event_timestamp, user_id,
-       CASE WHEN NOT tombstone THEN {_duck_double("h", "p2")} END AS feature
-FROM s2
-"""
+# The table1/table2 records decoded inside DuckDB, so the statements above
+# can run over the raw dump (view ``feature_msgs``).
+DECODED_FEATURES_SQL = duckdb_decode_sql(
+    "SELECT * FROM feature_msgs WHERE topic IN ('table1', 'table2')",
+    _FEATURE_RECORD,
+    'topic, "timestamp" AS kafka_timestamp, "partition" AS kafka_partition, "offset" AS kafka_offset, '
+    "key AS kafka_key",
+)
 
 
 def over_raw_features(sql: str) -> str:
