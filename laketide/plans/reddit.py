@@ -775,3 +775,11 @@ SELECT c.id,
        (SELECT count(DISTINCT d) FROM reach WHERE reach.a = c.id AND reach.d <> c.id) AS descendants
 FROM c
 """
+
+# approx_top_domains with its default threshold (counts are exact).
+APPROX_TOP_DOMAINS_SQL = f"""
+WITH p AS ({CURRENT_POSTS_SQL}),
+c AS (SELECT domain, count(*) AS posts FROM p WHERE domain IS NOT NULL GROUP BY domain)
+SELECT domain, posts::DOUBLE AS posts_estimate FROM c
+WHERE posts >= 0.0075 * (SELECT sum(posts) FROM c)
+"""

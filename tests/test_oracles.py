@@ -57,6 +57,7 @@ CASES = [
     ("meter_power_factor_fit", meter.meter_power_factor_fit, meter.METER_POWER_FACTOR_FIT_SQL),
     ("comment_stream_dedup", ingest.comment_stream_dedup, ingest.COMMENT_STREAM_DEDUP_SQL),
     ("json_decode_quality", reports.json_decode_quality, reports.JSON_DECODE_QUALITY_SQL),
+    ("approx_top_domains", reddit.approx_top_domains, reddit.APPROX_TOP_DOMAINS_SQL),
 ]
 
 
