@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from laketide.llm import quality
+from laketide.llm import decontaminate, quality, secrets
+from laketide.llm.common import stored
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,3 +21,29 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "score",
     )
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of the benchmark, and of which items."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_benchmark(docs, _table(spark, tables_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "document.doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"),
+        F.size("near_items").cast("bigint").alias("n_near_items"),
+    )
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets of every document, from a ledger that scans each distinct content once."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    ledger = stored(secrets.scan_unseen(docs), "secret-ledger")
+    spans = F.col("spans")
+    of = lambda *kinds: F.filter(spans, lambda s: s["kind"].isin(*kinds))
+    return secrets.findings_by_version(docs, ledger).select(
+        "document.doc_id",
+        *(F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(secrets.spans_text(of("assign", "access", "hex")), 256).alias("base_sha256"),
+        secrets.spans_text(spans).alias("spans"),
+    )
