@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laketide.llm import decontaminate, quality, secrets
+from laketide.llm import decontaminate, mixture, near_duplicates, quality, secrets
 from laketide.llm.common import stored
 
 
@@ -47,3 +47,16 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(secrets.spans_text(of("assign", "access", "hex")), 256).alias("base_sha256"),
         secrets.spans_text(spans).alias("spans"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, of which the least id is kept."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def target_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sampling probability of every document, so that the sample meets target token shares."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    return mixture.mix(docs).select(
+        "document.doc_id", "document.source", "document.lang", "topic", "n_tokens", "probability", "sampled"
+    )
