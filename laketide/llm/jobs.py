@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laketide.llm import decontaminate, mixture, near_duplicates, quality, secrets
+from laketide.llm import decontaminate, language, mixture, near_duplicates, passages, quality, secrets
 from laketide.llm.common import stored
 
 
@@ -60,3 +60,17 @@ def target_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixture.mix(docs).select(
         "document.doc_id", "document.source", "document.lang", "topic", "n_tokens", "probability", "sampled"
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document less the passages of 50 words and more that an earlier document has."""
+    kept = passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language.predict(docs, language.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -134,7 +134,10 @@ def judge(docs: DataFrame, log_ratios: list[float], threshold: float = THRESHOLD
     rows = rows.withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     )
-    return rows.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
+    # A filter on a column that depends on the row's place stays above these steps; else Spark
+    # would copy all of them into the filter, several times over.
+    verdict = ~F.col("base_failed") & (F.col("score") >= threshold)
+    return rows.withColumn("kept", verdict & (F.monotonically_increasing_id() >= 0))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
