@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laketide.llm import decontaminate, language, mixture, near_duplicates, passages, quality, secrets
+from laketide.llm import (
+    chat, decontaminate, language, licenses, mixture, near_duplicates, passages, quality, secrets, surrogates,
+)
 from laketide.llm.common import stored
 
 
@@ -74,3 +76,36 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = language.predict(docs, language.fit(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases of every document, and the licenses its notices name."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    starts = F.transform("phrases", lambda p: p["start"])
+    labels = lambda *found: F.array_join(F.array_sort(F.array_distinct(F.concat(*(F.transform(f, lambda p: p["label"]) for f in found)))), ",")
+    return licenses.find_licenses(docs, licenses.word_rarity(docs)).select(
+        "document.doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels("phrases").alias("base_labels"), labels("phrases", "notices").alias("labels"),
+        F.coalesce(F.array_max(F.transform(F.concat("phrases", "notices"), lambda p: p["share"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and read turns and trained text back from the result."""
+    read = chat.format_conversations(turns).select(
+        "conv_id", "formatted", chat.read_turns(F.col("formatted")).alias("turns"),
+        chat.trained_text(F.col("formatted"), F.col("trained")).alias("loss"),
+    )
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+
+
+def surrogate_texts(spark: SparkSession, tables_dir: str, key: str = "corpus-1") -> DataFrame:
+    """Every document's text with personal data replaced by surrogates."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key).select("document.doc_id", "text", "n_entities", "kinds")
