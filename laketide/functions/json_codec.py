@@ -17,9 +17,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _one_value(value: Column | str, kind: T.DataType) -> Column:
+    """The text as one JSON value, or null if anything else stands beside it.
+
+    On its own, the parser stops after the first value. Inside brackets the
+    whole text must parse, and a second value makes the list longer.
+    """
+    text = F.concat(F.lit("["), _col(value).cast("string"), F.lit("]"))
+    values = F.from_json(text, T.ArrayType(kind), {"allowSingleQuotes": "false"})
+    # Index 0 for a list of one, out of range for any other; both uses of the list share one parse.
+    return F.get(values, (F.size(values) - 1) * 1_000_000)
+
+
 def decode_json(value: Column | str, schema: T.StructType) -> Column:
-    """Decode UTF-8 JSON message values into a struct of the declared schema."""
-    return F.from_json(_col(value).cast("string"), schema)
+    """Decode UTF-8 JSON message values into a struct of the declared schema.
+
+    All its fields are null where the value is not one well-formed object.
+    """
+    empty = F.from_json(F.lit("{}"), schema)
+    return F.when(_col(value).isNotNull(), F.coalesce(_one_value(value, schema), empty))
 
 
 def json_object(value: Column | str) -> Column:
@@ -27,7 +43,7 @@ def json_object(value: Column | str) -> Column:
 
     Null when the value is null or is not one well-formed JSON object.
     """
-    return F.from_json(_col(value).cast("string"), T.MapType(T.StringType(), T.StringType()))
+    return _one_value(value, T.MapType(T.StringType(), T.StringType()))
 
 
 def mistyped(raw_fields: Column, decoded: Column, field: str) -> Column:

@@ -24,8 +24,8 @@ READINGS = [
 FIELDS = ["Date", "Time", *READINGS]
 
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_DMY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_HMS = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_DMY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_HMS = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -74,6 +74,9 @@ def walk_to_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         if still_open and (1 << rounds) > still_open and still_open == open_count:
             break
         open_count = still_open
+    else:
+        if open_count:
+            raise RuntimeError(f"{open_count} chains are still open after {max_rounds} rounds")
     return state.select(
         "id",
         F.when(F.col("status") == DONE, F.col("dist")).alias("dist"),

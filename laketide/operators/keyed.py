@@ -97,29 +97,35 @@ def split_valid(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
 
 def with_identity(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Fail the query on a row with no key value or a null ordering value."""
-    ok = valid_rows(df, spec)
-    return df.withColumn(
-        "_valid",
-        F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit(f"row without key or ordering for table {spec.name}"))),
-    ).drop("_valid")
+    failure = F.raise_error(F.lit(f"row without key or ordering for table {spec.name}")).cast("boolean")
+    return df.filter(F.when(valid_rows(df, spec), F.lit(True)).otherwise(failure))
 
 
-def upsert(current: DataFrame, incoming: DataFrame, spec: TableSpec, keep: str = "incoming") -> DataFrame:
+def upsert(
+    current: DataFrame,
+    incoming: DataFrame,
+    spec: TableSpec,
+    keep: str = "incoming",
+    newer_by: tuple[str, ...] | None = None,
+) -> DataFrame:
     """Incoming rows, precombined, replace stored rows of the same identity.
 
     With ``keep="incoming"`` they replace them even when the stored row is
     newer; with ``keep="newest"`` a stored row whose ordering value is
-    greater than the incoming row's stays. Identities not stored are added.
+    greater than the incoming row's stays; on a tie the incoming row wins.
+    ``newer_by`` names the columns compared, by default the first ordering
+    column. Identities not stored are added.
     """
     batch = precombine(incoming, spec).select(*current.columns)
     if keep == "newest":
         # Drop incoming rows that lose to a stored row of the same identity.
+        compared = newer_by or spec.order_by[:1]
         stored = current.select(
             *[F.col(c).alias(f"_s_{c}") for c in spec.identity],
-            F.struct(*[F.col(c) for c in spec.order_by]).alias("_s_order"),
+            F.struct(*[F.col(c) for c in compared]).alias("_s_order"),
         )
         same = reduce(lambda a, b: a & b, [batch[c].eqNullSafe(stored[f"_s_{c}"]) for c in spec.identity])
-        newer = stored["_s_order"] > F.struct(*[batch[c] for c in spec.order_by])
+        newer = stored["_s_order"] > F.struct(*[batch[c] for c in compared])
         batch = batch.join(stored, same & newer, "left_anti")
     elif keep != "incoming":
         raise ValueError("keep must be 'incoming' or 'newest'")

@@ -137,7 +137,7 @@ def list_reddit_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tables of the reddit database after both ingest jobs ran."""
     comments_topic_to_table(spark, tables_dir)
     posts_topic_to_table(spark, tables_dir)
-    return list_tables(spark, REDDIT_DB).filter(F.col("tableName").isin("reddit_comments", "reddit_posts"))
+    return list_tables(spark, REDDIT_DB)
 
 
 # ------------------------------------------------------------ meter topic
@@ -172,11 +172,10 @@ def start_meter_to_console(
 
     def show(batch: DataFrame, batch_id: int) -> None:
         with sinks.computed_once(batch):
-            batch.show(truncate=False)
+            batch.show(batch.count(), truncate=False)
             batch.write.mode("append").parquet(capture)
 
-    # A fresh checkpoint per run: the console job never resumes.
-    return sinks.for_each_batch(decoded, show, new_path(spark, "checkpoint-console"), trigger)
+    return sinks.for_each_batch(decoded, show, None, trigger)  # printing never resumes
 
 
 def meter_topic_to_console(spark: SparkSession, tables_dir: str) -> DataFrame:

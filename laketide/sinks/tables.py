@@ -35,10 +35,9 @@ from pyspark.sql import functions as F
 from laketide.catalog import create_database, quote, sql_string
 from laketide.operators import keyed
 from laketide.operators.keyed import TableSpec
-from laketide.session import cut_lineage, new_path
+from laketide.session import new_path, written_once
 
 BUCKET = "_bucket"
-MAX_BROADCAST_PARTITIONS = 100_000
 WHOLE_PARTITION_OPERATIONS = ("insert_overwrite", "delete_partition")
 
 
@@ -130,9 +129,16 @@ def _partition_literal(value) -> str:
 
 
 def _drop_partitions(spark: SparkSession, spec: TableSpec, values: list[tuple]) -> None:
+    """Empty the partitions, then drop them: dropping alone leaves an external table's files."""
     cols = storage_partitions(spec)
+    nothing = spark.createDataFrame([], spark.table(spec.name).drop(*cols).schema)
     for row in values:
         spec_text = ", ".join(f"{quote(c)} = {_partition_literal(v)}" for c, v in zip(cols, row))
+        with _overwrite_mode(spark, "static"):
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {quote(spec.name)} PARTITION ({spec_text}) SELECT * FROM {{nothing}}",
+                nothing=nothing,
+            )
         spark.sql(f"ALTER TABLE {quote(spec.name)} DROP IF EXISTS PARTITION ({spec_text})")
 
 
@@ -192,28 +198,22 @@ def _rewrite_touched(
     """Read the touched partitions, apply the operation, overwrite them."""
     spark.catalog.refreshTable(spec.name)
     stored = spark.table(spec.name)
-    touched = cut_lineage(_touched(stored, incoming, spec, operation))
-    on = reduce(lambda a, b: a & b, [stored[c].eqNullSafe(touched[c]) for c in parts])
-    # Only stored rows of touched partitions are read. The touched partition
-    # values are broadcast only below a checked count; past it the semi join
-    # is left to the planner.
-    small = touched.limit(MAX_BROADCAST_PARTITIONS + 1).count() <= MAX_BROADCAST_PARTITIONS
-    current = stored.join(F.broadcast(touched) if small else touched, on, "left_semi")
-    # Deletes need only the identity (or partition) columns of their input.
-    batch = incoming if operation in ("delete", "delete_partition") else incoming.select(*columns)
-    result = keyed.apply_operation(current, batch, spec, operation, **kwargs)
-    result = cut_lineage(result.select(*columns))
-    with _overwrite_mode(spark, "dynamic"):
-        result.write.options(**writer_options).insertInto(spec.name, overwrite=True)
-
-    if operation in ("delete", "delete_partition", "insert_overwrite"):
-        # Only these can leave a touched partition (or bucket) empty.
-        remaining = result.select(*parts).distinct()
-        emptied = touched.join(
-            remaining, reduce(lambda a, b: a & b, [touched[c].eqNullSafe(remaining[c]) for c in parts]), "left_anti"
-        )
-        # Partition values are catalog metadata, bounded by the number of partitions.
-        _drop_partitions(spark, spec, [tuple(r) for r in emptied.collect()])
+    with written_once(_touched(stored, incoming, spec, operation), "touched") as touched:
+        on = reduce(lambda a, b: a & b, [stored[c].eqNullSafe(touched[c]) for c in parts])
+        current = stored.join(touched, on, "left_semi")  # only stored rows of touched partitions are read
+        # Deletes need only the identity (or partition) columns of their input.
+        batch = incoming if operation in ("delete", "delete_partition") else incoming.select(*columns)
+        result = keyed.apply_operation(current, batch, spec, operation, **kwargs)
+        with written_once(result.select(*columns), "rewritten") as rows:
+            with _overwrite_mode(spark, "dynamic"):
+                rows.write.options(**writer_options).insertInto(spec.name, overwrite=True)
+            if operation in ("delete", "delete_partition", "insert_overwrite"):
+                # Only these can leave a touched partition (or bucket) empty.
+                remaining = rows.select(*parts).distinct()
+                same = reduce(lambda a, b: a & b, [touched[c].eqNullSafe(remaining[c]) for c in parts])
+                # Partition values are catalog metadata, bounded by the number of partitions.
+                emptied = touched.join(remaining, same, "left_anti").collect()
+                _drop_partitions(spark, spec, [tuple(r) for r in emptied])
 
 
 def replace_keyed(spark: SparkSession, spec: TableSpec, rows: DataFrame) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketide.schemas import ENVELOPE
+from laketide.sinks.tables import BUCKET
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -83,5 +84,5 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """The current contents of a catalog table, by name."""
-    return spark.table(name)
+    """The current contents of a catalog table, by name, without its storage-only columns."""
+    return spark.table(name).drop(BUCKET)

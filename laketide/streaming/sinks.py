@@ -140,9 +140,11 @@ def to_table(
 
 
 def for_each_batch(
-    df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, trigger: str = "10 seconds"
+    df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str | None, trigger: str = "10 seconds"
 ) -> StreamingQuery:
-    return df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(**trigger_args(trigger)).start()
+    """Run ``fn`` on every micro-batch; without a checkpoint folder the query starts anew each time."""
+    writer = df.writeStream.foreachBatch(fn).trigger(**trigger_args(trigger))
+    return (writer.option("checkpointLocation", checkpoint) if checkpoint else writer).start()
 
 
 def await_any(spark: SparkSession, timeout: float | None = None) -> None:

@@ -1,6 +1,7 @@
 from laketide.functions.json_codec import decode_json, json_object, mistyped
 from laketide.schemas import POST
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def test_declared_schema_rules(spark):
@@ -25,3 +26,12 @@ def test_mistyped_fields(spark):
     row = df.select(mistyped(raw, typed, "created_utc").alias("c"), mistyped(raw, typed, "score").alias("s")).first()
     assert row["c"] is True and row["s"] is False
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_text_beside_the_object_is_malformed(spark):
+    # Made-up messages: trailing text, two objects, single quotes, a list, and a good one.
+    values = ['{"id":"a"} garbage', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', "{'id':'a'}", '[{"id":"a"}]', '{"id":"a"}']
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "n int, value string")
+    schema = T.StructType([T.StructField("id", T.StringType())])
+    got = rows.select("n", decode_json("value", schema)["id"].alias("id"), json_object("value").isNull().alias("bad")).orderBy("n")
+    assert [(r["id"], r["bad"]) for r in got.collect()] == [(None, True)] * 5 + [("a", False)]

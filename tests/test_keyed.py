@@ -1,9 +1,13 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from laketide.operators import keyed
 from laketide.operators.keyed import TableSpec
+from laketide.session import shared_dir
 from laketide.sinks.tables import create_keyed_table, read_keyed, write_keyed
+from laketide.sources.topics import read_table
 
 SPEC = TableSpec(name="t", keys=("key",), order_by=("ordering",), partition_by=("part",))
 SCHEMA = "key int, ordering int, value string, part string"
@@ -125,3 +129,41 @@ def test_unpartitioned_table_buckets(spark):
     assert got == {**{k: f"v{k}" for k in range(10)}, 2: "new"}
     write_keyed(spark, spec, spark.createDataFrame([(5, 9, "only", None)], SCHEMA), "insert_overwrite")
     assert [r["value"] for r in read_keyed(spark, spec).collect()] == ["only"]
+
+
+def test_keep_newest_takes_the_incoming_row_on_a_tie(spark):
+    spec = TableSpec(name="t", keys=("key",), order_by=("ordering", "value"), partition_by=("part",))
+    current = spark.createDataFrame([(1, 5, "z stored", "a")], SCHEMA)
+    incoming = spark.createDataFrame([(1, 5, "a incoming", "a")], SCHEMA)
+    assert _values(keyed.upsert(current, incoming, spec, keep="newest")) == ["a incoming"]
+    assert _values(keyed.upsert(current, incoming, spec, keep="newest", newer_by=spec.order_by)) == ["z stored"]
+
+
+def test_identity_check_fails_on_a_null_key(spark):
+    rows = spark.createDataFrame([(None, 5, "x", "a")], SCHEMA)
+    with pytest.raises(Exception, match="row without key"):
+        keyed.with_identity(rows, SPEC).collect()
+    assert keyed.with_identity(spark.createDataFrame(STORED, SCHEMA), SPEC).count() == 3
+
+
+@pytest.mark.parametrize("operation", ["delete", "delete_partition"])
+def test_deleted_rows_leave_the_folder(spark, operation):
+    spec = _table(spark, f"gone_{operation}")
+    write_keyed(spark, spec, spark.createDataFrame([(3, 9, "-", "b")], SCHEMA), operation)
+    location = spark.sql(f"DESCRIBE FORMATTED {spec.name}").where("col_name = 'Location'").first()["data_type"]
+    assert _values(spark.read.parquet(location)) == _values(read_keyed(spark, spec)) == ["keep", "old"]
+
+
+def test_writes_leave_no_copies(spark):
+    spec = _table(spark, "no_copies")
+    shared = Path(shared_dir(spark).removeprefix("file://"))
+    before = set(shared.iterdir())
+    for _ in range(3):
+        write_keyed(spark, spec, spark.createDataFrame(INCOMING, SCHEMA), "upsert")
+    assert set(shared.iterdir()) == before
+
+
+def test_tables_read_by_name_hide_storage_columns(spark):
+    spec = TableSpec(name="lakehouse.hidden_bucket", keys=("key",), order_by=("ordering",))
+    create_keyed_table(spark, spec, spark.createDataFrame(STORED, SCHEMA))
+    assert read_table(spark, spec.name).columns == ["key", "ordering", "value", "part"]

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from laketide.functions.meter import normalize_date
+from laketide.functions.meter import normalize_date, parse_hms
 from laketide.plans.meter import reading_lines
 
 
@@ -33,3 +33,8 @@ def test_normalize_date(spark):
     df = spark.createDataFrame([(r,) for r in raw], "raw string")
     got = [r[0] for r in df.select(normalize_date(F.col("raw"))).collect()]
     assert got == ["2006-12-16", "2007-02-01", "2026-05-04", None, None, None, None, "2024-02-29", None]
+
+
+def test_dates_and_times_end_with_their_last_digit(spark):
+    row = spark.createDataFrame([("4/5/2026\n", "10:11:12\n")], "d string, t string")
+    assert tuple(row.select(normalize_date("d"), parse_hms("t")).first()) == (None, None)
