@@ -58,14 +58,15 @@ def phrase_block(items: list[tuple[str, list[bytes]]], window: int) -> dict:
 
 
 def phrase_blocks(items: Iterable, window: int, block_words: int) -> Iterator[dict]:
-    held, size = [], 0
+    """Blocks of about ``block_words`` words each, made one at a time; at least one, if an empty one."""
+    held, size, full = [], 0, False
     for item_id, text in items:
         held.append((str(item_id), words_of(text)))
         size += len(held[-1][1])
         if size >= block_words:
             yield phrase_block(held, window)
-            held, size = [], 0
-    if held:
+            held, size, full = [], 0, True
+    if held or not full:
         yield phrase_block(held, window)
 
 
@@ -156,8 +157,6 @@ def _searcher(block, slop: int, schema: pa.Schema):
         return pc.fill_null(pc.binary_length(text_of(batch)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-
-
         for batch in shards(batches, sizes, SHARD_BYTES):
             found = search_shard(text_of(batch).to_pylist(), block.value, slop)
             old = batch.select(["spans", "items", "near_items"]).to_pylist()
@@ -196,7 +195,6 @@ def find_benchmark(
         ("items", pa.list_(pa.string())), ("near_items", pa.list_(pa.string())),
     ])
     items = benchmark.select("item_id", "text").where("item_id is not null").toLocalIterator()
-    blocks = list(phrase_blocks(items, window, block_words)) or [phrase_block([], window)]
-    for block in blocks:
+    for block in phrase_blocks(items, window, block_words):
         out = out.mapInArrow(_searcher(spark.sparkContext.broadcast(block), slop, schema), out.schema)
     return out
