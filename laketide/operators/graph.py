@@ -105,8 +105,8 @@ def _cycle_labels(members: DataFrame, parent_of: DataFrame, max_rounds: int = 64
         changed = nxt.join(st.select("id", F.col("m").alias("old")), "id").filter(F.col("m") != F.col("old")).count()
         st = nxt
         if not changed:
-            break
-    return st.select("id", F.col("m").alias("cycle"))
+            return st.select("id", F.col("m").alias("cycle"))
+    raise RuntimeError(f"cycles are still unlabelled after {max_rounds} rounds")
 
 
 def _sibling_order(forest: DataFrame, buckets: int) -> DataFrame:

@@ -212,7 +212,7 @@ def meter_csv_to_topic(spark: SparkSession, tables_dir: str, target: str | None
     kept with their reason beside the topic."""
     target = target or new_path(spark, "topic-power-consumption")
     lines = meter.read_lines(spark, tables_dir)
-    parsed = meter.reading_lines(lines)
+    parsed = meter.reading_lines(lines, mark_repeated=False)
     parsed.filter(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason").write.parquet(
         target + "-rejected"
     )

@@ -12,7 +12,7 @@ whole file, so one very large file is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketide.functions.avro import decode_avro, duckdb_decode_sql, encode_avro
@@ -27,6 +27,7 @@ from laketide.functions.meter import (
     split_fields,
     to_number,
 )
+from laketide.operators.sequences import running_max_before
 from laketide.schemas import POWER_CONSUMPTION_AVRO, SCHEMA_IDS
 from laketide.session import cut_lineage
 from laketide.sources.topics import read_topic
@@ -41,17 +42,21 @@ def table_path(tables_dir: str, name: str) -> str:
 # ---------------------------------------------------------------- raw lines
 
 
-def reading_lines(lines: DataFrame) -> DataFrame:
+def reading_lines(lines: DataFrame, mark_repeated: bool = True) -> DataFrame:
     """Every line but each file's first, parsed and classified.
 
     Adds: fields (the split line), reason (null when accepted), outage,
     repeated (the line equals the one before it), and the typed Date and
-    readings of accepted lines.
+    readings of accepted lines. Finding repeats takes a join of all lines;
+    without ``mark_repeated`` there is neither that join nor the column.
     """
     first = lines.groupBy("file").agg(F.min("line_no").alias("_header"))
     body = lines.join(first, "file").filter(F.col("line_no") != F.col("_header")).drop("_header")
-    before = lines.select("file", (F.col("line_no") + 1).alias("line_no"), F.col("line").alias("_before"))
-    body = body.join(before, ["file", "line_no"], "left")
+    repeated = []
+    if mark_repeated:
+        before = lines.select("file", (F.col("line_no") + 1).alias("line_no"), F.col("line").alias("_before"))
+        body = body.join(before, ["file", "line_no"], "left")
+        repeated = [F.coalesce(F.col("line") == F.col("_before"), F.lit(False)).alias("repeated")]
     fields = split_fields("line")
     parsed = body.select(
         "file",
@@ -60,7 +65,7 @@ def reading_lines(lines: DataFrame) -> DataFrame:
         fields.alias("fields"),
         parse_reason(fields).alias("reason"),
         is_outage(fields).alias("outage"),
-        F.coalesce(F.col("line") == F.col("_before"), F.lit(False)).alias("repeated"),
+        *repeated,
     )
     typed = [
         F.get(F.col("fields"), 0).alias("Date"),
@@ -71,7 +76,7 @@ def reading_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_readings(lines: DataFrame, drop_repeated: bool = True) -> DataFrame:
-    acc = reading_lines(lines).filter(F.col("reason").isNull())
+    acc = reading_lines(lines, mark_repeated=drop_repeated).filter(F.col("reason").isNull())
     return acc.filter(~F.col("repeated")) if drop_repeated else acc
 
 
@@ -81,7 +86,7 @@ def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def meter_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that cannot become messages, with the reason."""
-    r = reading_lines(read_lines(spark, tables_dir))
+    r = reading_lines(read_lines(spark, tables_dir), mark_repeated=False)
     return r.filter(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
 
 
@@ -138,30 +143,28 @@ def meter_outage_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive outage lines in each file.
 
     A run starts at an outage line whose predecessor is not one, and ends at
-    one whose successor is not one. The k-th start of a file pairs with its
-    k-th end, so only the run boundaries are ranked, never all lines.
+    one whose successor is not one. Each end pairs with the latest start up
+    to it, found by a scan in chunks of lines, so a long file is many tasks.
     """
-    r = reading_lines(read_lines(spark, tables_dir)).filter("outage").select(
+    r = reading_lines(read_lines(spark, tables_dir), mark_repeated=False).filter("outage").select(
         "file", "line_no", "Date", "Time"
     )
     marks = r.select("file", "line_no")
     prev = marks.select("file", (F.col("line_no") + 1).alias("line_no"), F.lit(True).alias("_has_prev"))
     nxt = marks.select("file", (F.col("line_no") - 1).alias("line_no"), F.lit(True).alias("_has_next"))
     edges = r.join(prev, ["file", "line_no"], "left").join(nxt, ["file", "line_no"], "left")
-    starts = edges.filter(F.col("_has_prev").isNull()).select(
-        "file", F.col("line_no").alias("first_line"), F.col("Date").alias("start_date"), F.col("Time").alias("start_time")
+    edges = edges.filter(F.col("_has_prev").isNull() | F.col("_has_next").isNull()).withColumn(
+        "_start", F.when(F.col("_has_prev").isNull(), F.struct("line_no", "Date", "Time"))
     )
-    ends = edges.filter(F.col("_has_next").isNull()).select("file", F.col("line_no").alias("last_line"))
-    starts = starts.withColumn("_k", F.row_number().over(Window.partitionBy("file").orderBy("first_line")))
-    ends = ends.withColumn("_k", F.row_number().over(Window.partitionBy("file").orderBy("last_line")))
-    runs = starts.join(ends, ["file", "_k"])
-    return runs.select(
+    ends = running_max_before(edges, ["file"], "line_no", "_start", "_earlier").filter(F.col("_has_next").isNull())
+    start = F.coalesce("_start", "_earlier")
+    return ends.select(
         "file",
-        "first_line",
-        "last_line",
-        (F.col("last_line") - F.col("first_line") + 1).alias("lines"),
-        "start_date",
-        "start_time",
+        start["line_no"].alias("first_line"),
+        F.col("line_no").alias("last_line"),
+        (F.col("line_no") - start["line_no"] + 1).alias("lines"),
+        start["Date"].alias("start_date"),
+        start["Time"].alias("start_time"),
     )
 
 

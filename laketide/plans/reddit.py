@@ -138,8 +138,8 @@ def approx_top_domains(spark: SparkSession, tables_dir: str, min_share: float =
     """
     posts = current_posts(spark, tables_dir).filter(F.col("domain").isNotNull())
     counts = posts.groupBy("domain").agg(F.count(F.lit(1)).alias("posts"))
-    total = counts.agg(F.sum("posts")).first()[0] or 0
-    return counts.filter(F.col("posts") >= F.lit(min_share * total)).select(
+    total = counts.agg(F.sum("posts")).scalar()
+    return counts.filter(F.col("posts") >= F.lit(min_share) * total).select(
         "domain", F.col("posts").cast("double").alias("posts_estimate")
     )
 

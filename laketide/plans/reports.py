@@ -26,13 +26,16 @@ def all_messages(spark: SparkSession, tables_dir: str, tables=MESSAGE_TABLES) ->
 
 
 def duplicate_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic: messages, distinct (key, value) payloads, repeats, tombstones."""
-    msgs = all_messages(spark, tables_dir)
-    per_payload = msgs.groupBy("topic", "key", "value").agg(F.count(F.lit(1)).alias("n"))
+    """Per topic: messages, distinct (key, value) payloads, repeats, tombstones.
+
+    Values are told apart by their SHA-256 digest, so only digests are shuffled.
+    """
+    msgs = all_messages(spark, tables_dir).select("topic", "key", F.unhex(F.sha2("value", 256)).alias("digest"))
+    per_payload = msgs.groupBy("topic", "key", "digest").agg(F.count(F.lit(1)).alias("n"))
     out = per_payload.groupBy("topic").agg(
         F.sum("n").alias("messages"),
         F.count(F.lit(1)).alias("distinct_payloads"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("tombstones"),
+        F.sum(F.when(F.col("digest").isNull(), F.col("n")).otherwise(0)).alias("tombstones"),
     )
     return out.select(
         "topic",
