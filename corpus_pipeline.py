@@ -46,8 +46,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def sample_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics meet their target weights."""
-    return mixture.mix(docs).where("sampled").select("document.*", "topic", "n_tokens", "probability")
+    """Sample documents so that sources, languages and topics meet their target weights.
+
+    Adds ``topic``, ``n_tokens`` and ``probability``, in place of columns of these names.
+    """
+    added = ["topic", "n_tokens", "probability"]
+    kept = [F.col("document")[c].alias(c) for c in docs.columns if c.lower() not in added]
+    return mixture.mix(docs).where("sampled").select(*kept, *added)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
