@@ -4,7 +4,8 @@ Texts with equal shingle sets fall into one class at once. Classes that share
 a band of MinHash values form candidate clusters. Within a cluster, MinHash
 samples folded into parity bitmaps (odd sketches) estimate each similarity
 from the population count of an XOR; pairs that pass are confirmed on their
-full shingle sets. Clusters of any size are compared in blocks.
+full shingle sets. Clusters of any size are compared in blocks, and what a few
+shared documents already link is not compared again.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ BANDS, ROWS = 32, 6
 SKETCH_BITS = 1024
 #: Clusters are compared in blocks of about this many shingles.
 BLOCK_SHINGLES = 1_000_000
+#: About so many documents of a cluster that has several blocks are compared with all of them.
+GUIDES = 32
 
 # Functions travel to Python workers by value, so that workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -156,7 +159,7 @@ def _cluster_links(similarity: int):
     return links
 
 
-def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """The near-duplicate group of every document (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the least ``doc_id``
@@ -183,25 +186,45 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
         buckets.join(shared, ["band", "key"]).select(F.col("doc_id").alias("a"), "b")
     )
 
-    # A large cluster is dealt into blocks, and every pair of blocks is compared by one task.
+    # Members of a large cluster are dealt into blocks, each joined by some documents of the whole
+    # cluster. These guides link most texts across blocks, so blocks need not be compared in pairs.
     members = clusters.select(F.col("node").alias("doc_id"), "component").join(
         listed.select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"]), "doc_id"
     )
-    blocks = members.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")
+    sizes = members.groupBy("component").agg(
+        F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"), F.ceil(F.count("*") / GUIDES).alias("every")
     )
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     members = stored(
-        members.join(blocks, "component").select(
-            "doc_id", "component", "sketch", own.alias("own"),
-            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-        ).select("doc_id", "component", "sketch", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")),
+        members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")),
         "cluster-members",
     )
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(members, "doc_id")
-    links = texts.groupBy("component", "i", "j").applyInPandas(_cluster_links(similarity), "a bigint, b bigint")
+    all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
+    is_guide = F.pmod(F.xxhash64("doc_id", F.lit("guide")), F.col("every")) == 0
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+
+    def links_within(placed: DataFrame) -> DataFrame:
+        groups = texts.join(placed, "doc_id").groupBy("component", "i", "j")
+        return stored(groups.applyInPandas(_cluster_links(similarity), "a bigint, b bigint"), "similar-pairs")
+
+    links = links_within(members.select(
+        "doc_id", "component", "sketch", F.explode(F.when(is_guide, all_blocks).otherwise(F.array("own"))).alias("i"), F.lit(0).alias("j")
+    ))
     groups = stored(connected_components(links), "groups")
 
+    # What has not joined its cluster's largest group is compared with every block.
+    split = members.where("blocks > 1").join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("found")), "doc_id", "left")
+    split = split.withColumn("found", F.coalesce("found", "doc_id"))
+    largest = split.groupBy("component", "found").count().groupBy("component").agg(F.max_by("found", F.struct("count", "found")).alias("largest"))
+    rest = stored(split.join(largest, "component").where("found != largest").drop("found", "largest"), "unsettled-members")
+    if not rest.isEmpty():
+        parts = rest.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("parts"))
+        part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        placed = rest.join(parts, "component").select("doc_id", "component", "sketch", part.alias("i"), F.explode(all_blocks).alias("j")).union(
+            members.join(parts, "component").select("doc_id", "component", "sketch", every_part.alias("i"), F.col("own").alias("j"))
+        )
+        groups = stored(connected_components(links.union(links_within(placed.distinct()))), "groups")
+
     classes = least.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "class", F.coalesce("component", "doc_id").alias("component_id")
     )
