@@ -5,7 +5,8 @@ the short word runs inside it, so equal windows of any two documents meet
 under the same anchor. The texts under one anchor are one reference shard: a
 suffix automaton of the earlier documents' texts, against which later ones
 are streamed for matching statistics. Where at least ``LEAST`` words match,
-they are removed.
+they are removed. An anchor inside a very common passage can have more texts
+than one automaton should hold; their windows are matched by digest instead.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from laketide.llm.common import stored
 LEAST = 50
 #: Length of the word runs whose least hash is a window's anchor; a power of 2.
 RUN = 16
+#: An automaton holds at most about this many words.
+SHARD_WORDS = 100_000
 
 # Functions travel to Python workers by value, so that workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -176,6 +179,20 @@ def _first_matches(least: int):
     return matches
 
 
+def _window_matches(texts: DataFrame, least: int) -> DataFrame:
+    """What ``_first_matches`` finds, by a digest of every window, so that no task holds all texts of an anchor."""
+    digest = lambda at: F.unhex(F.sha2(F.array_join(F.slice("w", at + 1, least), " "), 256))
+    words = texts.select("anchor", "content", "first_doc", F.split(F.col("words").cast("string"), " ").alias("w"))
+    windows = stored(words.select(
+        "anchor", "content", "first_doc", F.posexplode(F.transform(F.sequence(F.lit(0), F.size("w") - least), digest)).alias("start", "window")
+    ), "windows")
+    earliest = windows.groupBy("window").agg(F.min("first_doc").alias("earliest"))
+    span = F.struct(F.col("start").cast("bigint").alias("start"), (F.col("start") + least).cast("bigint").alias("end"))
+    return windows.join(earliest, "window").groupBy("anchor", "content", "first_doc").agg(
+        F.collect_set(F.when(F.col("earliest") < F.col("first_doc"), span)).alias("ranges")
+    )
+
+
 def _without_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         total, removed, kept = [], [], []
@@ -193,7 +210,7 @@ def _without_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def remove_repeated_passages(docs: DataFrame, least: int = LEAST) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, least: int = LEAST, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Every document (``doc_id``, ``text``) less the passages that an earlier one has.
 
     A word goes if a window of ``least`` consecutive words around it also
@@ -209,11 +226,14 @@ def remove_repeated_passages(docs: DataFrame, least: int = LEAST) -> DataFrame:
         anchors.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors"
     )
     segments = stored(docs.join(wanted, "doc_id").mapInArrow(_segments(least), SEGMENTS), "segments")
+    # One automaton must fit into a task; anchors with more text than that are settled window by window.
+    sizes = segments.select("anchor", "content", "size").distinct().groupBy("anchor").agg(F.sum("size").alias("n"))
+    crowded = stored(sizes.where(F.col("n") > shard_words).select("anchor"), "crowded-anchors")
     distinct = segments.groupBy("anchor", "content", "words").agg(F.min("doc_id").alias("first_doc"))
     first = stored(
-        distinct.repartition("anchor").sortWithinPartitions("anchor", "first_doc").mapInArrow(
+        distinct.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor", "first_doc").mapInArrow(
             _first_matches(least), "anchor bigint, content binary, first_doc bigint, ranges array<struct<start:bigint,end:bigint>>"
-        ), "first-matches",
+        ).union(_window_matches(distinct.join(crowded, "anchor", "left_semi"), least)), "first-matches",
     )
     # In all but its first document, a text is a repeat from end to end.
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.col("size").alias("end")))

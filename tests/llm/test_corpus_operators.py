@@ -70,6 +70,25 @@ def test_near_duplicates(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_a_cluster_in_many_blocks(spark):
+    rng = random.Random(5)
+    base, rows = _prose(20, 150).split(), []
+    for i in range(60):  # copies drift apart, so that many are linked only through others
+        for _ in range(i % 3):
+            base[rng.randrange(len(base))] = f"x{rng.randrange(999)}"
+        rows.append((rng.randrange(10**9), " ".join(base)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    expected = {i: i for i, _ in rows}
+    sets = {i: set(near_duplicates.shingle_set(t).tolist()) for i, t in rows}
+    for _ in rows:
+        for i in sets:
+            linked = (j for j in sets if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]))
+            expected[i] = min(expected[j] for j in linked)
+    for size in (400, 2_000, 1_000_000):
+        got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs, block_shingles=size).collect()}
+        assert got == expected
+
+
 def test_spanning_links_match_brute_force():
     rng = random.Random(0)
     base = _prose(9, 120).split()
@@ -100,12 +119,13 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 0 if i <= 30 else 31 for i in range(61)}
 
 
-def test_repeated_passages(docs, texts):
+@pytest.mark.parametrize("shard_words", [0, 100_000])
+def test_repeated_passages(docs, texts, shard_words):
     first, words = {}, {i: (t or "").encode().split() for i, t in texts.items()}
     for i in sorted(words):
         for k in range(len(words[i]) - 49):
             first.setdefault(tuple(words[i][k : k + 50]), i)
-    for row in passages.remove_repeated_passages(docs).collect():
+    for row in passages.remove_repeated_passages(docs, shard_words=shard_words).collect():
         own = words[row["doc_id"]]
         gone = {p for k in range(len(own) - 49) if first[tuple(own[k : k + 50])] < row["doc_id"] for p in range(k, k + 50)}
         assert row["n_removed"] == len(gone)
