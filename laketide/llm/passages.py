@@ -186,10 +186,11 @@ def _window_matches(texts: DataFrame, least: int) -> DataFrame:
     windows = stored(words.select(
         "anchor", "content", "first_doc", F.posexplode(F.transform(F.sequence(F.lit(0), F.size("w") - least), digest)).alias("start", "window")
     ), "windows")
-    earliest = windows.groupBy("window").agg(F.min("first_doc").alias("earliest"))
+    # Joining on the document too spreads a window that very many texts share.
+    new = windows.groupBy("window").agg(F.min("first_doc").alias("first_doc")).withColumn("new", F.lit(True))
     span = F.struct(F.col("start").cast("bigint").alias("start"), (F.col("start") + least).cast("bigint").alias("end"))
-    return windows.join(earliest, "window").groupBy("anchor", "content", "first_doc").agg(
-        F.collect_set(F.when(F.col("earliest") < F.col("first_doc"), span)).alias("ranges")
+    return windows.join(new, ["window", "first_doc"], "left").groupBy("anchor", "content", "first_doc").agg(
+        F.collect_set(F.when(F.col("new").isNull(), span)).alias("ranges")
     )
 
 
