@@ -22,6 +22,7 @@ from laketide.operators.graph import subtree_sizes, walk_to_roots
 from laketide.operators.keyed import latest_by_key
 from laketide.operators.transforms import flatten
 from laketide.schemas import COMMENT, POST
+from laketide.session import cut_lineage
 from laketide.sources.topics import read_topic
 
 NO_AUTHOR = "[deleted]"
@@ -380,7 +381,7 @@ def post_removal_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def comment_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current comment's depth in its reply tree and the post on top."""
-    cur = current_comments(spark, tables_dir).select("id", "subreddit", "parent_id", "link_id")
+    cur = cut_lineage(current_comments(spark, tables_dir).select("id", "subreddit", "parent_id", "link_id"))  # read three times
     ids = cur.select(F.col("id").alias("_pid"))
     parent_comment = after_prefix("parent_id", "t1_")
     post = after_prefix("parent_id", "t3_")
@@ -416,7 +417,7 @@ def thread_depth_per_post(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reply_subtree_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct replies and all descendants of every current comment."""
-    cur = current_comments(spark, tables_dir).select("id", after_prefix("parent_id", "t1_").alias("p"))
+    cur = cut_lineage(current_comments(spark, tables_dir).select("id", after_prefix("parent_id", "t1_").alias("p")))
     ids = cur.select(F.col("id").alias("_pid"))
     links = cur.join(ids, F.col("p") == F.col("_pid"), "left").select("id", F.col("_pid").alias("parent"))
     direct = links.filter(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("id")).agg(
