@@ -206,7 +206,8 @@ def _rewrite_touched(
         result = keyed.apply_operation(current, batch, spec, operation, **kwargs)
         with written_once(result.select(*columns), "rewritten") as rows:
             with _overwrite_mode(spark, "dynamic"):
-                rows.write.options(**writer_options).insertInto(spec.name, overwrite=True)
+                # Grouped by partition, so that each gets few files; large ones are split.
+                rows.hint("rebalance", *parts).write.options(**writer_options).insertInto(spec.name, overwrite=True)
             if operation in ("delete", "delete_partition", "insert_overwrite"):
                 # Only these can leave a touched partition (or bucket) empty.
                 remaining = rows.select(*parts).distinct()
