@@ -23,8 +23,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop all but the first document of every group of near-duplicates."""
-    return without(docs, near_duplicates.near_duplicates(docs).where("not kept"))
+    """Drop all but the first document of every group of near-duplicates.
+
+    Near-duplicates share at least 80 % of their five-word sequences.
+    """
+    return without(docs, near_duplicates.near_duplicates(docs, similarity=80, shingle=5).where("not kept"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

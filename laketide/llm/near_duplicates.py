@@ -28,8 +28,10 @@ from laketide.llm.components import connected_components
 #: Two documents are linked if 100 * |intersection| >= SIMILARITY * |union|.
 SIMILARITY = 85
 SHINGLE = 3
-#: 32 bands of 6 values miss a pair at the threshold with a chance of 3 in 10,000,000.
-BANDS, ROWS = 32, 6
+#: MinHash values of a text.
+SAMPLES = 192
+#: The greatest chance that a pair at the threshold shares no band.
+MISS_CHANCE = 3e-7
 SKETCH_BITS = 1024
 #: Clusters are compared in blocks of about this many shingles.
 BLOCK_SHINGLES = 1_000_000
@@ -62,15 +64,15 @@ def shingle_set(text: str | None, size: int = SHINGLE) -> np.ndarray:
 
 
 _PLACES = _mixed(np.arange(101, 201, dtype=np.uint64)) | np.uint64(1)
-_SEEDS = _mixed(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_FACTORS, _TERMS = (_SEEDS[: BANDS * ROWS] | np.uint64(1)).astype(np.uint32), _SEEDS[BANDS * ROWS :]
+_SEEDS = _mixed(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_FACTORS, _TERMS = (_SEEDS[:SAMPLES] | np.uint64(1)).astype(np.uint32), _SEEDS[SAMPLES:]
 _TERMS32 = _TERMS.astype(np.uint32)
 
 
 def min_hashes(shingles: np.ndarray) -> np.ndarray:
     """For each of the seeded hash functions (32 bits, for speed), its least value over the set."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(BANDS * ROWS, np.iinfo(np.uint32).max, np.uint32)
+    least = np.full(SAMPLES, np.iinfo(np.uint32).max, np.uint32)
     for start in range(0, len(low), 256):
         part = low[start : start + 256, None] * _FACTORS
         part ^= _TERMS32
@@ -86,35 +88,46 @@ def odd_sketch(least: np.ndarray) -> bytes:
 
 def most_bits_apart(similarity: float) -> int:
     """Bits in which two sketches of this similarity differ, and six standard deviations more."""
-    samples = BANDS * ROWS
-    apart = 2 * samples * (1 - similarity + 6 * math.sqrt(similarity * (1 - similarity) / samples))
+    apart = 2 * SAMPLES * (1 - similarity + 6 * math.sqrt(similarity * (1 - similarity) / SAMPLES))
     mean = SKETCH_BITS / 2 * (1 - math.exp(-2 * apart / SKETCH_BITS))
     return math.ceil(mean)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, 1000):
-            part = batch.slice(start, 1000)
-            sizes, classes, bands, sketches = [], [], [], []
-            for text in part.column("text"):
-                shingles = shingle_set(text.as_py())
-                sizes.append(len(shingles))
-                if not len(shingles):
-                    classes.append(None), bands.append(None), sketches.append(None)
-                    continue
-                least = min_hashes(shingles)
-                keys = np.full(BANDS, 1, np.uint64)
-                for column in least.reshape(BANDS, ROWS).T:
-                    keys = _mixed(keys + column)
-                classes.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                bands.append(keys.view(np.int64))
-                sketches.append(odd_sketch(least))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                ["doc_id", "n_shingles", "class", "bands", "sketch"],
-            )
+def rows_per_band(similarity: float) -> int:
+    """The most values a band can have so that pairs of this similarity still meet (6 at 0.85, 5 at 0.8)."""
+    meets = (r for r in range(SAMPLES, 1, -1) if (1 - similarity**r) ** (SAMPLES // r) <= MISS_CHANCE)
+    return next(meets, 1)
+
+
+def _signatures(similarity: int, shingle: int):
+    rows = rows_per_band(similarity / 100)
+    n_bands = SAMPLES // rows
+
+    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                sizes, classes, bands, sketches = [], [], [], []
+                for text in part.column("text"):
+                    shingles = shingle_set(text.as_py(), shingle)
+                    sizes.append(len(shingles))
+                    if not len(shingles):
+                        classes.append(None), bands.append(None), sketches.append(None)
+                        continue
+                    least = min_hashes(shingles)
+                    keys = np.full(n_bands, 1, np.uint64)
+                    for column in least[: n_bands * rows].reshape(n_bands, rows).T:
+                        keys = _mixed(keys + column)
+                    classes.append(xxhash.xxh3_128_digest(shingles.tobytes()))
+                    bands.append(keys.view(np.int64))
+                    sketches.append(odd_sketch(least))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()),
+                     pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                    ["doc_id", "n_shingles", "class", "bands", "sketch"],
+                )
+
+    return signatures
 
 
 def spanning_links(sets: list[np.ndarray], sketches: np.ndarray, similarity: int) -> list[tuple[int, int]]:
@@ -148,9 +161,9 @@ def spanning_links(sets: list[np.ndarray], sketches: np.ndarray, similarity: int
     return links
 
 
-def _cluster_links(similarity: int):
+def _cluster_links(similarity: int, shingle: int):
     def links(group: pd.DataFrame) -> pd.DataFrame:
-        sets = [shingle_set(text) for text in group["text"]]
+        sets = [shingle_set(text, shingle) for text in group["text"]]
         sketches = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(group), -1)
         found = np.array(spanning_links(sets, sketches, similarity), np.int64).reshape(-1, 2)
         ids = group["doc_id"].to_numpy()
@@ -159,9 +172,14 @@ def _cluster_links(similarity: int):
     return links
 
 
-def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, similarity: int = SIMILARITY, block_shingles: int = BLOCK_SHINGLES, shingle: int = SHINGLE
+) -> DataFrame:
     """The near-duplicate group of every document (``doc_id``, ``text``).
 
+    Documents are linked if their sets of ``shingle``-word sequences have a
+    Jaccard similarity of ``similarity`` percent or more.
+
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the least ``doc_id``
     reachable over links, its own included) and ``kept``, true for that least
     document. Null, empty and blank texts have no shingles, link with nothing
@@ -170,7 +188,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, block_shingle
     """
     seen = stored(
         docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-            _signatures, "doc_id bigint, n_shingles bigint, class binary, bands array<bigint>, sketch binary"
+            _signatures(similarity, shingle), "doc_id bigint, n_shingles bigint, class binary, bands array<bigint>, sketch binary"
         ),
         "signatures",
     )
@@ -204,7 +222,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, block_shingle
 
     def links_within(placed: DataFrame) -> DataFrame:
         groups = texts.join(placed, "doc_id").groupBy("component", "i", "j")
-        return stored(groups.applyInPandas(_cluster_links(similarity), "a bigint, b bigint"), "similar-pairs")
+        return stored(groups.applyInPandas(_cluster_links(similarity, shingle), "a bigint, b bigint"), "similar-pairs")
 
     links = links_within(members.select(
         "doc_id", "component", "sketch", F.explode(F.when(is_guide, all_blocks).otherwise(F.array("own"))).alias("i"), F.lit(0).alias("j")

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from laketide.llm import (
     chat, decontaminate, language, licenses, mixture, near_duplicates, passages, quality, secrets, surrogates,
 )
@@ -70,6 +71,22 @@ def test_near_duplicates(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pipeline_drops_copies_that_share_80_percent_of_five_word_sequences(spark):
+    base, scattered = _prose(30, 300), _prose(31, 300).split()
+    edited = scattered[:]
+    for i in range(20, 300, 35):  # 8 words: 0.85 on three-word sequences, 0.76 on five-word ones
+        edited[i] = f"edited{i}"
+    rows = [(0, base), (1, base + " " + _prose(32, 60)), (2, " ".join(scattered)), (3, " ".join(edited))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert {r["doc_id"] for r in kept.collect()} == {0, 2, 3}
+
+
+@pytest.mark.parametrize("similarity,rows", [(0.85, 6), (0.8, 5)])
+def test_pairs_at_the_threshold_share_a_band(similarity, rows):
+    assert near_duplicates.rows_per_band(similarity) == rows
+
+
 def test_near_duplicates_of_a_cluster_in_many_blocks(spark):
     rng = random.Random(5)
     base, rows = _prose(20, 150).split(), []
