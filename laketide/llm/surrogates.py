@@ -47,10 +47,14 @@ def kind_of(entity: Column) -> Column:
 
 
 def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column:
-    """A replacement of the same kind, gender, script and format, drawn from a keyed hash."""
+    """A replacement of the same kind, gender, script and format, drawn from a keyed hash.
+
+    Names and addresses grow with the attempts, so that there are always enough of them.
+    """
+    longer = F.floor(attempt / 2).cast("int")
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, F.lower(entity), attempt.cast("string")), 256)
     number = lambda i: F.conv(F.substr(digest, (F.pmod(i, F.lit(15)) * 4 + 1).cast("int"), F.lit(4)), 16, 10).cast("int")
-    pick = lambda values, i: F.get(F.array(*map(F.lit, values)), F.pmod(number(F.lit(i)), F.lit(len(values))))
+    pick = lambda values, i: F.get(F.array(*map(F.lit, values)), F.pmod(number(i), F.lit(len(values))))
 
     def same_format(text: Column) -> Column:
         return F.array_join(F.transform(F.split(text, ""), lambda c, i: (
@@ -65,16 +69,18 @@ def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column
     female = F.regexp_replace(title, r"\.? $", "").isin(*TITLES["female"])
 
     def person(script: str) -> Column:
-        given = F.when(female, pick(GIVEN_NAMES[script, "female"], 0)).otherwise(pick(GIVEN_NAMES[script, "male"], 0))
-        family = F.initcap(F.concat(*(pick(SYLLABLES[script], i) for i in (1, 2, 3, 4))))
+        given = F.when(female, pick(GIVEN_NAMES[script, "female"], F.lit(0))).otherwise(pick(GIVEN_NAMES[script, "male"], F.lit(0)))
+        family = F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), longer + 4), lambda i: pick(SYLLABLES[script], i)), ""))
         two = F.size(F.split(F.substr(entity, F.length(title) + 1), " ")) > 1
         return F.concat(title, F.when(two, F.concat(given, F.lit(" "))).otherwise(F.lit("")), family)
 
+    local = F.concat(F.substring_index(entity, "@", 1), F.repeat(F.lit("x"), longer))
+    network = F.when(longer == 0, F.lit(10)).otherwise(F.pmod(number(F.lit(0)), F.lit(16)) + 240)  # private, then reserved
     return (
-        F.when(kind == "email", F.concat(same_format(F.substring_index(entity, "@", 1)), F.lit("@"), F.lit("mail"),
+        F.when(kind == "email", F.concat(same_format(local), F.lit("@"), F.lit("mail"),
                                          F.pmod(number(F.lit(14)), F.lit(1000)).cast("string"), F.lit(".example.org")))
         .when(kind == "phone", F.concat(country, same_format(F.substr(entity, F.length(country) + 1))))
-        .when(kind == "ip", F.concat_ws(".", F.lit("10"), *(F.pmod(number(F.lit(i)), F.lit(256)).cast("string") for i in (1, 2, 3))))
+        .when(kind == "ip", F.concat_ws(".", network.cast("string"), *(F.pmod(number(F.lit(i)), F.lit(256)).cast("string") for i in (1, 2, 3))))
         .when(kind == "person", F.when(entity.rlike(r"\p{IsCyrillic}"), person("cyrillic")).otherwise(person("latin")))
         .otherwise(same_format(entity))
     )

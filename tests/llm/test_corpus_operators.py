@@ -213,6 +213,12 @@ def test_surrogates(spark):
     assert {n for i, _, n in out if i == 1} == {4}
 
 
+def test_surrogate_names_never_run_out(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": ("bar",), "cyrillic": ("бар",)})
+    names = spark.createDataFrame([("Mr Jones",), ("Mr Smith",), ("Mr Miller",)], "entity string")
+    assert surrogates.draw_surrogates(names, "k").select("surrogate").distinct().count() == 3
+
+
 def test_language_held_out(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(rng.choice(parts) + rng.choice(parts) for _ in range(12)), lang)
