@@ -28,13 +28,17 @@ SYLLABLES = {
     "cyrillic": ("бар", "ден", "фал", "гор", "хол", "кем", "лан", "мор", "нес", "пол", "ран", "сел", "там", "вел", "вин", "зор"),
 }
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
+#: A part of a name, with apostrophes and hyphens but without a possessive s, and with words like "von" before it.
+_NAME = r"(?:(?:von|van|der|den|de|del|la|du|di|da) ){0,2}(?=\p{Lu}['’]?\p{L})\p{Lu}\p{L}*+(?:['’-](?!s(?!\p{L}))\p{L}++){0,3}"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)+",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\w)",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\w)"
+    # Other countries group digits differently: after a plus sign, any groups with eight digits or more.
+    r"|(?<![\w+])\+(?=(?:[ ./()-]{0,2}\d){8})\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,5}(?:[ ./-]?\d{2,8}){1,5}(?!\w)",
     "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){3}(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
-    "person": rf"(?<!\w)(?:{_TITLE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "person": rf"(?<!\w)(?:{_TITLE})\.? {_NAME}(?: {_NAME}){{0,3}}",
 }
 ENTITY = "(?U)" + "|".join(f"(?:{p})" for p in PATTERNS.values())
 

@@ -213,6 +213,15 @@ def test_surrogates(spark):
     assert {n for i, _, n in out if i == 1} == {4}
 
 
+def test_surrogates_for_phones_and_names_of_many_forms(spark):
+    """Numbers and names are made up for the test."""
+    found = ["+49 30 1234567", "+33 1 23 45 67 89", "+34 612 345 678", "Mr O'Neil", "Frau Anna-Lena von Berg", "Señora Eva Ruiz Gil", "Mr Smith"]
+    docs = spark.createDataFrame([(1, "; ".join(found) + "'s car, +5 10 20")], "doc_id bigint, text string")
+    row = surrogates.replace_personal_data(docs, "k").first()
+    assert row["n_entities"] == len(found) and row["kinds"] == "person:4,phone:3" and row["text"].endswith("'s car, +5 10 20")
+    assert not any(x in row["text"] for x in ("1234567", "23 45", "345 678", "Neil", "Lena", "Berg", "Ruiz", "Gil", "Smith"))
+
+
 def test_surrogate_names_never_run_out(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": ("bar",), "cyrillic": ("бар",)})
     names = spark.createDataFrame([("Mr Jones",), ("Mr Smith",), ("Mr Miller",)], "entity string")
