@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketide.llm import (
-    chat, decontaminate, language, licenses, mixture, near_duplicates, passages, quality, secrets, surrogates,
+    chat, decontaminate, language, licenses, mixture, near_duplicates, passages, quality, ranking, secrets, surrogates,
+    turn_repair, urls,
 )
 from laketide.llm.common import stored
 
+#: Hosts (with their subdomains) and folders whose pages are allowed or blocked.
+URL_RULES = [
+    ("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"),
+]
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -109,3 +115,32 @@ def surrogate_texts(spark: SparkSession, tables_dir: str, key: str = "corpus-1")
     """Every document's text with personal data replaced by surrogates."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, key).select("document.doc_id", "text", "n_entities", "kinds")
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Counts of each conversation's faults, its cheapest edits by letter, and a digest of the repaired turns."""
+    numbers = F.array_compact(F.transform("rows", lambda r: r["turn"]))
+    gaps = F.array_max(numbers) - F.array_min(numbers) + 1 - F.size(F.array_distinct(numbers))
+    of = lambda kind: F.size(F.filter("faults", lambda f: f == kind)).cast("bigint").alias(kind)
+    n_pairs = F.greatest(F.size("rows") - 1, F.lit(0))
+    initials = F.zip_with(
+        F.slice("rows", 1, n_pairs), F.slice("rows", 2, n_pairs), lambda x, y: F.concat(F.left(x["role"], F.lit(1)), F.left(y["role"], F.lit(1)))
+    )
+    lines = F.array_join(F.transform("repaired", lambda r: F.concat(r["role"], F.lit(":"), r["text"])), "\n")
+    return turn_repair.repair_conversations(turns, conversations).select(
+        "conv_id", F.coalesce(gaps, F.lit(0)).cast("bigint").alias("gaps"), of("blank"), of("duplicate"), of("truncated"),
+        F.size(F.filter(initials, lambda i: ~i.isin("su", "ua", "au"))).cast("bigint").alias("illegal"),
+        "cost", F.array_join(F.transform("edits", lambda e: e["edit"]), "").alias("audit"), F.sha2(lines, 256).alias("repaired_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranking.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def judged_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each web page is allowed or blocked by its address."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return urls.judge(pages, rules).select("page.page_id", "host", "path", "rule", "verdict")
