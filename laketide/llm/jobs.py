@@ -141,6 +141,7 @@ def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def judged_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each web page is allowed or blocked by its address."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    rule = lambda values: F.struct(*(F.lit(v).alias(name) for name, v in zip(("host", "path", "verdict"), values, strict=True)))
+    rules = spark.range(1).select(F.inline(F.array(*map(rule, URL_RULES))))
     pages = _table(spark, tables_dir, "pages").select("page_id", "url")
     return urls.judge(pages, rules).select("page.page_id", "host", "path", "rule", "verdict")

@@ -117,7 +117,7 @@ def _repair_all(turns: pa.Array) -> pa.Array:
 def _repeated(rows: Column) -> Column:
     """For each row of a conversation, whether an earlier one has its role and text."""
     ordered = F.array_sort(F.transform(rows, lambda r, i: F.struct(r["role"].alias("role"), r["text"].alias("text"), i.alias("i"))))
-    before = F.concat(F.array(F.lit(None)), F.slice(ordered, 1, F.greatest(F.size(ordered) - 1, F.lit(0))))
+    before = F.slice(F.concat(F.array(F.lit(None)), ordered), F.lit(1), F.size(ordered))
     flags = F.zip_with(ordered, before, lambda x, y: F.struct(
         x["i"].alias("i"), F.coalesce((x["role"] == y["role"]) & (x["text"] == y["text"]), F.lit(False)).alias("repeated")))
     return F.transform(F.array_sort(flags), lambda x: x["repeated"])

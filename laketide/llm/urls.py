@@ -66,8 +66,10 @@ def judge(pages: DataFrame, rules: DataFrame, words: tuple[str, ...] = BLOCKED_W
         F.translate("host", UPPER, LOWER).alias("host"), "path", "verdict", F.lit(True).alias("is_rule"),
     )
     # A word is listed under an empty host, which no rule has.
-    words_listed = spark.createDataFrame([("", w, "block", False) for w in words], rules.schema)
-    listed = rules.unionByName(words_listed)
+    listed = rules.unionByName(spark.range(1).select(
+        F.lit("").alias("host"), F.explode(F.lit(list(words)).cast("array<string>")).alias("path"),
+        F.lit("block").alias("verdict"), F.lit(False).alias("is_rule"),
+    ))
     # Only parts as long as those of some rule can be listed: few, however many rules there are.
     shape = F.struct(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length"))
     n_listed, shapes = listed.agg(F.count("*"), F.to_json(F.collect_set(F.when(F.col("is_rule"), shape)))).first()
