@@ -168,8 +168,7 @@ def _first_matches(least: int):
                     doc, waiting = d, []
                 ranges = automaton.covered(words, least) if automaton else []
                 found.append([{"start": s, "end": e} for s, e in ranges])
-                if ranges != [(0, len(words))]:
-                    waiting.append(words)
+                waiting.append(words)  # even if covered: windows that cross from one match into the next are new
             yield pa.RecordBatch.from_arrays(
                 [batch.column("anchor"), batch.column("content"), batch.column("first_doc"),
                  pa.array(found, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
