@@ -31,7 +31,7 @@ _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 #: A part of a name, with apostrophes and hyphens but without a possessive s, and with words like "von" before it.
 _NAME = r"(?:(?:von|van|der|den|de|del|la|du|di|da) ){0,2}(?=\p{Lu}['’]?\p{L})\p{Lu}\p{L}*+(?:['’-](?!s(?!\p{L}))\p{L}++){0,3}"
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)+",
+    "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)++",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\w)"
     # Other countries group digits differently: after a plus sign, any groups with eight digits or more.
     r"|(?<![\w+])\+(?=(?:[ ./()-]{0,2}\d){8})\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,5}(?:[ ./-]?\d{2,8}){1,5}(?!\w)",
@@ -118,27 +118,30 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     stay null; texts without personal data are returned as they are.
     """
     text = text_or_empty()
-    content = F.unhex(F.sha2(text, 256))
+    documents = docs.select(F.struct(*docs.columns).alias("document"), text.alias("text"))
+    # Only documents with personal data are stored and joined; all others pass through as they are.
     found = stored(
-        docs.select(content.alias("content"), F.array_distinct(all_matches(text, ENTITY)).alias("entities"))
-        .where(F.size("entities") > 0).dropDuplicates(["content"]), "personal-data",
+        documents.where(F.col("text").rlike(ENTITY))
+        .select("document", F.unhex(F.sha2("text", 256)).alias("content"), all_matches(F.col("text"), ENTITY).alias("entities")), "personal-data",
     )
-    listed = found.select("content", F.explode("entities").alias("entity"))
+    listed = found.select("content", F.explode("entities").alias("entity")).distinct()
     drawn = stored(draw_surrogates(listed.select("entity").distinct(), key), "surrogate-names")
     replaced = stored(
         listed.join(drawn, "entity").groupBy("content").agg(
             F.map_from_entries(F.collect_list(F.struct("entity", F.struct("surrogate", "kind")))).alias("names")
         ), "replacements",
     )
-    rows = docs.select(F.struct(*docs.columns).alias("document"), content.alias("content")).join(replaced, "content", "left")
+    rows = found.join(replaced, "content")
     text, names = F.col("document.text").cast("string"), F.col("names")
-    rows = rows.select("document", "names", F.when(names.isNotNull(), all_matches(text, ENTITY)).alias("entities"))
     entities = F.col("entities")
     between = F.zip_with(F.split(text, ENTITY, -1), entities, lambda gap, e: F.concat(gap, F.coalesce(names[e]["surrogate"], F.lit(""))))
     kinds = F.array_sort(F.transform(entities, lambda e: names[e]["kind"]))
     counts = F.transform(F.array_distinct(kinds), lambda k: F.concat_ws(":", k, F.size(F.filter(kinds, lambda x: x == k))))
-    return rows.select(
-        "document", F.when(names.isNull(), text).otherwise(F.array_join(between, "")).alias("text"),
-        F.when(names.isNull(), 0).otherwise(F.size(entities)).cast("bigint").alias("n_entities"),
-        F.coalesce(F.array_join(counts, ","), F.lit("")).alias("kinds"),
+    changed = rows.select(
+        "document", F.array_join(between, "").alias("text"), F.size(entities).cast("bigint").alias("n_entities"),
+        F.array_join(counts, ",").alias("kinds"),
     )
+    clean = documents.where(~F.col("text").rlike(ENTITY)).select(
+        "document", F.col("document.text").cast("string").alias("text"), F.lit(0).cast("bigint").alias("n_entities"), F.lit("").alias("kinds")
+    )
+    return clean.unionByName(changed)

@@ -249,3 +249,20 @@ def test_mixture_meets_targets(spark):
     assert mixture.mix(docs.limit(0)).count() == 0
 
 
+
+
+@pytest.mark.parametrize("shard_words", [0, 100_000])
+def test_window_across_two_earlier_matches_is_removed_later(spark, shard_words):
+    # The third text consists of two known parts; only it tells that the windows between them are known to the fourth.
+    first, second = _prose(21, 58).split(), _prose(22, 58).split()
+    both = first + second
+    texts = [" ".join(first), " ".join(second), " ".join(both), " ".join(both[29:87])]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["n_removed"] for r in passages.remove_repeated_passages(docs, shard_words=shard_words).collect()}
+    assert got == {1: 0, 2: 0, 3: 116, 4: 58}
+
+
+def test_surrogates_with_a_very_long_domain_name(spark):
+    text = "Write to x@" + "a." * 200_000 + "com now"
+    row = surrogates.replace_personal_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), "key").first()
+    assert row["kinds"] == "email:1" and row["text"].endswith(".example.org now")
