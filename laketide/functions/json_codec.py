@@ -21,12 +21,16 @@ def _one_value(value: Column | str, kind: T.DataType) -> Column:
     """The text as one JSON value, or null if anything else stands beside it.
 
     On its own, the parser stops after the first value. Inside brackets the
-    whole text must parse, and a second value makes the list longer.
+    whole text must parse, and a second value makes the list longer. Only a
+    bracket of the text's own could close the list early and hide what comes
+    after it; inside an object, such a text does not parse.
     """
-    text = F.concat(F.lit("["), _col(value).cast("string"), F.lit("]"))
-    values = F.from_json(text, T.ArrayType(kind), {"allowSingleQuotes": "false"})
+    text, strict = _col(value).cast("string"), {"allowSingleQuotes": "false"}
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind), strict)
+    inside = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", strict)
     # Index 0 for a list of one, out of range for any other; both uses of the list share one parse.
-    return F.get(values, (F.size(values) - 1) * 1_000_000)
+    one = F.get(values, (F.size(values) - 1) * 1_000_000)
+    return F.when(~text.rlike(r"\}\s*\]") | inside["v"].isNotNull(), one)
 
 
 def decode_json(value: Column | str, schema: T.StructType) -> Column:

@@ -29,9 +29,13 @@ def test_mistyped_fields(spark):
 
 
 def test_text_beside_the_object_is_malformed(spark):
-    # Made-up messages: trailing text, two objects, single quotes, a list, and a good one.
-    values = ['{"id":"a"} garbage', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', "{'id':'a'}", '[{"id":"a"}]', '{"id":"a"}']
+    # Made-up messages: trailing text, two objects, single quotes, a list, stray brackets, and two good ones.
+    bad = [
+        '{"id":"a"} garbage', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', "{'id':'a'}", '[{"id":"a"}]',
+        '{"id":"a"}]', '{"id":"a"} ] garbage', '{"id":"a"}],[{"id":"b"}', '{"id":"a"}] }', '{"id":"a"}} garbage', '{"id":"a"},', "],[",
+    ]
+    values = [*bad, '{"id":"a"}', ' \n{"id":"a", "x":[{"y":{}} ]}\t']
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "n int, value string")
     schema = T.StructType([T.StructField("id", T.StringType())])
     got = rows.select("n", decode_json("value", schema)["id"].alias("id"), json_object("value").isNull().alias("bad")).orderBy("n")
-    assert [(r["id"], r["bad"]) for r in got.collect()] == [(None, True)] * 5 + [("a", False)]
+    assert [(r["id"], r["bad"]) for r in got.collect()] == [(None, True)] * len(bad) + [("a", False)] * 2
