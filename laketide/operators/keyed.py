@@ -20,6 +20,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 OPERATIONS = ("upsert", "insert", "bulk_insert", "insert_overwrite", "delete", "delete_partition")
 
@@ -178,6 +179,23 @@ def delete_partition(current: DataFrame, incoming: DataFrame, spec: TableSpec) -
     return current.join(doomed, _null_safe_on(current, doomed, spec.partition_by), "left_anti")
 
 
+def compare_tables(left: DataFrame, right: DataFrame, identity: tuple[str, ...]) -> DataFrame:
+    """For each identity in either table, whether both hold exactly one such row, equal in every column.
+
+    Returns the identity columns, ``left`` (a row of the left table as a
+    struct, or null) and ``same``. Nulls equal nulls.
+    """
+    # Maps have no order or equality; their text has.
+    comparable = F.struct(*(F.to_json(f.name).alias(f.name) if isinstance(f.dataType, T.MapType) else F.col(f.name) for f in left.schema))
+    side = lambda df, name: df.select(*identity, F.lit(name).alias("_side"), F.struct(*left.columns).alias("_row"), comparable.alias("_compared"))
+    on_left = F.col("_side") == "left"
+    both = side(left, "left").unionByName(side(right, "right")).groupBy(*identity).agg(
+        F.any_value(F.when(on_left, F.col("_row")), True).alias("left"),
+        ((F.count_if(on_left) == 1) & (F.count_if(~on_left) == 1) & (F.min("_compared") == F.max("_compared"))).alias("same"),
+    )
+    return both.select(*identity, "left", "same")
+
+
 def apply_operation(current: DataFrame, incoming: DataFrame, spec: TableSpec, operation: str, **kwargs) -> DataFrame:
     """The table's new contents after one write operation, chosen by name."""
     functions = {

@@ -56,6 +56,7 @@ def start_topic_to_table(
     trigger: str = "120 seconds",
     quarantine: str | None = None,
     operation: str = "upsert",
+    **kwargs,
 ) -> StreamingQuery:
     """Any topic into a keyed table: decode with a declared schema, keep the
     message metadata, and apply ``operation`` with each micro-batch.
@@ -67,11 +68,11 @@ def start_topic_to_table(
     rows = decode_messages(messages, schema, fmt)
     checkpoint = checkpoint or new_path(spark, "checkpoint-" + spec.name.replace(".", "-"))
     create_keyed_table(spark, spec, rows)
-    return sinks.to_table(rows, spec, checkpoint, trigger, operation, quarantine=quarantine)
+    return sinks.to_table(rows, spec, checkpoint, trigger, operation, quarantine=quarantine, **kwargs)
 
 
 def reddit_spec(name: str, buckets: int | None = None) -> TableSpec:
-    """Key id, ordering kafka_timestamp (then offset), partition subreddit.
+    """Key id, ordering kafka_timestamp (then offset and partition), partition subreddit.
 
     ``buckets`` splits each subreddit partition by hash of id, so upserts
     into a very busy subreddit rewrite only the buckets they touch.
@@ -79,7 +80,7 @@ def reddit_spec(name: str, buckets: int | None = None) -> TableSpec:
     return TableSpec(
         name=name,
         keys=("id",),
-        order_by=("kafka_timestamp", "kafka_offset"),
+        order_by=("kafka_timestamp", "kafka_offset", "kafka_partition"),
         partition_by=("subreddit",),
         buckets=buckets,
     )
@@ -94,6 +95,7 @@ def start_reddit_ingest(
     trigger: str = "120 seconds",
     quarantine: str | None = None,
     buckets: int | None = None,
+    **kwargs,
 ) -> StreamingQuery:
     """Stream a comments or posts topic into ``database.reddit_<kind>s``.
 
@@ -104,7 +106,7 @@ def start_reddit_ingest(
     schema = {"comment": COMMENT, "post": POST}[kind]
     spec = reddit_spec(f"{database}.reddit_{kind}s", buckets)
     quarantine = quarantine or new_path(spark, f"quarantine-reddit-{kind}s")
-    return start_topic_to_table(spark, messages, spec, schema, "json", checkpoint, trigger, quarantine)
+    return start_topic_to_table(spark, messages, spec, schema, "json", checkpoint, trigger, quarantine, **kwargs)
 
 
 def _fresh_table(spark: SparkSession, name: str) -> None:
@@ -172,8 +174,9 @@ def start_meter_to_console(
 
     def show(batch: DataFrame, batch_id: int) -> None:
         with sinks.computed_once(batch):
-            batch.show(batch.count(), truncate=False)
-            batch.write.mode("append").parquet(capture)
+            for row in batch.toLocalIterator():  # one partition at a time
+                print(row)
+            sinks.append_once(batch, capture, batch_id)
 
     return sinks.for_each_batch(decoded, show, None, trigger)  # printing never resumes
 
@@ -183,7 +186,7 @@ def meter_topic_to_console(spark: SparkSession, tables_dir: str) -> DataFrame:
     capture = new_path(spark, "meter-console")
     stream = read_topic(spark, _path(tables_dir, "meter_msgs"), stream=True)
     sinks.run_to_end(start_meter_to_console(spark, stream, "available_now", capture))
-    return spark.read.parquet(capture)
+    return spark.read.parquet(capture).drop("_batch")
 
 
 def meter_files_to_keyed_table(

@@ -56,7 +56,7 @@ def read_topic(
     if topics is not None:
         names = [topics] if isinstance(topics, str) else list(topics)
         df = df.filter(F.col("topic").isin(names))
-    return df
+    return df.select(*ENVELOPE.names)  # without the partition columns of the folder
 
 
 def read_topic_kafka(spark: SparkSession, bootstrap: str, topic: str, stream: bool = True) -> DataFrame:

@@ -2,14 +2,20 @@
 
 Triggers are given as text: a processing-time interval such as
 ``"10 seconds"``, ``"once"``, or ``"available_now"`` (process what is there
-and stop). Every sink that must resume takes a checkpoint folder; replaying
-a micro-batch into a keyed table leaves the same table.
+and stop). Every sink that must resume takes a checkpoint folder.
+
+A query stopped between writing a micro-batch and recording it as done writes
+that batch again when it is restarted. Upserted tables, file sinks, topic
+folders and quarantine folders are the same afterwards. Rows inserted into a
+keyed table, and messages sent to a broker, repeat.
 """
 
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,6 +66,26 @@ def to_files(
     return w.start()
 
 
+def append_once(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append a micro-batch's rows to the Parquet folder ``path``, unless they are there.
+
+    Each batch of a query gets a folder of its own, ``_batch=...``, which
+    appears whole, by renaming. So that folder is also the record that the batch
+    was written, and a restarted query finds it. Outside of a streaming query,
+    every call appends.
+    """
+    spark = rows.sparkSession
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")  # stays the same when a query resumes
+    name = f"{query}-{batch_id}" if query else uuid.uuid4().hex
+    new_folder = spark._jvm.org.apache.hadoop.fs.Path
+    target, staged = new_folder(f"{path}/_batch={name}"), new_folder(f"{path}/.{uuid.uuid4().hex}")
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(target):
+        rows.write.parquet(staged.toString())
+        if not files.rename(staged, target):
+            raise OSError(f"cannot rename {staged} to {target}")
+
+
 def topic_rows(batch: DataFrame, topic: str, batch_id: int) -> DataFrame:
     """Rows in the envelope layout for messages (key, value, timestamp).
 
@@ -86,7 +112,7 @@ def write_topic(batch: DataFrame, topic: str, target: str, batch_id: int = 0) ->
             "kafka.bootstrap.servers", target[len("kafka://") :]
         ).option("topic", topic).save()
         return
-    topic_rows(batch, topic, batch_id).write.mode("append").parquet(target)
+    append_once(topic_rows(batch, topic, batch_id), target, batch_id)
 
 
 def to_topic(df: DataFrame, topic: str, target: str, checkpoint: str, trigger: str = "10 seconds") -> StreamingQuery:
@@ -112,25 +138,30 @@ def to_table(
     quarantine: str | None = None,
     lock: threading.Lock | None = None,
     output_mode: str = "append",
+    after_write: Callable[[int], None] | None = None,
     **kwargs,
 ) -> StreamingQuery:
     """Apply a write operation to a keyed table with each micro-batch.
 
     Rows the table cannot store (no key, or no ordering value) go to the
     ``quarantine`` folder when one is given. ``lock`` serializes the writes
-    of queries that share a table.
+    of queries that share a table. ``after_write`` is called with the number of
+    each batch once it is stored; if it fails, the query stops, and writes the
+    batch again when it is restarted.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch) as rows:
             good, bad = split_valid(rows, spec) if operation not in ("delete", "delete_partition") else (rows, None)
             if quarantine is not None and bad is not None and not bad.isEmpty():
-                bad.withColumn("_batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine)
+                append_once(bad, quarantine, batch_id)
             if lock is None:
                 write_keyed(rows.sparkSession, spec, good, operation, **kwargs)
             else:
                 with lock:
                     write_keyed(rows.sparkSession, spec, good, operation, **kwargs)
+        if after_write is not None:
+            after_write(batch_id)
 
     return (
         df.writeStream.foreachBatch(write)
