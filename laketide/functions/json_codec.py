@@ -33,11 +33,12 @@ def _one_value(value: Column | str, kind: T.DataType) -> Column:
     return F.when(~text.rlike(r"\}\s*\]") | inside["v"].isNotNull(), one)
 
 
-def decode_json(value: Column | str, schema: T.StructType) -> Column:
+def decode_json(value: Column | str, schema: T.StructType | str) -> Column:
     """Decode UTF-8 JSON message values into a struct of the declared schema.
 
     All its fields are null where the value is not one well-formed object.
     """
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     empty = F.from_json(F.lit("{}"), schema)
     return F.when(_col(value).isNotNull(), F.coalesce(_one_value(value, schema), empty))
 
