@@ -15,10 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from laketide.functions.avro import HEADER_BYTES, decode_avro, schema_id
 from laketide.functions.json_codec import decode_json, json_object
 from laketide.operators.keyed import TableSpec
-from laketide.plans.ingest import _fresh_table
 from laketide.schemas import POWER_CONSUMPTION_AVRO, SCHEMA_IDS, TABLE1_AVRO, TABLE2_AVRO, TEST_TOPIC_AVRO
 from laketide.session import new_path
-from laketide.sinks.tables import read_keyed
+from laketide.sinks.tables import forget_table, read_keyed
 from laketide.sources.topics import read_topic
 from laketide.streaming import jobs, sinks
 
@@ -67,6 +66,6 @@ def start_dead_letters(
 def dead_letter_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dead letters of all topics, after streaming every dump."""
     dumps = [read_topic(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", stream=True) for name in DUMPS]
-    _fresh_table(spark, DEAD_LETTERS.name)
+    forget_table(spark, DEAD_LETTERS)
     sinks.run_to_end(start_dead_letters(spark, reduce(DataFrame.unionByName, dumps), new_path(spark, "checkpoint-dead-letters"), "available_now"))
     return read_keyed(spark, DEAD_LETTERS).select(*COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from laketide.catalog import list_tables, quote
+from laketide.catalog import list_tables
 from laketide.functions.avro import decode_avro, duckdb_decode_sql
 from laketide.functions.json_codec import decode_json
 from laketide.operators.keyed import TableSpec, precombine, split_valid
@@ -20,7 +20,7 @@ from laketide.operators.transforms import flatten, tap
 from laketide.plans import features, meter, reddit
 from laketide.schemas import COMMENT, METADATA_COLUMNS, POST, TEST_TOPIC_AVRO
 from laketide.session import new_path
-from laketide.sinks.tables import create_keyed_table, read_keyed, replace_keyed
+from laketide.sinks.tables import create_keyed_table, forget_table, read_keyed, replace_keyed
 from laketide.sources.topics import read_topic
 from laketide.streaming import jobs, sinks
 
@@ -109,16 +109,9 @@ def start_reddit_ingest(
     return start_topic_to_table(spark, messages, spec, schema, "json", checkpoint, trigger, quarantine, **kwargs)
 
 
-def _fresh_table(spark: SparkSession, name: str) -> None:
-    # A run over a whole dump starts from an empty table. Tables here are
-    # external, so dropping one removes only its catalog entry.
-    if spark.catalog.tableExists(name):
-        spark.sql(f"DROP TABLE {quote(name)}")
-
-
 def _ingest(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     spec = reddit_spec(f"{REDDIT_DB}.reddit_{kind}s")
-    _fresh_table(spark, spec.name)
+    forget_table(spark, spec)  # a run over a whole dump starts from an empty table
     stream = read_topic(spark, _path(tables_dir, f"{kind}_msgs"), stream=True)
     sinks.run_to_end(start_reddit_ingest(spark, stream, kind, trigger="available_now"))
     schema = COMMENT if kind == "comment" else POST
@@ -203,7 +196,7 @@ def meter_files_to_keyed_table(
     )
     good, _rejected = split_valid(rows, spec)
     kept = precombine(good, spec)
-    _fresh_table(spark, name)
+    forget_table(spark, spec)
     create_keyed_table(spark, spec, kept)
     replace_keyed(spark, spec, kept)
     cols = ["kafka_timestamp", "Date", *meter.AVRO_FIELD_ORDER[1:]]
@@ -279,7 +272,7 @@ def enriched_topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = new_path(spark, "topic-joined-tables")
     enrich_to_topic(spark, tables_dir, topic)
     spec = TableSpec(name="lakehouse.joined_tables", keys=("user_id",), order_by=("kafka_timestamp",))
-    _fresh_table(spark, spec.name)
+    forget_table(spark, spec)
     stream = read_topic(spark, topic, stream=True)
     rows = jobs.decode_joined(stream)
     sinks.run_to_end(
@@ -299,7 +292,7 @@ def lookup_join_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         name="lakehouse.joined_lookup", keys=("table2_user_id",), order_by=("table2_kafka_timestamp",)
     )
     for spec in (lookup, result):
-        _fresh_table(spark, spec.name)
+        forget_table(spark, spec)
     path = _path(tables_dir, "feature_msgs")
     t1 = read_topic(spark, path, "table1", stream=True)
     t2 = read_topic(spark, path, "table2", stream=True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from laketide.operators.keyed import compare_tables
 from laketide.plans import ingest
 from laketide.session import new_path
-from laketide.sinks.tables import read_keyed
+from laketide.sinks.tables import forget_table, read_keyed
 from laketide.sources.topics import read_topic
 from laketide.streaming import sinks
 
@@ -36,7 +36,7 @@ def ingest_in_parts(
     and before it is recorded, and is started again from its checkpoint.
     """
     spec = ingest.reddit_spec(f"{database}.reddit_comments")
-    ingest._fresh_table(spark, spec.name)
+    forget_table(spark, spec)
     topic, checkpoint = new_path(spark, "drill-topic"), new_path(spark, "drill-checkpoint")
     failures = [] if stop_after is None else [stop_after]
 

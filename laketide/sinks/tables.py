@@ -14,7 +14,9 @@ write operations of ``laketide.operators.keyed`` to it:
   keys, a hidden ``_bucket`` partition level: a write rewrites only the
   (partition, bucket) pairs it touches, so a hot partition is not
   rewritten whole, and a table without partition columns is never
-  overwritten from a read of itself. ``read_keyed`` hides the column.
+  overwritten from a read of itself. Such a table's files belong to a table
+  of a second database, named ``..._files``, and its own name is a view
+  without the column, so SQL users see the declared columns only.
   Operations on whole partitions (insert_overwrite, delete_partition)
   cover every bucket of the partitions they name.
 
@@ -79,6 +81,14 @@ def storage_partitions(spec: TableSpec) -> tuple[str, ...]:
     return tuple(spec.partition_by) + (BUCKET,)
 
 
+def files_table(spec: TableSpec) -> str:
+    """The catalog table that holds the files: the table itself, unless it has hidden buckets."""
+    if BUCKET not in storage_partitions(spec):
+        return spec.name
+    database, _, table = spec.name.rpartition(".")
+    return f"{database or 'default'}_files.{table}"
+
+
 def _with_bucket(df: DataFrame, spec: TableSpec) -> DataFrame:
     if BUCKET not in storage_partitions(spec) or not all(k in df.columns for k in spec.keys):
         return df
@@ -96,8 +106,10 @@ def create_keyed_table(
     ``schema_of`` gives the columns. Files are zstd-compressed Parquet at
     ``location`` (a fresh folder under the shared folder by default).
     """
-    if "." in spec.name:
-        create_database(spark, spec.name.split(".")[0])
+    files = files_table(spec)
+    for name in {spec.name, files}:
+        if "." in name:
+            create_database(spark, name.split(".")[0])
     if spark.catalog.tableExists(spec.name):
         return spec.name
     location = location or new_path(spark, "table-" + spec.name.replace(".", "-"))
@@ -108,20 +120,39 @@ def create_keyed_table(
         .option("compression", "zstd")
         .option("path", location)
         .partitionBy(*storage_partitions(spec))
-        .saveAsTable(spec.name)
+        .saveAsTable(files)
     )
+    if files != spec.name:
+        columns = ", ".join(map(quote, schema_of.columns))
+        spark.sql(f"CREATE VIEW {quote(spec.name)} AS SELECT {columns} FROM {quote(files)}")
     return spec.name
 
 
-def read_keyed(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    """The current contents of a keyed table, without storage-only columns."""
-    spark.catalog.refreshTable(spec.name)
-    df = spark.table(spec.name)
-    return df.drop(BUCKET) if BUCKET in df.columns else df
+def forget_table(spark: SparkSession, spec: TableSpec) -> None:
+    """Remove the table from the catalog, if it is there; its files stay."""
+    files = files_table(spec)
+    if spark.catalog.tableExists(spec.name):
+        spark.sql(f"DROP {'TABLE' if files == spec.name else 'VIEW'} {quote(spec.name)}")
+    if files != spec.name and spark.catalog.tableExists(files):
+        spark.sql(f"DROP TABLE {quote(files)}")
 
 
-def _table_columns(spark: SparkSession, name: str) -> list[str]:
-    return spark.table(name).columns
+def read_keyed(spark: SparkSession, spec: TableSpec, keys: DataFrame | None = None) -> DataFrame:
+    """The current contents of a keyed table, without storage-only columns.
+
+    With ``keys`` (rows of the key columns), only the buckets in which these
+    keys are stored are read; they hold other keys too.
+    """
+    files = files_table(spec)
+    spark.catalog.refreshTable(files)
+    df = spark.table(files)
+    if BUCKET not in df.columns:
+        return df
+    if keys is not None:
+        typed = keys.select(*(F.col(k).cast(df.schema[k].dataType).alias(k) for k in spec.keys))
+        wanted = [r[0] for r in _with_bucket(typed, spec).select(BUCKET).distinct().collect()]  # as many as there are buckets
+        df = df.where(F.col(BUCKET).isin(wanted))
+    return df.drop(BUCKET)
 
 
 def _partition_literal(value) -> str:
@@ -131,15 +162,15 @@ def _partition_literal(value) -> str:
 def _drop_partitions(spark: SparkSession, spec: TableSpec, values: list[tuple]) -> None:
     """Empty the partitions, then drop them: dropping alone leaves an external table's files."""
     cols = storage_partitions(spec)
-    nothing = spark.createDataFrame([], spark.table(spec.name).drop(*cols).schema)
+    nothing = spark.createDataFrame([], spark.table(files_table(spec)).drop(*cols).schema)
     for row in values:
         spec_text = ", ".join(f"{quote(c)} = {_partition_literal(v)}" for c, v in zip(cols, row))
         with _overwrite_mode(spark, "static"):
             spark.sql(
-                f"INSERT OVERWRITE TABLE {quote(spec.name)} PARTITION ({spec_text}) SELECT * FROM {{nothing}}",
+                f"INSERT OVERWRITE TABLE {quote(files_table(spec))} PARTITION ({spec_text}) SELECT * FROM {{nothing}}",
                 nothing=nothing,
             )
-        spark.sql(f"ALTER TABLE {quote(spec.name)} DROP IF EXISTS PARTITION ({spec_text})")
+        spark.sql(f"ALTER TABLE {quote(files_table(spec))} DROP IF EXISTS PARTITION ({spec_text})")
 
 
 def _touched(stored: DataFrame, incoming: DataFrame, spec: TableSpec, operation: str) -> DataFrame:
@@ -164,11 +195,17 @@ def write_keyed(
     operation: str = "upsert",
     **kwargs,
 ) -> None:
-    """Apply one write operation of the incoming rows to the stored table."""
+    """Apply one write operation of the incoming rows to the stored table.
+
+    A row to be stored without a key or ordering value fails the write.
+    """
     if operation not in keyed.OPERATIONS:
         raise ValueError(f"unknown write operation {operation!r}; expected one of {keyed.OPERATIONS}")
-    columns = _table_columns(spark, spec.name)
+    files = files_table(spec)
+    columns = spark.table(files).columns
     parts = storage_partitions(spec)
+    if operation not in ("delete", "delete_partition"):
+        incoming = keyed.with_identity(incoming, spec)
     incoming = _with_bucket(incoming, spec)
     writer_options = {"compression": "zstd"}
 
@@ -176,13 +213,13 @@ def write_keyed(
         rows = incoming.select(*columns)
         if operation == "bulk_insert":
             rows = keyed.cluster_for_load(rows, spec)
-        rows.write.options(**writer_options).insertInto(spec.name)
-        spark.catalog.refreshTable(spec.name)
+        rows.write.options(**writer_options).insertInto(files)
+        spark.catalog.refreshTable(files)
         return
 
     with computed_once(incoming):
         _rewrite_touched(spark, spec, incoming, operation, columns, parts, writer_options, **kwargs)
-    spark.catalog.refreshTable(spec.name)
+    spark.catalog.refreshTable(files)
 
 
 def _rewrite_touched(
@@ -196,8 +233,9 @@ def _rewrite_touched(
     **kwargs,
 ) -> None:
     """Read the touched partitions, apply the operation, overwrite them."""
-    spark.catalog.refreshTable(spec.name)
-    stored = spark.table(spec.name)
+    files = files_table(spec)
+    spark.catalog.refreshTable(files)
+    stored = spark.table(files)
     with written_once(_touched(stored, incoming, spec, operation), "touched") as touched:
         on = reduce(lambda a, b: a & b, [stored[c].eqNullSafe(touched[c]) for c in parts])
         current = stored.join(touched, on, "left_semi")  # only stored rows of touched partitions are read
@@ -207,7 +245,7 @@ def _rewrite_touched(
         with written_once(result.select(*columns), "rewritten") as rows:
             with _overwrite_mode(spark, "dynamic"):
                 # Grouped by partition, so that each gets few files; large ones are split.
-                rows.hint("rebalance", *parts).write.options(**writer_options).insertInto(spec.name, overwrite=True)
+                rows.hint("rebalance", *parts).write.options(**writer_options).insertInto(files, overwrite=True)
             if operation in ("delete", "delete_partition", "insert_overwrite"):
                 # Only these can leave a touched partition (or bucket) empty.
                 remaining = rows.select(*parts).distinct()
@@ -219,8 +257,9 @@ def _rewrite_touched(
 
 def replace_keyed(spark: SparkSession, spec: TableSpec, rows: DataFrame) -> None:
     """Replace the whole table with ``rows`` (every old partition goes)."""
-    columns = _table_columns(spark, spec.name)
+    files = files_table(spec)
+    columns = spark.table(files).columns
     data = _with_bucket(rows, spec).select(*columns)
     with _overwrite_mode(spark, "static"):
-        data.write.option("compression", "zstd").insertInto(spec.name, overwrite=True)
-    spark.catalog.refreshTable(spec.name)
+        data.write.option("compression", "zstd").insertInto(files, overwrite=True)
+    spark.catalog.refreshTable(files)

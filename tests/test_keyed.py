@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from laketide.operators import keyed
 from laketide.operators.keyed import TableSpec
 from laketide.session import shared_dir
-from laketide.sinks.tables import create_keyed_table, read_keyed, write_keyed
+from laketide.sinks.tables import create_keyed_table, files_table, read_keyed, write_keyed
 from laketide.sources.topics import read_table
 
 SPEC = TableSpec(name="t", keys=("key",), order_by=("ordering",), partition_by=("part",))
@@ -115,7 +115,7 @@ def test_table_writes_with_buckets(spark, operation, expected, buckets):
         incoming = spark.createDataFrame([("a",)], "part string")
     write_keyed(spark, spec, incoming, operation)
     assert _values(read_keyed(spark, spec)) == expected
-    parts = {r[0].split("/")[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    parts = {r[0].split("/")[0] for r in spark.sql(f"SHOW PARTITIONS {files_table(spec)}").collect()}
     assert parts == {f"part={p}" for p in {r["part"] for r in read_keyed(spark, spec).collect()}}
 
 
@@ -166,4 +166,23 @@ def test_writes_leave_no_copies(spark):
 def test_tables_read_by_name_hide_storage_columns(spark):
     spec = TableSpec(name="lakehouse.hidden_bucket", keys=("key",), order_by=("ordering",))
     create_keyed_table(spark, spec, spark.createDataFrame(STORED, SCHEMA))
+    write_keyed(spark, spec, spark.createDataFrame(STORED, SCHEMA), "upsert")
     assert read_table(spark, spec.name).columns == ["key", "ordering", "value", "part"]
+    assert spark.sql("SELECT * FROM lakehouse.hidden_bucket").count() == len({r[0] for r in STORED})
+    assert [r["tableName"] for r in spark.sql("SHOW TABLES IN lakehouse LIKE 'hidden_bucket*'").collect()] == ["hidden_bucket"]
+
+
+def test_reading_a_few_keys_opens_only_their_buckets(spark):
+    spec = TableSpec(name="lakehouse.by_key", keys=("key",), order_by=("ordering",), buckets=16)
+    create_keyed_table(spark, spec, spark.createDataFrame([], SCHEMA))
+    write_keyed(spark, spec, spark.createDataFrame([(k, 1, f"v{k}", None) for k in range(200)], SCHEMA), "upsert")
+    few = read_keyed(spark, spec, spark.createDataFrame([(7,), (7,), (None,)], "key bigint"))
+    assert few.where("key = 7").count() == 1
+    assert 0 < len(few.inputFiles()) <= 2 < len(read_keyed(spark, spec).inputFiles())
+
+
+@pytest.mark.parametrize("operation", ["upsert", "insert", "insert_overwrite"])
+def test_writes_refuse_rows_without_a_key(spark, operation):
+    spec = _table(spark, f"refuses_{operation}")
+    with pytest.raises(Exception, match="row without key"):
+        write_keyed(spark, spec, spark.createDataFrame([(None, 5, "x", "a")], SCHEMA), operation)

@@ -125,7 +125,7 @@ def test_enrichment_state_carries_across_batches(spark, tmp_path):
         spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.parquet(f"{folder}/part={i}")
     stream = read_topic(spark, folder, stream=True, max_files_per_trigger=1)
     out = str(tmp_path / "out")
-    sinks.run_to_end(sinks.to_files(enrich_stream(stream, buckets=2), out, str(tmp_path / "ck"), trigger="available_now"))
+    sinks.run_to_end(sinks.to_files(enrich_stream(stream), out, str(tmp_path / "ck"), trigger="available_now"))
     got = {r["o"]: r["feature1"] for r in spark.read.parquet(out).collect()}
     assert got[2] == 5.0 and math.isnan(got[3]) and got[4] is None and got[6] == 6.0
 
@@ -178,6 +178,50 @@ def test_history_join_stream_in_three_runs(spark, tmp_path):
     assert run_once(2) == [(1, 10.0, 8.0), (1, 11.0, 8.0), (1, 12.0, 8.0)]
 
 
+def test_history_table_keeps_few_rows_per_user(spark, tmp_path):
+    import datetime as dt
+    import struct
+
+    from laketide.schemas import ENVELOPE
+    from laketide.streaming import jobs
+
+    folder, spec = str(tmp_path / "topic"), jobs.history_spec("test_history.newest")
+    runs, offset = 0, 0
+
+    def zigzag(n):
+        return bytes([2 * n])  # of small numbers
+
+    def run(rows):
+        """Feed made-up feature messages (topic, user, minute, feature), and return the table."""
+        nonlocal offset, runs
+        messages = []
+        for topic, user, minute, feature in rows:
+            value = b"\x00\x00\x00\x00\x0b" + zigzag(0) + zigzag(user) + struct.pack("<d", feature)
+            messages.append((b"k", value, topic, 0, offset, dt.datetime(2026, 5, 4) + dt.timedelta(minutes=minute)))
+            offset += 1
+        spark.createDataFrame(messages, ENVELOPE).coalesce(1).write.parquet(f"{folder}/part={runs}")
+        side = lambda name: read_topic(spark, folder, name, stream=True)
+        pairs = jobs.newest_history_pairs(side("table1"), side("table2"))
+        sinks.run_to_end(jobs.start_table_stream(
+            spark, pairs, spec, str(tmp_path / "ck"), "available_now", keep="newest", newer_by=spec.order_by
+        ))
+        runs += 1
+        return {r["table2_user_id"]: (r["feature1"], r["feature2"]) for r in read_keyed(spark, spec).collect()}
+
+    history = [("table1", 1, m, float(m)) for m in range(0, 600, 2)]
+    assert run([*history, ("table2", 1, 501, 7.0), ("table2", 1, 300, 6.0), ("table2", 2, 400, 8.0)]) == {1: (500.0, 7.0), 2: (None, 8.0)}
+    # Within the hour: a newer table1 row still counts, an older table2 row no longer does.
+    assert run([("table1", 1, 598, 0.5), ("table2", 1, 560, 1.0), ("table2", 3, 600, 3.0)]) == {1: (560.0, 1.0), 2: (None, 8.0)}
+    assert run([("table1", 3, 599, 9.0), ("table1", 3, 601, 10.0), ("table2", 9, 900, 0.0), ("table1", 9, 900, 0.0)]) == {
+        1: (560.0, 1.0), 2: (None, 8.0), 3: (9.0, 3.0), 9: (0.0, 0.0)
+    }
+    # The old table1 rows are gone from the state, but the latest still finds its partner; late rows are dropped.
+    assert run([("table2", 1, 950, 2.0), ("table1", 1, 700, 1.5)])[1] == (0.5, 2.0)
+    state = spark.read.format("statestore").load(str(tmp_path / "ck"))
+    kept = {r["user"]: r["n"] for r in state.selectExpr("key.user_id AS user", "size(value.groupState.times) AS n").collect()}
+    assert kept[1] == 1 and max(kept.values()) <= 1 and set(kept) == {1, 2, 3, 9}
+
+
 def test_lookup_join_queries_run_together(spark, data_dir, tmp_path):
     from laketide.operators.keyed import TableSpec
     from laketide.streaming.jobs import start_lookup_join
