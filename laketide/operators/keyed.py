@@ -1,4 +1,4 @@
-"""Keyed tables: row identity, precombine and the six write operations.
+"""Keyed tables: row identity, precombine and the write operations.
 
 A keyed table is described by a ``TableSpec``: its record key columns, the
 ordering ("precombine") columns that decide which of two versions of a row
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-OPERATIONS = ("upsert", "insert", "bulk_insert", "insert_overwrite", "delete", "delete_partition")
+OPERATIONS = ("upsert", "insert", "bulk_insert", "insert_overwrite", "delete", "delete_partition", "refresh")
 
 
 @dataclass(frozen=True)
@@ -179,6 +179,18 @@ def delete_partition(current: DataFrame, incoming: DataFrame, spec: TableSpec) -
     return current.join(doomed, _null_safe_on(current, doomed, spec.partition_by), "left_anti")
 
 
+def refresh(
+    current: DataFrame, incoming: DataFrame, spec: TableSpec, removed: DataFrame, removed_partitions: DataFrame, **kwargs
+) -> DataFrame:
+    """An upsert, less the rows and partitions that must not be in the table, stored or incoming.
+
+    ``removed`` names them by identity, ``removed_partitions`` by partition.
+    """
+    allowed = delete_partition(delete(incoming, removed, spec), removed_partitions, spec)
+    kept = delete_partition(delete(current, removed, spec), removed_partitions, spec)
+    return upsert(kept, allowed, spec, **kwargs)
+
+
 def compare_tables(left: DataFrame, right: DataFrame, identity: tuple[str, ...]) -> DataFrame:
     """For each identity in either table, whether both hold exactly one such row, equal in every column.
 
@@ -205,6 +217,7 @@ def apply_operation(current: DataFrame, incoming: DataFrame, spec: TableSpec, op
         "insert_overwrite": insert_overwrite,
         "delete": delete,
         "delete_partition": delete_partition,
+        "refresh": refresh,
     }
     if operation not in functions:
         raise ValueError(f"unknown write operation {operation!r}; expected one of {OPERATIONS}")

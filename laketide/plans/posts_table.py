@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from laketide.operators.keyed import TableSpec, precombine
 from laketide.plans.reddit import DECODE_POST_MESSAGES_SQL, decode_post_messages, stored_posts, table_path
-from laketide.sinks.tables import create_keyed_table, read_keyed, write_keyed
+from laketide.sinks.tables import create_keyed_table, forget_table, read_keyed, write_keyed
 
 DATABASE = "lakehouse"
+PUBLISHED = "reddit_db.reddit_posts"
 
 
 def posts_spec(name: str) -> TableSpec:
@@ -90,6 +91,27 @@ def delete_banned_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _apply(spark, tables_dir, "delete_partition", incoming=banned)
 
 
+def refresh_posts(spark: SparkSession, spec: TableSpec, incoming: DataFrame, removals: DataFrame, subreddits: DataFrame) -> None:
+    """Take new messages into a posts table and enforce moderation, in one rewrite of the partitions concerned.
+
+    Posts named by a removal request, and all posts of banned subreddits, are
+    neither kept nor taken in, however new their messages are.
+    """
+    banned = subreddits.where("status = 'banned'").select(F.col("display_name").alias("subreddit"))
+    write_keyed(
+        spark, spec, incoming, "refresh", keep="newest", removed=removals.select("id", "subreddit"), removed_partitions=banned
+    )
+
+
+def moderated_posts_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published posts table after a refresh from the topic with moderation enforced."""
+    forget_table(spark, posts_spec(PUBLISHED))
+    spec = load_posts_table(spark, tables_dir, PUBLISHED)
+    tables = [spark.read.parquet(table_path(tables_dir, name)) for name in ("post_removals", "subreddits")]
+    refresh_posts(spark, spec, incoming_posts(spark, tables_dir), *tables)
+    return read_keyed(spark, spec)
+
+
 def post_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The identities an upsert of the post messages inserts or updates."""
     spec = posts_spec("changes")
@@ -222,6 +244,12 @@ SELECT * FROM stored s WHERE NOT EXISTS (
 UNION ALL SELECT * FROM incoming
 """
 
+MODERATED_POSTS_REFRESH_SQL = f"""
+SELECT * FROM ({UPSERT_POSTS_KEEP_NEWEST_SQL}) p
+WHERE NOT EXISTS (SELECT 1 FROM post_removals r WHERE r.id = p.id AND r.subreddit IS NOT DISTINCT FROM p.subreddit)
+  AND NOT EXISTS (SELECT 1 FROM subreddits b WHERE b.display_name = p.subreddit AND b.status = 'banned')
+"""
+
 DELETE_REMOVED_POSTS_SQL = """
 SELECT * FROM posts_current s WHERE NOT EXISTS (
   SELECT 1 FROM post_removals r WHERE r.id = s.id AND r.subreddit IS NOT DISTINCT FROM s.subreddit)

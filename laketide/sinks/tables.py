@@ -173,19 +173,30 @@ def _drop_partitions(spark: SparkSession, spec: TableSpec, values: list[tuple])
         spark.sql(f"ALTER TABLE {quote(files_table(spec))} DROP IF EXISTS PARTITION ({spec_text})")
 
 
-def _touched(stored: DataFrame, incoming: DataFrame, spec: TableSpec, operation: str) -> DataFrame:
-    """The stored partitions (bucket level included) a write rewrites."""
+def _stored_partitions(stored: DataFrame, named: DataFrame, columns: tuple[str, ...], parts: tuple[str, ...]) -> DataFrame:
+    """The stored partitions that ``named`` rows name by ``columns``."""
+    named = named.select(*columns).distinct()
+    on = reduce(lambda a, b: a & b, [stored[c].eqNullSafe(named[c]) for c in columns])
+    return stored.join(named, on, "left_semi").select(*parts)
+
+
+def _touched(stored: DataFrame, incoming: DataFrame, spec: TableSpec, operation: str, removed=None, removed_partitions=None) -> DataFrame:
+    """The partitions (bucket level included) that a write rewrites."""
     parts = storage_partitions(spec)
-    if operation not in WHOLE_PARTITION_OPERATIONS or BUCKET not in parts:
+    if operation == "refresh":
+        touched = incoming.select(*parts)
+        touched = touched.unionByName(_touched(stored, removed, spec, "delete"))
+        return touched.unionByName(_touched(stored, removed_partitions, spec, "delete_partition")).distinct()
+    if operation == "delete":
+        return _stored_partitions(stored, incoming, parts, parts).distinct()
+    if operation not in WHOLE_PARTITION_OPERATIONS:
         return incoming.select(*parts).distinct()
     if not spec.partition_by:
         # The whole (unpartitioned) table is one partition.
-        return stored.select(*parts).distinct().unionByName(incoming.select(*parts)).distinct()
-    named = incoming.select(*spec.partition_by).distinct()
-    on = reduce(lambda a, b: a & b, [stored[c].eqNullSafe(named[c]) for c in spec.partition_by])
-    existing = stored.join(named, on, "left_semi").select(*parts)
-    new = incoming.select(*parts) if BUCKET in incoming.columns else existing.limit(0)
-    return existing.unionByName(new).distinct()
+        existing = stored.select(*parts)
+    else:
+        existing = _stored_partitions(stored, incoming, spec.partition_by, parts)
+    return (existing if operation == "delete_partition" else existing.unionByName(incoming.select(*parts))).distinct()
 
 
 def write_keyed(
@@ -204,6 +215,8 @@ def write_keyed(
     files = files_table(spec)
     columns = spark.table(files).columns
     parts = storage_partitions(spec)
+    if "removed" in kwargs:
+        kwargs["removed"] = _with_bucket(kwargs["removed"], spec)
     if operation not in ("delete", "delete_partition"):
         incoming = keyed.with_identity(incoming, spec)
     incoming = _with_bucket(incoming, spec)
@@ -236,7 +249,8 @@ def _rewrite_touched(
     files = files_table(spec)
     spark.catalog.refreshTable(files)
     stored = spark.table(files)
-    with written_once(_touched(stored, incoming, spec, operation), "touched") as touched:
+    removals = {k: kwargs[k] for k in ("removed", "removed_partitions") if k in kwargs}
+    with written_once(_touched(stored, incoming, spec, operation, **removals), "touched") as touched:
         on = reduce(lambda a, b: a & b, [stored[c].eqNullSafe(touched[c]) for c in parts])
         current = stored.join(touched, on, "left_semi")  # only stored rows of touched partitions are read
         # Deletes need only the identity (or partition) columns of their input.
@@ -246,7 +260,7 @@ def _rewrite_touched(
             with _overwrite_mode(spark, "dynamic"):
                 # Grouped by partition, so that each gets few files; large ones are split.
                 rows.hint("rebalance", *parts).write.options(**writer_options).insertInto(files, overwrite=True)
-            if operation in ("delete", "delete_partition", "insert_overwrite"):
+            if operation in ("delete", "delete_partition", "insert_overwrite", "refresh"):
                 # Only these can leave a touched partition (or bucket) empty.
                 remaining = rows.select(*parts).distinct()
                 same = reduce(lambda a, b: a & b, [touched[c].eqNullSafe(remaining[c]) for c in parts])
