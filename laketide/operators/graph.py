@@ -12,16 +12,20 @@ nodes become roots of separate trees, then share their whole basin), and
 the acyclic forest is sized from an Euler tour ranked by the same pointer
 jumping, so rounds grow with log(tree size), not with tree depth.
 
+``influence`` ranks the nodes of any weighted graph by the links to them.
+
 Rounds are materialized in the shared checkpoint folder, so the plan does
 not grow with the number of rounds and a lost executor costs one round.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laketide.session import cut_lineage
+from laketide.session import cut_lineage, written_once
 
 OPEN, DONE, DEAD = 0, 1, 2
 
@@ -206,3 +210,35 @@ def subtree_sizes(links: DataFrame, buckets: int = 256) -> DataFrame:
     return tree.join(on_cycle, "id", "left").select(
         "id", F.coalesce("_cyc", "size").cast("long").alias("descendants")
     )
+
+
+def influence(links: DataFrame, damping: float = 0.85, tolerance: float = 4e-5, steps: int = 8) -> DataFrame:
+    """The PageRank of every node: ``node`` and ``influence``, which sums to 1.
+
+    ``links`` has ``source``, ``target`` and ``weight``; a node passes its
+    influence on by the weight of its links, or evenly to all nodes if it has
+    none. The latter adds the same to all, so it is left out while iterating and
+    restored by scaling to a sum of 1. Each round takes ``steps`` steps and
+    ends the search once no node changed by more than ``tolerance`` times the
+    least value that a node can have: then every value is within about twice
+    ``tolerance`` of the solution, as a share of the value itself.
+    """
+    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
+    shares = links.join(totals, "source").select("source", "target", (damping * F.col("weight") / F.col("total")).alias("share"))
+    with written_once(shares, "influence-shares") as shares, ExitStack() as tables:
+        nodes = shares.select(F.col("source").alias("node")).union(shares.select("target")).distinct()
+        now = tables.enter_context(written_once(nodes.select("node", F.lit(1.0).alias("value"), F.lit(1.0).alias("change")), "influence"))
+        least = now.select("node", F.lit(1.0).alias("value"))
+
+        def step(values: DataFrame) -> DataFrame:
+            passed_on = shares.join(values, F.col("source") == F.col("node")).select("target", F.col("value") * F.col("share"))
+            return least.union(passed_on).groupBy("node").agg(F.sum("value").alias("value"))
+
+        while (now.agg(F.max("change")).first()[0] or 0.0) > tolerance:
+            after = now.select("node", "value")
+            for _ in range(steps):
+                after = step(after)
+            change = F.abs(F.col("value") - F.col("before"))
+            after = after.join(now.select("node", F.col("value").alias("before")), "node").select("node", "value", change.alias("change"))
+            now = tables.enter_context(written_once(after, "influence"))
+        return cut_lineage(now.select("node", (F.col("value") / now.agg(F.sum("value")).scalar()).alias("influence")))

@@ -34,6 +34,18 @@ def previous_value(df: DataFrame, groups: list[str], order_col: str, out: str, c
     )
 
 
+def previous_row(df: DataFrame, groups: list[str], order_col: str, columns: list[str], out: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Adds ``out``: a struct of ``columns`` of the row before, by ``order_col`` within its group; null for the first.
+
+    Null group values are values of their own.
+    """
+    d = df.withColumns({"_group": F.struct(*groups), "_chunk": _chunk(order_col, chunk), "_now": F.struct(*columns)})
+    d = d.withColumn("_near", F.lag("_now").over(Window.partitionBy("_group", "_chunk").orderBy(order_col)))
+    last = d.groupBy("_group", "_chunk").agg(F.max_by("_now", order_col).alias("_last"))
+    carry = last.select("_group", "_chunk", F.lag("_last").over(Window.partitionBy("_group").orderBy("_chunk")).alias("_far"))
+    return d.join(carry, ["_group", "_chunk"]).withColumn(out, F.coalesce("_near", "_far")).drop("_group", "_chunk", "_now", "_near", "_far")
+
+
 def running_max_before(
     df: DataFrame, groups: list[str], order_col: str, value_col: str, out: str, chunk: int = DEFAULT_CHUNK
 ) -> DataFrame:

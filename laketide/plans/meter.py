@@ -393,6 +393,34 @@ def meter_load_forecast(spark: SparkSession, tables_dir: str, holdout_hours: int
     )
     return forecast.join(holdout, "file", "left")
 
+
+def meter_load_forecast_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meter's load, forecast from the hour before by a line fitted to its earlier hours.
+
+    The last fifth of a meter's hours (with an hour before them) is held out
+    and forecast beside its actual load; one more row forecasts the hour after
+    the last. The slope's square is added to the squared errors, which keeps
+    it small where the load hardly varies.
+    """
+    hourly = hourly_load(read_lines(spark, tables_dir))
+    before = hourly.select("file", (F.col("hour") + _hours(1)).alias("hour"), F.col("load").alias("lag1"))
+    pairs = hourly.join(before, ["file", "hour"])
+    # A meter's hours are few beside its minute readings: they fit into one row.
+    hours = F.sort_array(F.collect_list("hour"))
+    held_from = pairs.groupBy("file").agg(F.element_at(hours, -F.ceil(F.size(hours) / 5).cast("int")).alias("held_from"))
+    pairs = pairs.join(held_from, "file")
+    slope = F.regr_sxy("load", "lag1") / (F.regr_sxx("load", "lag1") + 1)
+    model = pairs.where(F.col("hour") < F.col("held_from")).groupBy("file").agg(
+        slope.alias("b"), (F.avg("load") - slope * F.avg("lag1")).alias("a")
+    )
+    held = pairs.where(F.col("hour") >= F.col("held_from")).select("file", "hour", "lag1", "load")
+    last = hourly.groupBy("file").agg(F.max(F.struct("hour", "load")).alias("last"))
+    following = last.select("file", (F.col("last.hour") + _hours(1)).alias("hour"), F.col("last.load").alias("lag1"), F.lit(None).cast("double").alias("load"))
+    return held.unionByName(following).join(model, "file").select(
+        "file", "hour", (F.col("a") + F.col("b") * F.col("lag1")).alias("forecast_kw"), F.col("load").alias("actual_kw")
+    )
+
+
 METER_FILE_QUALITY_SQL = (
     "WITH p AS ("
     + METER_LINES_SQL

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laketide.operators.keyed import TableSpec, precombine
+from laketide.operators.sequences import previous_row
 from laketide.plans.reddit import DECODE_POST_MESSAGES_SQL, decode_post_messages, stored_posts, table_path
 from laketide.sinks.tables import create_keyed_table, forget_table, read_keyed, write_keyed
 
@@ -135,6 +136,25 @@ def post_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def post_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each post's score and comment count changed between polls, as intervals in which they held."""
+    columns = ["subreddit", "id", "kafka_timestamp", "score", "num_comments"]
+    order = ["from_message", "kafka_offset", "kafka_partition"]
+    stored = stored_posts(spark, tables_dir).withColumn("from_message", F.lit(0))
+    polled = decode_post_messages(spark, tables_dir).withColumn("from_message", F.lit(1))
+    seen = stored.select(*columns, *order).unionByName(polled.select(*columns, *order)).where("id is not null")
+    # One observation for each moment.
+    seen = seen.groupBy(*columns[:3]).agg(F.max_by(F.struct("score", "num_comments"), F.struct(*order)).alias("values"))
+    seen = seen.withColumn("micros", F.unix_micros("kafka_timestamp"))
+    seen = previous_row(seen, ["subreddit", "id"], "micros", ["values"], "before", chunk=7 * 86_400_000_000)
+    starts = seen.where(F.col("before").isNull() | ~F.col("before.values").eqNullSafe(F.col("values")))
+    post = Window.partitionBy("subreddit", "id").orderBy("kafka_timestamp")
+    return starts.select(
+        "subreddit", "id", F.row_number().over(post).alias("version"), F.col("kafka_timestamp").alias("valid_from"),
+        F.lead("kafka_timestamp").over(post).alias("valid_to"), "values.*",
+    )
+
+
 # The resulting identities and versions of each write, stated in DuckDB SQL
 # over views ``posts_current``, ``post_msgs``, ``post_removals`` and
 # ``subreddits``, for tests.
@@ -267,3 +287,22 @@ SELECT l.subreddit, l.id, CASE WHEN s.id IS NULL THEN 'insert' ELSE 'update' END
        l.kafka_timestamp AS new_kafka_timestamp, l.score AS new_score
 FROM latest l LEFT JOIN stored s ON s.id = l.id AND s.subreddit IS NOT DISTINCT FROM l.subreddit
 """
+
+POST_SCORE_HISTORY_SQL = f"""
+WITH seen AS (
+  SELECT subreddit, id, kafka_timestamp, kafka_offset, kafka_partition, score, num_comments, 0 AS m FROM posts_current WHERE id IS NOT NULL
+  UNION ALL
+  SELECT subreddit, id, kafka_timestamp, kafka_offset, kafka_partition, score, num_comments, 1 AS m FROM ({DECODE_POST_MESSAGES_SQL}) WHERE id IS NOT NULL
+),
+one AS (
+  SELECT * FROM seen QUALIFY row_number() OVER (
+    PARTITION BY subreddit, id, kafka_timestamp ORDER BY m DESC, kafka_offset DESC, kafka_partition DESC) = 1
+),
+marked AS (
+  SELECT *, row_number() OVER p = 1 OR lag(score) OVER p IS DISTINCT FROM score
+            OR lag(num_comments) OVER p IS DISTINCT FROM num_comments AS starts
+  FROM one WINDOW p AS (PARTITION BY subreddit, id ORDER BY kafka_timestamp)
+)
+SELECT subreddit, id, row_number() OVER p AS version, kafka_timestamp AS valid_from, lead(kafka_timestamp) OVER p AS valid_to, score, num_comments
+FROM marked WHERE starts WINDOW p AS (PARTITION BY subreddit, id ORDER BY kafka_timestamp)
+"""

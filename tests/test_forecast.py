@@ -24,3 +24,32 @@ def test_periodic_load_is_forecast_exactly(spark, tmp_path):
     assert result["holdout_mae"] < 1e-6 < result["persistence_mae"]
     assert result["forecast_hour"].hour == 0
     assert abs(result["forecast_active_power"] - _daily_load(0)) < 1e-6
+
+
+def test_fixed_forecast_matches_a_plain_fit(spark, data_dir):
+    import datetime as dt
+    import math
+
+    from laketide.plans import meter
+
+    folder = f"{data_dir}/odd"
+    loads = {}
+    for r in meter.hourly_load(meter.read_lines(spark, folder)).collect():
+        loads.setdefault(r["file"], {})[r["hour"]] = r["load"]
+    expected = {}
+    one = dt.timedelta(hours=1)
+    for file, y in loads.items():
+        pairs = sorted(h for h in y if h - one in y)
+        train = pairs[: len(pairs) - math.ceil(len(pairs) / 5)]
+        if not train:
+            continue
+        xs, ys = [y[h - one] for h in train], [y[h] for h in train]
+        mx, my = sum(xs) / len(xs), sum(ys) / len(ys)
+        b = sum((x - mx) * (v - my) for x, v in zip(xs, ys)) / (sum((x - mx) ** 2 for x in xs) + 1)
+        for h in pairs[len(train):]:
+            expected[file, h] = (my + b * (y[h - one] - mx), y[h])
+        expected[file, max(y) + one] = (my + b * (y[max(y)] - mx), None)
+    got = {(r["file"], r["hour"]): (r["forecast_kw"], r["actual_kw"]) for r in meter.meter_load_forecast_fixed(spark, folder).collect()}
+    assert set(got) == set(expected) and len(got) > 3
+    for key, (forecast, actual) in expected.items():
+        assert abs(got[key][0] - forecast) < 1e-9 and got[key][1] == actual
