@@ -9,7 +9,7 @@ from laketide.llm import (
     chat, decontaminate, language, licenses, mixture, near_duplicates, passages, quality, ranking, secrets, surrogates,
     turn_repair, urls,
 )
-from laketide.llm.common import stored
+from laketide.session import shared_dir
 
 #: Hosts (with their subdomains) and folders whose pages are allowed or blocked.
 URL_RULES = [
@@ -43,10 +43,14 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The secrets of every document, from a ledger that scans each distinct content once."""
+def secret_scan(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """The secrets of every document, from a ledger that scans each distinct content once.
+
+    The ledger lasts: by default it lies in the shared folder, and a later run
+    scans only contents that no run has seen.
+    """
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    ledger = stored(secrets.scan_unseen(docs), "secret-ledger")
+    ledger = secrets.update_ledger(docs, ledger_path or f"{shared_dir(spark)}/secret-ledger")
     spans = F.col("spans")
     of = lambda *kinds: F.filter(spans, lambda s: s["kind"].isin(*kinds))
     return secrets.findings_by_version(docs, ledger).select(

@@ -1,10 +1,10 @@
 """License detection with a positional index of rare license words.
 
 Each license notice is indexed by its rarest words, as counted over the
-corpus. A text's license words are looked up in the index; where the rarest
-word of a notice stands, the notice's other rare words must stand at their
-relative positions. A notice found this way counts once its key phrase is
-there word by word.
+corpus. A text's rare license words are looked up in the index, and each says
+where a notice would begin; enough of the notice's rare words must agree on
+that place. A notice found this way counts once its key phrase is there word
+by word.
 """
 
 from __future__ import annotations
@@ -38,12 +38,15 @@ NOTICES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", 7),
     Notice("apache-2.0", "licensed under the apache license version 2 0", 8),
     Notice("gpl-3.0", "gnu general public license version 3", 6),
+    Notice("gpl-3.0", "gnu general public license as published by the free software foundation either version 3 of the license", 14),
     Notice("gpl-2.0", "gnu general public license version 2", 6),
+    Notice("gpl-2.0", "gnu general public license as published by the free software foundation either version 2 of the license", 14),
     Notice("lgpl", "gnu lesser general public license", 5),
     Notice("agpl", "gnu affero general public license", 5),
     Notice("mpl-2.0", "mozilla public license version 2 0", 6),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", 8),
     Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", 9),
+    Notice("isc", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted", 8),
     Notice("cc-by-nc-4.0", "cc by nc 4 0", 5),
     Notice("cc-by-sa-4.0", "cc by sa 4 0", 5),
     Notice("cc-by-4.0", "cc by 4 0", 4),
@@ -75,7 +78,13 @@ def find_licenses(docs: DataFrame, rarity: dict[str, float]) -> DataFrame:
     text counts as empty. Every place is reported, also where notices overlap.
     """
     rarest = lambda notice: sorted(enumerate(notice.words.split()), key=lambda p: (-rarity[p[1]], p[0]))[:RARE_WORDS]
-    anchors = sorted({rarest(n)[0][1] for n in PHRASES + NOTICES})
+
+    def openers(notice: Notice) -> list[tuple[int, str]]:
+        """The rarest words, so many that one of them stands in place wherever enough of all do."""
+        rare = rarest(notice)
+        return rare[: len(rare) - math.ceil(IN_PLACE * len(rare)) + 1]
+
+    anchors = sorted({w for n in PHRASES + NOTICES for _, w in openers(n)})
     rows = docs.select(F.struct(*docs.columns).alias("document"), license_words(text_or_empty()).alias("words"))
     rows = rows.select(
         "document", "words",
@@ -88,17 +97,18 @@ def find_licenses(docs: DataFrame, rarity: dict[str, float]) -> DataFrame:
     kind = "array<struct<start:bigint,label:string,share:double>>"
 
     def places(notice: Notice) -> Column:
-        (first, anchor), *others = rarest(notice)
+        rare = rarest(notice)
         text = notice.words.split()
         at = lambda start, i: F.when(start + i >= 0, F.get(words, start + i))
-        starts = F.transform(F.filter(postings, lambda p: p["word"] == anchor), lambda p: p["at"] - first)
+        begins = lambda i, word: F.transform(F.filter(postings, lambda p: p["word"] == word), lambda p: p["at"] - i)
+        starts = F.array_distinct(F.concat(*(begins(i, word) for i, word in openers(notice))))
 
         def fits(start: Column) -> Column:
-            aligned = sum((F.coalesce((at(start, i) == w).cast("int"), F.lit(0)) for i, w in others), F.lit(1))
+            aligned = sum((F.coalesce((at(start, i) == w).cast("int"), F.lit(0)) for i, w in rare), F.lit(0))
             phrase = F.lit(True)
             for i, w in enumerate(text[: notice.key]):
                 phrase = phrase & F.coalesce(at(start, i) == w, F.lit(False))
-            return (start >= 0) & (aligned >= IN_PLACE * (len(others) + 1)) & phrase
+            return (start >= 0) & (aligned >= IN_PLACE * len(rare)) & phrase
 
         def place(start: Column) -> Column:
             same = F.size(F.filter(F.zip_with(F.slice(words, start + 1, len(text)), F.array(*map(F.lit, text)), lambda a, b: a == b), lambda x: x))

@@ -8,6 +8,8 @@ probability with which it is sampled.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,10 +49,12 @@ def fit_cells(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     ``cells`` has one row per combination of the margins, ``targets`` a table
     (margin, target) for each margin. Targets are rescaled to sum to 1; a
     value without a target keeps the share it has. Returns the cells with
-    ``fitted``, the share each should have.
+    ``fitted``, the share each should have, and ``off``: how far the cell's
+    margins still were from their targets in the last round, as a share of these.
+    More than ``TOLERANCE`` there means that the targets contradict each other.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 1
-    now = stored(cells.withColumn("fitted", F.col("tokens") / F.lit(float(total))), "cells")
+    now = stored(cells.select("*", (F.col("tokens") / F.lit(float(total))).alias("fitted"), F.lit(0.0).alias("off")), "cells")
     goals = {}
     for margin, target in targets.items():
         whole = target.agg(F.sum("target")).first()[0] or 1.0
@@ -66,15 +70,21 @@ def fit_cells(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
             )
         now = stored(now, "cells")
         off = now.agg(F.max("off")).first()[0]
-        now = now.drop("off")
         if off is None or off <= TOLERANCE:
             break
     return now
 
 
-def mix(docs: DataFrame, temperatures: dict[str, float] | None = None, seed: int = 7) -> DataFrame:
+def mix(
+    docs: DataFrame, temperatures: dict[str, float] | None = None, seed: int = 7, targets: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Sampling probability and decision for every document.
 
+    ``targets`` may hold a table (margin, target) for each of ``source``,
+    ``lang`` and ``topic``; the others get tempered token shares. Targets that
+    contradict each other (each source in one language, say) raise a
+    ``ValueError`` if they were given, else a warning.
+
     Returns ``document`` (the row as it came), ``topic``, ``n_tokens``,
     ``probability`` and ``sampled``. Probabilities are in proportion to fitted
     over counted tokens of the document's cell, and the greatest is 1, so the
@@ -92,7 +102,14 @@ def mix(docs: DataFrame, temperatures: dict[str, float] | None = None, seed: int
     )
     cells = stored(rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")), "cells")
     powers = TEMPERATURES if temperatures is None else temperatures
-    fitted = fit_cells(cells, {m: tempered_targets(cells, m, powers[m]) for m in MARGINS})
+    given = targets or {}
+    fitted = fit_cells(cells, {m: given[m] if m in given else tempered_targets(cells, m, powers[m]) for m in MARGINS})
+    off = fitted.agg(F.max("off")).first()[0] or 0.0
+    if off > TOLERANCE:
+        message = f"the target weights cannot all be met: a share is still {off:.0%} from its target"
+        if given:
+            raise ValueError(message)
+        warnings.warn(message, stacklevel=2)
     ratio = F.when(F.col("tokens") > 0, F.col("fitted") / F.col("tokens")).otherwise(F.lit(0.0))
     most = fitted.agg(F.max(ratio)).first()[0] or 1.0
     weights = stored(

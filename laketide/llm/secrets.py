@@ -36,6 +36,7 @@ RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
 )
 SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string>>"
+LEDGER = f"blob binary, rules_version string, spans {SPANS}"
 
 
 def rules_version(rules: tuple[Rule, ...] = RULES) -> str:
@@ -83,10 +84,26 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: tup
     return blobs.select("blob", F.lit(version).alias("rules_version"), F.sort_array(spans).alias("spans"))
 
 
+def update_ledger(versions: DataFrame, path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Scan what the ledger table at ``path`` has not seen, append it there, and return the whole ledger.
+
+    The first run creates the table. Later ones scan new contents only, or all
+    again if the rules have changed.
+    """
+    spark = versions.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    known = None
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        known = spark.read.schema(LEDGER).parquet(path)
+    scan_unseen(versions, known, rules).write.mode("append").parquet(path)
+    # Two runs at the same time may both have scanned a content.
+    return spark.read.schema(LEDGER).parquet(path)
+
+
 def findings_by_version(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Every row of ``versions`` as ``document``, with the ``spans`` found in its content."""
     found = ledger.where((F.col("rules_version") == rules_version(rules)) & (F.size("spans") > 0))
-    found = stored(found.select("blob", "spans"), "secret-findings")
+    found = stored(found.select("blob", "spans").dropDuplicates(["blob"]), "secret-findings")
     rows = versions.select(
         F.struct(*versions.columns).alias("document"), F.unhex(F.sha2(text_or_empty(), 256)).alias("blob")
     )

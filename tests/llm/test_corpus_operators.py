@@ -266,3 +266,45 @@ def test_surrogates_with_a_very_long_domain_name(spark):
     text = "Write to x@" + "a." * 200_000 + "com now"
     row = surrogates.replace_personal_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), "key").first()
     assert row["kinds"] == "email:1" and row["text"].endswith(".example.org now")
+
+
+def test_licenses_with_changed_rare_words(spark):
+    # Made-up files with usual license headers; in the last, words outside of the key phrase are replaced.
+    isc = "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"
+    gpl = "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or later"
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+    texts = [isc, gpl, mit] + [mit.replace(w, "thing") for w in ("obtaining", "associated", "documentation", "files", "person")] + ["the general public"] * 40
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["document"]["doc_id"]: {n["label"] for n in r["notices"]} for r in licenses.find_licenses(docs, licenses.word_rarity(docs)).collect()}
+    assert [got[i] for i in range(8)] == [{"isc"}, {"gpl-3.0"}] + [{"mit"}] * 6
+    assert not any(got[i] for i in range(8, len(texts)))
+
+
+def test_ledger_lasts_between_runs(spark, tmp_path):
+    # Made-up credentials.
+    path = str(tmp_path / "ledger")
+    versions = lambda *texts: spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    size = lambda: spark.read.parquet(path).count()
+    secrets.update_ledger(versions("password = abcdef123", "clean", "clean", None), path)
+    assert size() == 3
+    secrets.update_ledger(versions("clean", "password = abcdef123"), path)
+    assert size() == 3
+    docs = versions("token: zzzzzzz9", "clean", "password = abcdef123")
+    ledger = secrets.update_ledger(docs, path)
+    assert size() == 4
+    found = {r["document"]["doc_id"]: len(r["spans"]) for r in secrets.findings_by_version(docs, ledger.union(ledger)).collect()}
+    assert found == {0: 1, 1: 0, 2: 1}
+    secrets.update_ledger(docs, path, secrets.RULES[:1])  # other rules: everything again
+    assert size() == 7
+
+
+def test_mixing_to_given_targets(spark):
+    rows = [(i, "w " * 50, "en" if i % 4 else "de", f"s{i % 2}") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    target = lambda name, shares: spark.createDataFrame(list(shares.items()), f"{name} string, target double")
+    mixed = mixture.mix(docs, targets={"source": target("source", {"s0": 0.8, "s1": 0.2})})
+    expected = {r["source"]: r["n"] for r in mixed.groupBy("document.source").agg(F.sum(F.col("n_tokens") * F.col("probability")).alias("n")).collect()}
+    assert abs(expected["s0"] / sum(expected.values()) - 0.8) < 0.001
+    # "de" occurs in s0 only, so it cannot have more than that source.
+    with pytest.raises(ValueError, match="target"):
+        mixture.mix(docs, targets={"source": target("source", {"s0": 0.2, "s1": 0.8}), "lang": target("lang", {"de": 0.7, "en": 0.3})})
