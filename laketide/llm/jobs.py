@@ -9,6 +9,7 @@ from laketide.llm import (
     chat, decontaminate, language, licenses, mixture, near_duplicates, passages, quality, ranking, secrets, surrogates,
     turn_repair, urls,
 )
+from laketide.llm.common import stored
 from laketide.session import shared_dir
 
 #: Hosts (with their subdomains) and folders whose pages are allowed or blocked.
@@ -34,10 +35,11 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document stand in passages of the benchmark, and of which items."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = decontaminate.find_benchmark(docs, _table(spark, tables_dir, "benchmark"))
+    index = stored(decontaminate.index_documents(docs), "word-index")
+    found = decontaminate.search_index(index, _table(spark, tables_dir, "benchmark"))
     hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return found.select(
-        "document.doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"),
         F.size("near_items").cast("bigint").alias("n_near_items"),
     )

@@ -308,3 +308,19 @@ def test_mixing_to_given_targets(spark):
     # "de" occurs in s0 only, so it cannot have more than that source.
     with pytest.raises(ValueError, match="target"):
         mixture.mix(docs, targets={"source": target("source", {"s0": 0.2, "s1": 0.8}), "lang": target("lang", {"de": 0.7, "en": 0.3})})
+
+
+def test_index_gives_what_a_single_search_finds(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(decontaminate, "SHARD_BYTES", 1000)  # several segments
+    items = [(1, " ".join(texts[0].split()[20:60])), (2, "one"), (3, " ".join(texts[3].split()[5:30])), (4, None), (5, "w1 " + " ".join(texts[11].split()[100:112]))]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    columns = ["n_words", "spans", "items", "near_items"]
+    key = lambda r: (r[0], str(r))
+    expected = sorted(decontaminate.find_benchmark(docs, benchmark).select("document.doc_id", *columns).collect(), key=key)
+    index = decontaminate.index_documents(docs.repartition(3)).persist()
+    assert index.where("word is null").count() > 3
+    for block_words in (1_000_000, 10):  # the benchmark in one block, and in several
+        got = decontaminate.search_index(index, benchmark, block_words=block_words).select("doc_id", *columns)
+        assert sorted(got.collect(), key=key) == expected
+    assert decontaminate.search_index(index, benchmark.limit(0)).where("size(items) > 0").count() == 0
+    assert decontaminate.search_index(decontaminate.index_documents(docs.limit(0)), benchmark).count() == 0
