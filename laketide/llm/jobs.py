@@ -10,7 +10,7 @@ from laketide.llm import (
     turn_repair, urls,
 )
 from laketide.llm.common import stored
-from laketide.session import shared_dir
+from laketide.session import new_path
 
 #: Hosts (with their subdomains) and folders whose pages are allowed or blocked.
 URL_RULES = [
@@ -48,11 +48,12 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
     """The secrets of every document, from a ledger that scans each distinct content once.
 
-    The ledger lasts: by default it lies in the shared folder, and a later run
-    scans only contents that no run has seen.
+    With ``ledger_path``, the ledger lasts there, and a later run scans only
+    contents that no run has seen. Without it, a new ledger is begun and the
+    whole table is scanned.
     """
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    ledger = secrets.update_ledger(docs, ledger_path or f"{shared_dir(spark)}/secret-ledger")
+    ledger = secrets.update_ledger(docs, ledger_path or new_path(spark, "secret-ledger"))
     spans = F.col("spans")
     of = lambda *kinds: F.filter(spans, lambda s: s["kind"].isin(*kinds))
     return secrets.findings_by_version(docs, ledger).select(
