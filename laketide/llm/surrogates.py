@@ -3,7 +3,8 @@
 The same entity gets the same surrogate in every document, and different
 entities get different ones: surrogates are drawn from a keyed hash, and an
 entity whose surrogate is taken, or is itself an entity of the corpus, draws
-again.
+again. Given and family names are entities of their own, so that "Frau Anna
+Schmidt", "Frau Schmidt" and a later "Schmidt" stay one family.
 """
 
 from __future__ import annotations
@@ -27,19 +28,32 @@ SYLLABLES = {
     "latin": ("bar", "den", "fal", "gor", "hol", "kem", "lan", "mor", "nes", "pol", "ran", "sel", "tam", "vel", "win", "zor"),
     "cyrillic": ("бар", "ден", "фал", "гор", "хол", "кем", "лан", "мор", "нес", "пол", "ран", "сел", "там", "вел", "вин", "зор"),
 }
+#: Common given names, after which a capitalised name is a person's also without a title.
+KNOWN_NAMES = {
+    "male": ("Alexander", "Andreas", "Antonio", "Carlos", "Charles", "Christian", "Christopher", "Daniel", "David", "Francisco", "François",
+             "Hans", "James", "Jean", "John", "José", "Juan", "Jürgen", "Klaus", "Luis", "Manuel", "Mark", "Michael", "Michel", "Miguel", "Paul",
+             "Peter", "Philippe", "Pierre", "Robert", "Stefan", "Steven", "Thomas", "William", "Wolfgang"),
+    "female": ("Ana", "Andrea", "Anna", "Anne", "Barbara", "Carmen", "Catherine", "Claudia", "Dolores", "Elizabeth", "Eva", "Françoise",
+               "Isabel", "Isabelle", "Jennifer", "Jessica", "Karin", "Katharina", "Laura", "Linda", "Maria", "María", "Marie", "Mary", "Monika",
+               "Nathalie", "Patricia", "Petra", "Sabine", "Sarah", "Susan", "Susanne", "Sylvie", "Ursula"),
+}
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 #: A part of a name, with apostrophes and hyphens but without a possessive s, and with words like "von" before it.
 _NAME = r"(?:(?:von|van|der|den|de|del|la|du|di|da) ){0,2}(?=\p{Lu}['’]?\p{L})\p{Lu}\p{L}*+(?:['’-](?!s(?!\p{L}))\p{L}++){0,3}"
+_KNOWN = "(?:" + "|".join(n for names in KNOWN_NAMES.values() for n in names) + ")"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)++",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\w)"
     # Other countries group digits differently: after a plus sign, any groups with eight digits or more.
-    r"|(?<![\w+])\+(?=(?:[ ./()-]{0,2}\d){8})\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,5}(?:[ ./-]?\d{2,8}){1,5}(?!\w)",
+    r"|(?<![\w+])\+(?=(?:[ ./()-]{0,2}\d){8})\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,5}(?:[ ./-]?\d{2,8}){1,5}(?!\w)"
+    # Within a country: a leading zero, then groups with nine to twelve digits in all.
+    r"|(?<![\w+.,/-])(?=(?:[ /()-]?\d){9,12}(?![ /-]?\d))\(?0\d{1,4}\)?[ /-]\d{3,8}(?:[ -]\d{2,4}){0,3}(?!\w)",
     "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){3}(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
-    "person": rf"(?<!\w)(?:{_TITLE})\.? {_NAME}(?: {_NAME}){{0,3}}",
+    "person": rf"(?<!\w)(?:(?:{_TITLE})\.?|{_KNOWN}) {_NAME}(?: {_NAME}){{0,3}}",
 }
+_TITLED = rf"^(?:{_TITLE})\.? "
 ENTITY = "(?U)" + "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 
@@ -69,14 +83,13 @@ def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column
         )), "")
 
     country = F.regexp_extract(entity, r"^(\+\d{1,3}(?=[ .-])[ .-]?)?", 0)
-    title = F.regexp_extract(entity, rf"^(?:{_TITLE})\.? ", 0)
-    female = F.regexp_replace(title, r"\.? $", "").isin(*TITLES["female"])
 
-    def person(script: str) -> Column:
-        given = F.when(female, pick(GIVEN_NAMES[script, "female"], F.lit(0))).otherwise(pick(GIVEN_NAMES[script, "male"], F.lit(0)))
-        family = F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), longer + 4), lambda i: pick(SYLLABLES[script], i)), ""))
-        two = F.size(F.split(F.substr(entity, F.length(title) + 1), " ")) > 1
-        return F.concat(title, F.when(two, F.concat(given, F.lit(" "))).otherwise(F.lit("")), family)
+    def by_script(values) -> Column:
+        return F.when(entity.rlike(r"\p{IsCyrillic}"), values("cyrillic")).otherwise(values("latin"))
+
+    several = lambda values, least: F.transform(F.sequence(F.lit(1), longer + least), lambda i: pick(values, i))
+    family = by_script(lambda script: F.initcap(F.array_join(several(SYLLABLES[script], 4), "")))
+    given = lambda gender: by_script(lambda script: F.array_join(several(GIVEN_NAMES[script, gender], 1), "-"))
 
     local = F.concat(F.substring_index(entity, "@", 1), F.repeat(F.lit("x"), longer))
     network = F.when(longer == 0, F.lit(10)).otherwise(F.pmod(number(F.lit(0)), F.lit(16)) + 240)  # private, then reserved
@@ -85,29 +98,41 @@ def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column
                                          F.pmod(number(F.lit(14)), F.lit(1000)).cast("string"), F.lit(".example.org")))
         .when(kind == "phone", F.concat(country, same_format(F.substr(entity, F.length(country) + 1))))
         .when(kind == "ip", F.concat_ws(".", network.cast("string"), *(F.pmod(number(F.lit(i)), F.lit(256)).cast("string") for i in (1, 2, 3))))
-        .when(kind == "person", F.when(entity.rlike(r"\p{IsCyrillic}"), person("cyrillic")).otherwise(person("latin")))
+        .when(kind == "family", family).when(kind == "male", given("male")).when(kind == "female", given("female"))
         .otherwise(same_format(entity))
     )
 
 
+def name_parts(entity: Column, kind: Column) -> Column:
+    """What gets surrogates of its own: each name of a person (``kind`` family, male or female), or else the entity."""
+    title = F.regexp_extract(entity, _TITLED, 0)
+    names = all_matches(F.substr(entity, F.length(title) + 1), f"(?U){_NAME}")
+    female = F.when(title != "", F.regexp_replace(title, r"\.? $", "").isin(*TITLES["female"])).otherwise(F.get(names, 0).isin(*KNOWN_NAMES["female"]))
+    part = lambda name, kind: F.struct(name.alias("name"), kind.alias("kind"))
+    persons = F.transform(names, lambda n, i: part(n, F.when(i == F.size(names) - 1, "family").when(female, "female").otherwise("male")))
+    return F.when(kind == "person", persons).otherwise(F.array(part(entity, kind)))
+
+
 def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``entity``, ``kind`` and a ``surrogate`` that no other entity has, for distinct ``entity`` rows.
+    """``name``, ``kind`` and a ``surrogate`` that nothing else has, for distinct rows of ``name`` and ``kind``.
 
-    Entities that differ only in letter case are one and share a surrogate.
+    Names that differ only in letter case are one and share a surrogate.
     """
-    entities = entities.select(F.lower("entity").alias("name"), "entity")
-    names = entities.groupBy("name").agg(F.min("entity").alias("entity"))
-    now = names.select("name", "entity", kind_of(F.col("entity")).alias("kind"), F.lit(0).alias("attempt"))
+    entities = entities.select(F.lower("name").alias("lower"), "name", "kind")
+    now = entities.groupBy("lower", "kind").agg(F.min("name").alias("name"), F.lit(0).alias("attempt"))
+    names = stored(now.select("lower").distinct(), "real-names")
     while True:
-        now = stored(now.withColumn("surrogate", surrogate(F.col("entity"), F.col("kind"), F.col("attempt"), key)), "surrogates")
-        order = Window.partitionBy(F.lower("surrogate")).orderBy("attempt", "name")
-        real = names.select(F.col("name").alias("real")).distinct()
-        again = now.select("name", F.lower("surrogate").alias("real"), (F.row_number().over(order) > 1).alias("taken"))
-        again = again.where("taken").select("name").union(again.join(real, "real", "left_semi").select("name")).distinct()
+        now = stored(now.withColumn("surrogate", surrogate(F.col("name"), F.col("kind"), F.col("attempt"), key)), "surrogates")
+        order = Window.partitionBy(F.lower("surrogate")).orderBy("attempt", "lower", "kind")
+        real = names.select(F.col("lower").alias("real"))
+        again = now.select("lower", "kind", F.lower("surrogate").alias("real"), (F.row_number().over(order) > 1).alias("taken"))
+        again = again.where("taken").select("lower", "kind").union(again.join(real, "real", "left_semi").select("lower", "kind")).distinct()
         again = stored(again.withColumn("clash", F.lit(1)), "surrogate-clashes")
         if again.isEmpty():
-            return entities.join(now.select("name", "kind", "surrogate"), "name").select("entity", "kind", "surrogate")
-        now = now.join(again, "name", "left").select("name", "entity", "kind", (F.col("attempt") + F.coalesce("clash", F.lit(0))).alias("attempt"))
+            return entities.join(now.select("lower", "kind", "surrogate"), ["lower", "kind"]).select("name", "kind", "surrogate")
+        now = now.join(again, ["lower", "kind"], "left").select(
+            "lower", "kind", "name", (F.col("attempt") + F.coalesce("clash", F.lit(0))).alias("attempt")
+        )
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -115,7 +140,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Returns ``document`` (the row as it came), ``text`` with surrogates,
     ``n_entities`` and ``kinds`` (how many of each kind, by kind). Null texts
-    stay null; texts without personal data are returned as they are.
+    stay null; texts without personal data are returned as they are. The names of
+    a person are replaced wherever else the text has them, too; these places
+    are not counted.
     """
     text = text_or_empty()
     documents = docs.select(F.struct(*docs.columns).alias("document"), text.alias("text"))
@@ -124,21 +151,32 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         documents.where(F.col("text").rlike(ENTITY))
         .select("document", F.unhex(F.sha2("text", 256)).alias("content"), all_matches(F.col("text"), ENTITY).alias("entities")), "personal-data",
     )
-    listed = found.select("content", F.explode("entities").alias("entity")).distinct()
-    drawn = stored(draw_surrogates(listed.select("entity").distinct(), key), "surrogate-names")
-    replaced = stored(
-        listed.join(drawn, "entity").groupBy("content").agg(
-            F.map_from_entries(F.collect_list(F.struct("entity", F.struct("surrogate", "kind")))).alias("names")
-        ), "replacements",
-    )
+    listed = found.select("content", F.explode("entities").alias("entity")).distinct().withColumn("kind", kind_of(F.col("entity")))
+    listed = listed.select("content", "entity", F.col("kind").alias("of"), F.posexplode(name_parts(F.col("entity"), F.col("kind"))).alias("i", "part"))
+    listed = stored(listed.select("content", "entity", "of", "i", "part.*"), "name-parts")
+    drawn = stored(draw_surrogates(listed.select("name", "kind").distinct(), key), "surrogate-names")
+    part = F.struct("i", "surrogate", "name", "kind")
+    whole = listed.join(drawn, ["name", "kind"]).groupBy("content", "entity", "of").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    title = F.when(F.col("of") == "person", F.regexp_extract("entity", _TITLED, 0)).otherwise("")
+    entry = F.struct("entity", F.struct(
+        F.concat(title, F.array_join("parts.surrogate", " ")).alias("surrogate"), F.col("of").alias("kind")
+    ))
+    replaced = stored(whole.groupBy("content").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("names"),
+        F.array_distinct(F.flatten(F.collect_list(F.when(F.col("of") == "person", F.col("parts"))))).alias("persons"),
+    ), "replacements")
     rows = found.join(replaced, "content")
     text, names = F.col("document.text").cast("string"), F.col("names")
     entities = F.col("entities")
     between = F.zip_with(F.split(text, ENTITY, -1), entities, lambda gap, e: F.concat(gap, F.coalesce(names[e]["surrogate"], F.lit(""))))
+    # Later in the text, a person may be named without a title. No surrogate is a real name, so none is replaced again.
+    again = F.aggregate("persons", F.array_join(between, ""), lambda text, p: F.regexp_replace(
+        text, F.concat(F.lit(r"(?U)(?<![\w@.-])\Q"), p["name"], F.lit(r"\E(?![\w@])")), p["surrogate"]
+    ))
     kinds = F.array_sort(F.transform(entities, lambda e: names[e]["kind"]))
     counts = F.transform(F.array_distinct(kinds), lambda k: F.concat_ws(":", k, F.size(F.filter(kinds, lambda x: x == k))))
     changed = rows.select(
-        "document", F.array_join(between, "").alias("text"), F.size(entities).cast("bigint").alias("n_entities"),
+        "document", again.alias("text"), F.size(entities).cast("bigint").alias("n_entities"),
         F.array_join(counts, ",").alias("kinds"),
     )
     clean = documents.where(~F.col("text").rlike(ENTITY)).select(

@@ -222,9 +222,22 @@ def test_surrogates_for_phones_and_names_of_many_forms(spark):
     assert not any(x in row["text"] for x in ("1234567", "23 45", "345 678", "Neil", "Lena", "Berg", "Ruiz", "Gil", "Smith"))
 
 
+def test_surrogates_keep_persons_and_families_together(spark):
+    """Names and numbers are made up for the test."""
+    text = "Frau Anna Schmidt met Herr Karl Braun. Frau Schmidt said that Schmidt, Karl and Anna Schmidt know Mary Braun. Call 030 1234567 or 020 7946 0018."
+    docs = spark.createDataFrame([(1, text), (2, "Herr Schmidt came; schmidts did not, on 01.02.2024 at 0.123 456789")], "doc_id bigint, text string")
+    got = {r["document"]["doc_id"]: r["text"] for r in surrogates.replace_personal_data(docs, "k").collect()}
+    assert not any(x in got[1] for x in ("Anna", "Schmidt", "Karl", "Braun", "Mary", "1234567", "7946"))
+    words = got[1].replace(",", "").replace(".", "").split()
+    anna, schmidt, karl, braun = words[1], words[2], words[5], words[6]
+    assert words[3:5] == ["met", "Herr"] and len({anna, schmidt, karl, braun}) == 4
+    assert words[7:19] == ["Frau", schmidt, "said", "that", schmidt, karl, "and", anna, schmidt, "know", words[17], braun]
+    assert got[2] == f"Herr {schmidt} came; schmidts did not, on 01.02.2024 at 0.123 456789"
+
+
 def test_surrogate_names_never_run_out(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": ("bar",), "cyrillic": ("бар",)})
-    names = spark.createDataFrame([("Mr Jones",), ("Mr Smith",), ("Mr Miller",)], "entity string")
+    names = spark.createDataFrame([("Jones", "family"), ("Smith", "family"), ("Miller", "family")], "name string, kind string")
     assert surrogates.draw_surrogates(names, "k").select("surrogate").distinct().count() == 3
 
 
