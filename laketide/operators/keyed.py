@@ -46,7 +46,7 @@ class TableSpec:
 
     @property
     def identity(self) -> tuple[str, ...]:
-        return tuple(self.partition_by) + tuple(self.keys)
+        return tuple(dict.fromkeys([*self.partition_by, *self.keys]))
 
     @property
     def bucket_count(self) -> int:

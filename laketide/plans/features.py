@@ -8,7 +8,7 @@ message key. The joins pair them by user_id in the four ways of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laketide.functions.avro import decode_avro, duckdb_decode_sql, encode_avro
@@ -159,6 +159,28 @@ def enrich_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joins.join_latest(probes, updates, "user_id", ["ts", "p", "o"], ["feature1"], "ts")
 
 
+def user_feature_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each table2 message, its user's table1 messages of the day and of the week before it, counted and averaged.
+
+    Time is cut into weeks, and table1 messages also count in the week after
+    their own, so that a user's whole history never meets in one task.
+    """
+    day = 86_400_000_000
+    d = decode_features(read_topic(spark, table_path(tables_dir, "feature_msgs"), FEATURE_TOPICS)).where("user_id is not null")
+    d = d.withColumns({"t": F.unix_micros("kafka_timestamp"), "past": F.col("topic") == "table1"})
+    week = F.floor(F.col("t") / (7 * day))
+    d = d.withColumn("week", F.explode(F.when(F.col("past"), F.array(week, week + 1)).otherwise(F.array(week))))
+    value = F.when(F.col("past"), F.col("feature"))
+    within = lambda days: Window.partitionBy("user_id", "week").orderBy("t").rangeBetween(1 - days * day, 0)
+    counted = lambda days: F.count(F.when(F.col("past"), 1)).over(within(days))
+    windows = d.select(
+        "kafka_partition", "kafka_offset", "kafka_timestamp", "user_id", F.col("feature").alias("feature2"),
+        counted(1).alias("count_day"), F.avg(value).over(within(1)).alias("mean_day"),
+        counted(7).alias("count_week"), F.avg(value).over(within(7)).alias("mean_week"), "past",
+    )
+    return windows.where("not past").drop("past")
+
+
 def asof_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per table2 message with its user's latest table1 feature so far."""
     return enrich_latest(spark, tables_dir).select(

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from laketide.catalog import list_tables
 from laketide.functions.avro import decode_avro, duckdb_decode_sql
 from laketide.functions.json_codec import decode_json
+from laketide.functions.meter import READINGS
 from laketide.operators.keyed import TableSpec, precombine, split_valid
 from laketide.operators.transforms import flatten, tap
 from laketide.plans import features, meter, reddit
@@ -135,9 +136,56 @@ def list_reddit_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return list_tables(spark, REDDIT_DB)
 
 
+_ACTIVITY = """
+SELECT subreddit, date_from_unix_date(CAST(floor(created_utc / 86400) AS INT)) AS day, nullif(author, '[deleted]') AS author, is_post
+FROM (SELECT subreddit, created_utc, author, true AS is_post FROM reddit_db.reddit_posts
+      UNION ALL SELECT subreddit, created_utc, author, false AS is_post FROM reddit_db.reddit_comments)
+"""
+_COUNTS = "count_if(is_post) AS posts, count_if(NOT is_post) AS comments, count(DISTINCT author) AS authors"
+# Grouping sets of an empty table have no grand total, so it is a query of its own.
+ACTIVITY_ROLLUP = f"""
+WITH activity AS ({_ACTIVITY})
+SELECT CASE grouping_id(subreddit, day) WHEN 0 THEN 'subreddit_day' WHEN 1 THEN 'subreddit' ELSE 'day' END AS level,
+       subreddit, day, {_COUNTS}
+FROM activity GROUP BY GROUPING SETS ((subreddit, day), (subreddit), (day))
+UNION ALL SELECT 'total', NULL, NULL, {_COUNTS} FROM activity
+"""
+
+
+def activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, comments and contributors per subreddit and day, with subtotals, from the published tables."""
+    list_reddit_tables(spark, tables_dir)
+    return spark.sql(ACTIVITY_ROLLUP)
+
+
 # ------------------------------------------------------------ meter topic
 
 
+METER_READINGS = TableSpec(
+    name="lakehouse.meter_readings", keys=("Date", "Time"), order_by=("kafka_timestamp", "kafka_offset", "kafka_partition"), partition_by=("Date",)
+)
+
+
+def start_meter_to_table(
+    spark: SparkSession, messages: DataFrame, checkpoint: str, quarantine: str, trigger: str = "120 seconds", spec: TableSpec = METER_READINGS
+) -> StreamingQuery:
+    """Keep one current reading per minute in a table; later messages correct earlier ones.
+
+    Readings with neither a date nor a time go to ``quarantine``.
+    """
+    return jobs.start_table_stream(spark, meter.current_readings(messages), spec, checkpoint, trigger, quarantine)
+
+
+def meter_readings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of current meter readings after streaming the whole meter topic into it."""
+    forget_table(spark, METER_READINGS)
+    stream = read_topic(spark, _path(tables_dir, "meter_msgs"), stream=True)
+    sinks.run_to_end(start_meter_to_table(
+        spark, stream, new_path(spark, "checkpoint-meter-readings"), new_path(spark, "quarantine-meter-readings"), "available_now"
+    ))
+    return read_keyed(spark, METER_READINGS).select("kafka_timestamp", "Date", "Time", *READINGS)
+
+
 def start_meter_to_files(
     spark: SparkSession, messages: DataFrame, path: str, checkpoint: str, trigger: str = "10 seconds"
 ) -> StreamingQuery:

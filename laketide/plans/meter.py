@@ -27,7 +27,7 @@ from laketide.functions.meter import (
     split_fields,
     to_number,
 )
-from laketide.operators.sequences import running_max_before
+from laketide.operators.sequences import previous_row, running_max_before
 from laketide.schemas import POWER_CONSUMPTION_AVRO, SCHEMA_IDS
 from laketide.session import cut_lineage
 from laketide.sources.topics import read_topic
@@ -222,6 +222,17 @@ def decode_meter(messages: DataFrame) -> DataFrame:
     return d.select(F.col("timestamp").alias("kafka_timestamp"), *cols)
 
 
+def current_readings(messages: DataFrame) -> DataFrame:
+    """Meter messages as rows of a table: metadata, then Date as a date, Time and the seven readings as numbers."""
+    r = messages.withColumn("r", decode_avro("value", POWER_CONSUMPTION_AVRO))
+    intensity = F.coalesce("r.Global_intensity.member0", F.col("r.Global_intensity.member1").cast("double"))
+    return r.select(
+        F.col("timestamp").alias("kafka_timestamp"), F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
+        normalize_date(F.col("r.Date")).cast("date").alias("Date"), F.col("r.Time").alias("Time"),
+        *(intensity.alias(name) if name == "Global_intensity" else F.col(f"r.{name}").alias(name) for name in READINGS),
+    )
+
+
 def normalize_meter_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct Date text of the meter topic with its ISO form."""
     msgs = read_topic(spark, table_path(tables_dir, "meter_msgs"))
@@ -394,6 +405,28 @@ def meter_load_forecast(spark: SparkSession, tables_dir: str, holdout_hours: int
     return forecast.join(holdout, "file", "left")
 
 
+def meter_minute_series(spark: SparkSession, tables_dir: str, longest_gap: int = 1440) -> DataFrame:
+    """An even series of each meter's minutes, with gaps of up to ``longest_gap`` minutes bridged by straight lines."""
+    readings = accepted_readings(read_lines(spark, tables_dir)).withColumn("t", reading_time(F.col("Date"), F.col("Time")))
+    minute = F.floor(F.unix_seconds("t") / 60)
+    values = F.struct(F.col("Global_active_power").alias("active_kw"), F.col("Voltage").alias("voltage"))
+    minutes = readings.where("t is not null").groupBy("file", minute.alias("minute")).agg(F.max_by(values, "line_no").alias("now"))
+    series = previous_row(minutes, ["file"], "minute", ["minute", "now"], "before", chunk=100_000)
+    gap = F.coalesce(F.col("minute") - F.col("before.minute") - 1, F.lit(0))
+    bridged = F.when(gap <= longest_gap, gap).otherwise(0).cast("int")
+    # Step 0 is the reading itself, step k the k-th minute of the gap before it.
+    steps = series.select("*", bridged.alias("gap"), F.explode(F.sequence(F.lit(0), bridged)).alias("step"))
+    share = F.col("step") / (F.col("gap") + 1)
+    value = lambda name: F.when(F.col("step") == 0, F.col(f"now.{name}")).otherwise(
+        F.col(f"before.now.{name}") + (F.col(f"now.{name}") - F.col(f"before.now.{name}")) * share
+    ).alias(name)
+    at = F.when(F.col("step") == 0, F.col("minute")).otherwise(F.col("before.minute") + F.col("step"))
+    return steps.select(
+        "file", F.timestamp_seconds(at * 60).alias("minute"), value("active_kw"), value("voltage"),
+        F.when(F.col("step") == 0, 0).otherwise(F.col("gap")).alias("gap_minutes"),
+    )
+
+
 def meter_load_forecast_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each meter's load, forecast from the hour before by a line fitted to its earlier hours.
 
