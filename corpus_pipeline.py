@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketide.llm import decontaminate, mixture, near_duplicates, quality, secrets
-from laketide.llm.common import stored, without
+from laketide.llm.common import PLAIN_WORD, stored, without
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, those without text among them."""
     trusted = quality.trusted_documents(spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return quality.judge(docs, quality.fit_log_ratios(docs, trusted)).where("kept").select("document.*")
 
@@ -31,13 +31,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that contain a passage of the benchmark."""
+    """Drop the documents that contain a passage of the benchmark.
+
+    Items shorter than a passage are left out: a few common words in a row say
+    nothing about where a document comes from. Null texts contain nothing.
+    """
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    benchmark = benchmark.where(F.regexp_count("text", F.lit(PLAIN_WORD)) >= decontaminate.WINDOW)
     return decontaminate.find_benchmark(docs, benchmark).where(F.size("spans") == 0).select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace every secret by a mark; all documents stay."""
+    """Replace every secret by a mark; all documents stay, and null texts stay null."""
     ledger = stored(secrets.scan_unseen(docs), "secret-ledger")
     found = secrets.findings_by_version(docs, ledger)
     text = secrets.redacted(F.col("document.text"), F.col("spans"))

@@ -22,7 +22,7 @@ from laketide.plans import features, meter, reddit
 from laketide.schemas import COMMENT, METADATA_COLUMNS, POST, TEST_TOPIC_AVRO
 from laketide.session import new_path
 from laketide.sinks.tables import create_keyed_table, forget_table, read_keyed, replace_keyed
-from laketide.sources.topics import read_topic
+from laketide.sources.topics import read_files, read_topic
 from laketide.streaming import jobs, sinks
 
 REDDIT_DB = "reddit_db"
@@ -238,7 +238,7 @@ def meter_files_to_keyed_table(
     power, partition Date)."""
     folder = new_path(spark, "meter-files")
     meter_topic_to_files(spark, tables_dir, folder)
-    rows = spark.read.parquet(folder).limit(limit)
+    rows = read_files(spark, folder).limit(limit)
     spec = TableSpec(
         name=name, keys=("Global_active_power",), order_by=("Global_reactive_power",), partition_by=("Date",)
     )

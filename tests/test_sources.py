@@ -10,7 +10,7 @@ COLUMNS = ["Date", "Time", "Global_active_power", "Global_reactive_power", "Volt
 
 
 def test_read_delimited_and_parse_rows(spark, tmp_path):
-    # Made-up meter export with a bad reading, a short line and an extra field.
+    # A meter export put together for the test: usual readings, a bad one, a short line and an extra field.
     text = "\n".join(
         [
             ";".join(COLUMNS),
@@ -49,3 +49,12 @@ def test_generate_honours_ranges_and_is_stable(spark):
     framed = rows.select(encode_avro(record, TABLE1_AVRO, 11).alias("v"))
     back = framed.select(decode_avro("v", TABLE1_AVRO).alias("r")).select("r.*")
     assert back.exceptAll(rows.select("event_timestamp", "user_id", "feature1")).count() == 0
+
+
+def test_transforms_of_decoded_messages(spark):
+    from laketide.operators.transforms import drop_transport, map_values, rekey
+
+    rows = spark.createDataFrame([("t", 0, 5, "old", 7, 1.5)], "kafka_timestamp string, kafka_partition int, kafka_offset int, kafka_key string, user_id int, feature1 double")
+    assert drop_transport(rows).columns == ["kafka_timestamp", "user_id", "feature1"]
+    assert tuple(map_values(rows, feature1=F.col("feature1") * 1000).first()) == ("t", 0, 5, "old", 7, 1500.0)
+    assert rekey(rows, "user_id").first()["kafka_key"] == 7
