@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketide.functions.json_codec import decode_json, json_object, mistyped
+from laketide.functions.json_paths import field_kinds
 from laketide.operators.sequences import previous_value, running_max_before
 from laketide.schemas import COMMENT, POST
 from laketide.sources.topics import read_topic, utc_day
@@ -149,6 +150,11 @@ FROM d GROUP BY topic, "partition"
 """
 
 
+def topic_schema_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of the JSON topics, at any depth, with the narrowest type that takes all its values."""
+    return field_kinds(all_messages(spark, tables_dir, ["comment_msgs", "post_msgs"]))
+
+
 def _comment_fit(field: str, kind: str) -> str:
     """DuckDB text: 1 when ``field`` holds a non-null value its type cannot take."""
     t = f"json_type(j, '$.{field}')"
