@@ -34,6 +34,8 @@ SLOP = 3
 BLOCK_WORDS = 1_000_000
 #: Documents are indexed in shards of about this many bytes of text.
 SHARD_BYTES = 16_000_000
+#: Segments of a stored index are smaller, since it has every word and not only those of a benchmark.
+SEGMENT_BYTES = 6_000_000
 #: Lower-cases A-Z, keeps a-z, 0-9 and non-ASCII bytes, and turns the rest into spaces.
 WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256)
@@ -224,7 +226,7 @@ INDEX = "segment string, word binary, places array<int>, doc_ids array<bigint>"
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sizes = lambda batch: pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    for number, batch in enumerate(shards(batches, sizes, SHARD_BYTES)):
+    for number, batch in enumerate(shards(batches, sizes, SEGMENT_BYTES)):
         numbers: defaultdict[bytes, int] = defaultdict()
         numbers.default_factory = numbers.__len__
         ids = [np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)) for words in map(words_of, batch.column("text").to_pylist())]
@@ -252,7 +254,7 @@ def index_documents(docs: DataFrame) -> DataFrame:
     """The positional index of ``docs`` (``doc_id``, ``text``), to be written as a table and searched any number of times.
 
     It has a row for each word of each segment, which is a group of documents
-    of about ``SHARD_BYTES``: the ``places`` of the word, counted through the
+    of about ``SEGMENT_BYTES``: the ``places`` of the word, counted through the
     segment. One more row, without a word, lists the segment's documents.
     """
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(_index, INDEX)

@@ -324,7 +324,7 @@ def test_mixing_to_given_targets(spark):
 
 
 def test_index_gives_what_a_single_search_finds(spark, docs, texts, monkeypatch):
-    monkeypatch.setattr(decontaminate, "SHARD_BYTES", 1000)  # several segments
+    monkeypatch.setattr(decontaminate, "SEGMENT_BYTES", 1000)  # several segments
     items = [(1, " ".join(texts[0].split()[20:60])), (2, "one"), (3, " ".join(texts[3].split()[5:30])), (4, None), (5, "w1 " + " ".join(texts[11].split()[100:112]))]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     columns = ["n_words", "spans", "items", "near_items"]
