@@ -47,11 +47,11 @@ PATTERNS = {
     # Other countries group digits differently: after a plus sign, any groups with eight digits or more.
     r"|(?<![\w+])\+(?=(?:[ ./()-]{0,2}\d){8})\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,5}(?:[ ./-]?\d{2,8}){1,5}(?!\w)"
     # Within a country: a leading zero, then groups with nine to twelve digits in all.
-    r"|(?<![\w+.,/-])(?=(?:[ /()-]?\d){9,12}(?![ /-]?\d))\(?0\d{1,4}\)?[ /-]\d{3,8}(?:[ -]\d{2,4}){0,3}(?!\w)",
+    r"|(?<![\w+.,/-])(?=\(?0)(?=(?:[ /()-]?\d){9,12}(?![ /-]?\d))\(?0\d{1,4}\)?[ /-]\d{3,8}(?:[ -]\d{2,4}){0,3}(?!\w)",
     "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){3}(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
-    "person": rf"(?<!\w)(?:(?:{_TITLE})\.?|{_KNOWN}) {_NAME}(?: {_NAME}){{0,3}}",
+    "person": rf"(?=\p{{Lu}})(?<!\w)(?:(?:{_TITLE})\.?|{_KNOWN}) {_NAME}(?: {_NAME}){{0,3}}",
 }
 _TITLED = rf"^(?:{_TITLE})\.? "
 ENTITY = "(?U)" + "|".join(f"(?:{p})" for p in PATTERNS.values())
