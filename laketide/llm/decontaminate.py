@@ -34,8 +34,8 @@ SLOP = 3
 BLOCK_WORDS = 1_000_000
 #: Documents are indexed in shards of about this many bytes of text.
 SHARD_BYTES = 16_000_000
-#: Segments of a stored index are smaller, since it has every word and not only those of a benchmark.
-SEGMENT_BYTES = 6_000_000
+#: Segments of a stored index hold about this many bytes of text. Smaller ones need less memory, but more time.
+SEGMENT_BYTES = 16_000_000
 #: Lower-cases A-Z, keeps a-z, 0-9 and non-ASCII bytes, and turns the rest into spaces.
 WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256)
