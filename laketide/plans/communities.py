@@ -6,6 +6,8 @@ name, case included, is one author, and deleted accounts are none.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from laketide.session import cut_lineage
 
 #: Pairs are formed between groups of this many subreddits of one author.
 GROUP = 64
+#: Candidates are scored in at least so many blocks. A block has at most so many cells of subreddit and candidate, and so many authors.
+CANDIDATE_BLOCKS, BLOCK_CELLS, BLOCK_AUTHORS = 16, 32_000_000, 500_000
+#: Cells of author, subreddit and candidate that are summed at once.
+SCORE_CELLS = 4_000_000
 
 
 def author_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,15 +73,69 @@ def subreddit_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overlaps(cut_lineage(contributions(spark, tables_dir)))
 
 
+def numbered(names: DataFrame) -> DataFrame:
+    """Distinct subreddits with their ``number`` in binary order of name, from 0."""
+    return names.orderBy("subreddit").rdd.map(lambda row: row[0]).zipWithIndex().toDF("subreddit string, number int")
+
+
+def best_candidates(memberships: DataFrame, similar: DataFrame, subreddits: int, top: int) -> DataFrame:
+    """For each author, the best candidates of each block of subreddits.
+
+    ``memberships`` has authors with the numbers of their subreddits,
+    ``similar`` the jaccard of subreddit and candidate. An author has a score
+    for almost every subreddit, so these are summed where they are ranked, and never stored: each task
+    multiplies the authors with one block of candidates and returns ``top`` of these.
+    """
+    blocks = max(CANDIDATE_BLOCKS, math.ceil(subreddits**2 / BLOCK_CELLS))
+    width = max(1, math.ceil(subreddits / blocks))
+    author_blocks = max(1, math.ceil(memberships.count() / BLOCK_AUTHORS))
+
+    def best(key, authors, similar):
+        import numpy as np
+        import pyarrow as pa
+
+        first = key[1].as_py() * width
+        jaccard = np.zeros((subreddits, width))
+        jaccard[similar["subreddit"].to_numpy(), similar["candidate"].to_numpy() - first] = similar["jaccard"].to_numpy()
+        found = []
+        for part in authors.to_batches(max_chunksize=max(1, SCORE_CELLS // (8 * width))) if similar.num_rows else []:
+            own, sizes = part["subreddits"].flatten().to_numpy(), part["subreddits"].value_lengths().to_numpy()
+            scores = np.add.reduceat(jaccard[own], np.cumsum(sizes) - sizes, axis=0)
+            # Halves are rounded up, whatever the last bits of a sum.
+            scores = np.floor(scores * 1e9 + 0.500001)
+            here = (own >= first) & (own < first + width)
+            scores[np.repeat(np.arange(len(sizes)), sizes)[here], own[here] - first] = 0
+            rows = np.arange(len(sizes))
+            for _ in range(min(top, width)):
+                at = scores.argmax(axis=1)  # of equal scores, the first
+                score = scores[rows, at]
+                scores[rows, at] = 0
+                kept = np.flatnonzero(score > 0)
+                found.append(pa.table({"author": part["author"].take(pa.array(kept)), "number": (first + at[kept]).astype("int32"), "score": score[kept] / 1e9}))
+        schema = pa.schema({"author": pa.string(), "number": pa.int32(), "score": pa.float64()})
+        return pa.concat_tables([schema.empty_table(), *(t.cast(schema) for t in found)]).combine_chunks()
+
+    authors = memberships.select(
+        F.pmod(F.xxhash64("author"), F.lit(author_blocks)).cast("int").alias("a"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("c"), "author", "subreddits"
+    )
+    similar = similar.select(
+        F.explode(F.sequence(F.lit(0), F.lit(author_blocks - 1))).alias("a"), F.floor(F.col("candidate") / width).cast("int").alias("c"),
+        "subreddit", "candidate", "jaccard",
+    )
+    return authors.groupBy("a", "c").cogroup(similar.groupBy("a", "c")).applyInArrow(best, "author string, number int, score double")
+
+
 def recommend(contributed: DataFrame, banned: DataFrame, top: int = 5) -> DataFrame:
     """Up to ``top`` further subreddits for each author, by their overlap with those the author contributes to."""
-    pairs = overlaps(contributed).select("subreddit_a", "subreddit_b", "jaccard")
-    both_ways = cut_lineage(pairs.union(pairs.select("subreddit_b", "subreddit_a", "jaccard")).toDF("subreddit", "candidate", "jaccard"))
-    scores = contributed.join(both_ways, "subreddit").groupBy("author", "candidate").agg(F.round(F.sum("jaccard"), 9).alias("score"))
-    new = scores.withColumnRenamed("candidate", "subreddit").join(contributed, ["author", "subreddit"], "left_anti")
-    allowed = new.join(banned.select(F.col("display_name").alias("subreddit")), "subreddit", "left_anti").where("score > 0")
-    rank = F.row_number().over(Window.partitionBy("author").orderBy(F.desc("score"), "subreddit"))
-    return allowed.withColumn("rank", rank).where(F.col("rank") <= top).select("author", "rank", "subreddit", "score")
+    names = cut_lineage(numbered(contributed.select("subreddit").distinct()))
+    members = cut_lineage(contributed.join(names, "subreddit").select("author", F.col("number").alias("subreddit")))
+    pairs = cut_lineage(overlaps(members).select("subreddit_a", "subreddit_b", "jaccard"))
+    both_ways = pairs.union(pairs.select("subreddit_b", "subreddit_a", "jaccard")).toDF("subreddit", "candidate", "jaccard")
+    never = names.join(banned, F.col("subreddit") == F.col("display_name")).select(F.col("number").alias("candidate"))
+    memberships = cut_lineage(members.groupBy("author").agg(F.collect_list("subreddit").alias("subreddits")))
+    best = best_candidates(memberships, both_ways.join(never, "candidate", "left_anti"), names.count(), top)
+    rank = F.row_number().over(Window.partitionBy("author").orderBy(F.desc("score"), "number"))
+    return best.withColumn("rank", rank).where(F.col("rank") <= top).join(names, "number").select("author", "rank", "subreddit", "score")
 
 
 def subreddit_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:

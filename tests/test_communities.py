@@ -50,6 +50,32 @@ def test_overlap_with_an_author_active_everywhere(spark):
     assert {(r[0], r[1]): tuple(r)[2:5] for r in got} == expected
 
 
+def test_recommendations_from_many_blocks(spark, monkeypatch):
+    # Made-up contributions, scored in blocks of few authors and subreddits. Many scores are equal.
+    rng = random.Random(7)
+    rows = {(f"a{rng.randrange(60)}", f"s{int(rng.random() ** 2 * 30)}") for _ in range(220)} | {("a0", f"s{n}") for n in range(25)} | {("alone", "alone")}
+    for name, value in {"CANDIDATE_BLOCKS": 4, "BLOCK_CELLS": 200, "BLOCK_AUTHORS": 20, "SCORE_CELLS": 100}.items():
+        monkeypatch.setattr(communities, name, value)
+    members, own = {}, {}
+    for author, subreddit in rows:
+        members.setdefault(subreddit, set()).add(author)
+        own.setdefault(author, set()).add(subreddit)
+    jaccard = {(a, b): len(members[a] & members[b]) / len(members[a] | members[b]) for a in members for b in members}
+    expected = {}
+    for author, subreddits in own.items():
+        scores = {t: round(sum(jaccard[s, t] for s in subreddits), 9) for t in members if t not in subreddits and t != "s1"}
+        best = sorted((-score, t) for t, score in scores.items() if score > 0)[:5]
+        expected |= {(author, rank): (t, -score) for rank, (score, t) in enumerate(best, 1)}
+    contributed = spark.createDataFrame(sorted(rows), "author string, subreddit string")
+    recommended = communities.recommend(contributed, spark.createDataFrame([("s1",), ("unknown",)], "display_name string"))
+    got = {(r["author"], r["rank"]): (r["subreddit"], r["score"]) for r in recommended.collect()}
+    assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in expected.items()}
+    assert all(abs(got[k][1] - expected[k][1]) < 2e-9 for k in expected)
+    # No row per author and candidate is exchanged: scores are ranked where they are summed.
+    plan = recommended._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "sum(" not in plan
+
+
 def test_influence_matches_a_direct_solution(spark):
     # A made-up graph with a hub, a pair that only links to each other, and nodes without links.
     rng = random.Random(2)
