@@ -8,6 +8,8 @@ return what it wrote, read back from its table, folder or topic.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -215,8 +217,8 @@ def start_meter_to_console(
 
     def show(batch: DataFrame, batch_id: int) -> None:
         with sinks.computed_once(batch):
-            for row in batch.toLocalIterator():  # one partition at a time
-                print(row)
+            for chunk in sinks.packed_lines(batch).toLocalIterator():  # one partition at a time
+                print(zlib.decompress(chunk).decode())
             sinks.append_once(batch, capture, batch_id)
 
     return sinks.for_each_batch(decoded, show, None, trigger)  # printing never resumes

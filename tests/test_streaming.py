@@ -1,6 +1,8 @@
+import zlib
+
 from pyspark.sql import functions as F
 
-from laketide.plans import ingest
+from laketide.plans import ingest, meter
 from laketide.sinks.tables import read_keyed
 from laketide.sources.topics import read_topic
 from laketide.streaming import sinks
@@ -222,6 +224,48 @@ def test_history_table_keeps_few_rows_per_user(spark, tmp_path):
     assert kept[1] == 1 and max(kept.values()) <= 1 and set(kept) == {1, 2, 3, 9}
 
 
+def test_enrichment_keeps_users_in_few_state_entries(spark, tmp_path):
+    import datetime as dt
+    import random
+    import struct
+
+    from laketide.schemas import ENVELOPE
+    from laketide.streaming import jobs
+
+    # Made-up feature messages of 50 users in two micro-batches; users 40 and above have no table1 message.
+    rng, rows, latest, expected = random.Random(3), [], {}, []
+    for minute in range(600):
+        topic, user, feature = rng.choice(["table1", "table2"]), rng.randrange(50), float(rng.choice([minute, "nan"]))
+        topic = "table2" if user >= 40 else topic
+        value = b"\x00\x00\x00\x00\x0b" + bytes([0]) + bytes([2 * user]) + struct.pack("<d", feature)
+        rows.append((b"k", value, topic, 0, minute, dt.datetime(2026, 5, 4) + dt.timedelta(minutes=minute)))
+        if topic == "table1":
+            latest[user] = feature
+        else:
+            expected.append((minute, user, str(latest.get(user)), str(feature)))
+    topic, out, checkpoint = (str(tmp_path / n) for n in ("topic", "out", "checkpoint"))
+    for part in (rows[:300], rows[300:]):
+        spark.createDataFrame(part, ENVELOPE).coalesce(1).write.mode("append").parquet(topic)
+        enriched = jobs.enrich_stream(read_topic(spark, topic, stream=True), groups=4)
+        sinks.run_to_end(sinks.to_files(enriched, out, checkpoint, trigger="available_now"))
+    got = spark.read.parquet(out).collect()
+    assert sorted((r["o"], r["user_id"], str(r["feature1"]), str(r["feature2"])) for r in got) == expected
+    # Each entry costs a call of Python in a micro-batch: there are not as many as users.
+    assert spark.read.format("statestore").load(checkpoint).count() == 4
+
+
+def test_printed_rows_travel_packed(spark, data_dir, capsys):
+    path = f"{data_dir}/sf0.001/meter_msgs.parquet"
+    readings = meter.decode_meter(read_topic(spark, path)).coalesce(1)
+    lines = [str(row) for row in readings.collect()]
+    chunks = sinks.packed_lines(readings, lines=100).collect()
+    assert [line for chunk in chunks for line in zlib.decompress(chunk).decode().split("\n")] == lines
+    assert sum(map(len, chunks)) < sum(map(len, lines)) / 5
+    capsys.readouterr()
+    ingest.meter_topic_to_console(spark, f"{data_dir}/sf0.001")
+    assert sorted(line for line in capsys.readouterr().out.split("\n") if line) == sorted(lines)
+
+
 def test_lookup_join_queries_run_together(spark, data_dir, tmp_path):
     from laketide.operators.keyed import TableSpec
     from laketide.streaming.jobs import start_lookup_join
