@@ -220,7 +220,8 @@ def test_history_table_keeps_few_rows_per_user(spark, tmp_path):
     # The old table1 rows are gone from the state, but the latest still finds its partner; late rows are dropped.
     assert run([("table2", 1, 950, 2.0), ("table1", 1, 700, 1.5)])[1] == (0.5, 2.0)
     state = spark.read.format("statestore").load(str(tmp_path / "ck"))
-    kept = {r["user"]: r["n"] for r in state.selectExpr("key.user_id AS user", "size(value.groupState.times) AS n").collect()}
+    users = state.selectExpr("inline(arrays_zip(value.groupState.users, value.groupState.times)) AS (user, times)")
+    kept = {r["user"]: r["n"] for r in users.selectExpr("user", "size(times) AS n").collect()}
     assert kept[1] == 1 and max(kept.values()) <= 1 and set(kept) == {1, 2, 3, 9}
 
 
