@@ -58,6 +58,7 @@ def ingest_in_parts(
             except StreamingQueryException:
                 if part != stop_after or failures:
                     raise
+                spark.streams.resetTerminated()  # others that wait for a query of the session need not see this failure
                 query = None
     query.stop()
     return read_keyed(spark, spec)

@@ -56,6 +56,7 @@ def test_published_messages_do_not_repeat_after_a_restart(spark, messages, tmp_p
     monkeypatch.setattr(sinks, "append_once", append_then_stop)
     with pytest.raises(StreamingQueryException):
         sinks.run_to_end(publish())
+    spark.streams.resetTerminated()  # the session is shared with tests that wait for any query
     monkeypatch.undo()
     sinks.run_to_end(publish())
     assert read_topic(spark, target).count() == 60
