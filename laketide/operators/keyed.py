@@ -108,6 +108,7 @@ def upsert(
     spec: TableSpec,
     keep: str = "incoming",
     newer_by: tuple[str, ...] | None = None,
+    spread_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Incoming rows, precombined, replace stored rows of the same identity.
 
@@ -116,22 +117,31 @@ def upsert(
     greater than the incoming row's stays; on a tie the incoming row wins.
     ``newer_by`` names the columns compared, by default the first ordering
     column. Identities not stored are added.
+
+    Stored and incoming rows meet in one shuffle. ``spread_by`` names the columns
+    it goes by, which must be the same for all rows of an identity; so the
+    result can be laid out for the write that follows.
     """
-    batch = precombine(incoming, spec).select(*current.columns)
-    if keep == "newest":
-        # Drop incoming rows that lose to a stored row of the same identity.
-        compared = newer_by or spec.order_by[:1]
-        stored = current.select(
-            *[F.col(c).alias(f"_s_{c}") for c in spec.identity],
-            F.struct(*[F.col(c) for c in compared]).alias("_s_order"),
-        )
-        same = reduce(lambda a, b: a & b, [batch[c].eqNullSafe(stored[f"_s_{c}"]) for c in spec.identity])
-        newer = stored["_s_order"] > F.struct(*[batch[c] for c in compared])
-        batch = batch.join(stored, same & newer, "left_anti")
-    elif keep != "incoming":
+    if not spec.order_by:
+        raise ValueError(f"table {spec.name} has no ordering columns to precombine on")
+    if keep not in ("incoming", "newest"):
         raise ValueError("keep must be 'incoming' or 'newest'")
-    kept = current.join(batch, _null_safe_on(current, batch, spec.identity), "left_anti")
-    return kept.unionByName(batch)
+    both = current.withColumn("_new", F.lit(False)).unionByName(incoming.select(*current.columns).withColumn("_new", F.lit(True)))
+    if spread_by:
+        both = both.repartition(*spread_by)
+    same = Window.partitionBy(*dict.fromkeys([*spread_by, *spec.identity]))
+    best_first = same.orderBy(F.col("_new").desc(), *_order_desc(spec.order_by))
+    both = both.withColumn("_rank", F.row_number().over(best_first))
+    if keep == "incoming":
+        replaced = F.max("_new").over(same)
+    else:
+        compared = F.struct(*(newer_by or spec.order_by[:1]))
+        best = F.max(F.when(F.col("_new") & (F.col("_rank") == 1), compared)).over(same)
+        newest_stored = F.max(F.when(~F.col("_new"), compared)).over(same)
+        replaced = best.isNotNull() & (newest_stored.isNull() | (newest_stored <= best))
+    both = both.withColumn("_replaced", replaced)
+    kept = F.when(F.col("_new"), F.col("_replaced") & (F.col("_rank") == 1)).otherwise(~F.col("_replaced"))
+    return both.where(kept).select(*current.columns)
 
 
 def insert(current: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
@@ -188,24 +198,35 @@ def refresh(
     """
     allowed = delete_partition(delete(incoming, removed, spec), removed_partitions, spec)
     kept = delete_partition(delete(current, removed, spec), removed_partitions, spec)
-    return upsert(kept, allowed, spec, **kwargs)
+    return upsert(kept, precombine(allowed, spec), spec, **kwargs)
+
+
+def row_digest(schema: T.StructType) -> Column:
+    """A SHA-256 digest of a row of ``schema``: equal for rows that are equal in every column, nulls equalling nulls."""
+    exact = {
+        T.TimestampType: lambda c: F.unix_micros(c),  # their text has no microseconds
+        T.FloatType: lambda c: c + F.lit(0.0).cast("float"),  # -0.0 equals 0.0
+        T.DoubleType: lambda c: c + F.lit(0.0),
+    }
+    columns = [exact.get(type(f.dataType), lambda c: c)(F.col(f.name)).alias(f.name) for f in schema]
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
 
 
-def compare_tables(left: DataFrame, right: DataFrame, identity: tuple[str, ...]) -> DataFrame:
+def compare_tables(left: DataFrame, right: DataFrame, identity: tuple[str, ...], show: tuple[str, ...] = ()) -> DataFrame:
     """For each identity in either table, whether both hold exactly one such row, equal in every column.
 
-    Returns the identity columns, ``left`` (a row of the left table as a
-    struct, or null) and ``same``. Nulls equal nulls.
+    Returns the identity columns, the columns ``show`` of a row of the left table
+    (null if it has none), and ``same``. Nulls equal nulls. Rows are
+    compared by their digests, so that only these are shuffled, not whole rows.
     """
-    # Maps have no order or equality; their text has.
-    comparable = F.struct(*(F.to_json(f.name).alias(f.name) if isinstance(f.dataType, T.MapType) else F.col(f.name) for f in left.schema))
-    side = lambda df, name: df.select(*identity, F.lit(name).alias("_side"), F.struct(*left.columns).alias("_row"), comparable.alias("_compared"))
+    digest = row_digest(left.schema)
+    side = lambda df, name: df.select(*identity, F.lit(name).alias("_side"), F.struct(F.lit(name), *show).alias("_shown"), digest.alias("_digest"))
     on_left = F.col("_side") == "left"
     both = side(left, "left").unionByName(side(right, "right")).groupBy(*identity).agg(
-        F.any_value(F.when(on_left, F.col("_row")), True).alias("left"),
-        ((F.count_if(on_left) == 1) & (F.count_if(~on_left) == 1) & (F.min("_compared") == F.max("_compared"))).alias("same"),
+        F.any_value(F.when(on_left, F.col("_shown")), True).alias("left"),
+        ((F.count_if(on_left) == 1) & (F.count_if(~on_left) == 1) & (F.min("_digest") == F.max("_digest"))).alias("same"),
     )
-    return both.select(*identity, "left", "same")
+    return both.select(*identity, *(f"left.{c}" for c in show), "same")
 
 
 def apply_operation(current: DataFrame, incoming: DataFrame, spec: TableSpec, operation: str, **kwargs) -> DataFrame:

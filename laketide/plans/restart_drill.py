@@ -69,5 +69,4 @@ def ingest_resume_equivalence(spark: SparkSession, tables_dir: str, parts: int =
     messages = offset_parts(read_topic(spark, f"{tables_dir.rstrip('/')}/comment_msgs.parquet"), parts)
     whole = ingest_in_parts(spark, messages, parts, "drill_uninterrupted", new_path(spark, "drill-quarantine"))
     resumed = ingest_in_parts(spark, messages, parts, "drill_resumed", new_path(spark, "drill-quarantine"), stop_after)
-    compared = compare_tables(resumed, whole, ("subreddit", "id"))
-    return compared.select("subreddit", "id", *(f"left.{c}" for c in ("kafka_timestamp", "kafka_partition", "kafka_offset", "score")), "same")
+    return compare_tables(resumed, whole, ("subreddit", "id"), ("kafka_timestamp", "kafka_partition", "kafka_offset", "score"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from laketide.operators import keyed
 from laketide.operators.keyed import TableSpec
 from laketide.session import shared_dir
+from laketide.sinks import tables
 from laketide.sinks.tables import create_keyed_table, files_table, read_keyed, write_keyed
 from laketide.sources.topics import read_table
 
@@ -186,3 +187,37 @@ def test_writes_refuse_rows_without_a_key(spark, operation):
     spec = _table(spark, f"refuses_{operation}")
     with pytest.raises(Exception, match="row without key"):
         write_keyed(spark, spec, spark.createDataFrame([(None, 5, "x", "a")], SCHEMA), operation)
+
+
+@pytest.mark.parametrize("keep", ["incoming", "newest"])
+def test_an_upsert_shuffles_rows_once(spark, keep):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with a batch too large to be sent to every task
+    try:
+        result = keyed.upsert(spark.createDataFrame(STORED, SCHEMA), spark.createDataFrame(INCOMING, SCHEMA), SPEC, keep)
+        assert result._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("many", [0, 1000])
+def test_large_partitions_are_upserted_in_pieces(spark, monkeypatch, many):
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 10)
+    monkeypatch.setattr(tables, "MANY_VERSIONS", many)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # which joins small pieces again
+    spec = TableSpec(name=f"lakehouse.pieces{many}", keys=("key",), order_by=("ordering",), partition_by=("part",))
+    create_keyed_table(spark, spec, spark.createDataFrame([], SCHEMA))
+    write_keyed(spark, spec, spark.createDataFrame([(k, 1, "old", "a") for k in range(60)] + [(1, 1, "small", None)], SCHEMA), "upsert")
+    write_keyed(spark, spec, spark.createDataFrame([(k, o, f"new{o}", "a") for k in range(50, 70) for o in (0, -1)], SCHEMA), "upsert")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    got = read_keyed(spark, spec)
+    assert {r["key"]: r["value"] for r in got.where("part = 'a'").collect()} == {k: "old" if k < 50 else "new0" for k in range(70)}
+    assert got.count() == 71
+    assert len(got.where("part = 'a'").inputFiles()) > 1
+
+
+def test_row_digests_tell_rows_apart_exactly(spark):
+    rows = spark.sql("""SELECT * FROM VALUES
+        (1, timestamp_micros(1), 0.0D, 'a', CAST(null AS STRING)), (1, timestamp_micros(1), -0.0D, 'a', null),
+        (1, timestamp_micros(2), 0.0D, 'a', null), (1, timestamp_micros(1), 0.0D, null, 'a') AS t(k, at, x, s, t)""")
+    digests = [r[0] for r in rows.select(keyed.row_digest(rows.schema)).collect()]
+    assert digests[0] == digests[1] and len(set(digests)) == 3
