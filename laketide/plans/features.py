@@ -35,10 +35,10 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def decode_features(messages: DataFrame) -> DataFrame:
-    """table1 and table2 messages as flat rows with message metadata."""
+def decode_features(messages: DataFrame, once: bool = False) -> DataFrame:
+    """table1 and table2 messages as flat rows with message metadata; for ``once`` see ``decode_avro``."""
     decoded = messages.filter(F.col("topic").isin(FEATURE_TOPICS)).withColumn(
-        "r", decode_avro("value", _FEATURE_RECORD)
+        "r", decode_avro("value", _FEATURE_RECORD, once=once)
     )
     return decoded.select(
         "topic",

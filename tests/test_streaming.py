@@ -255,6 +255,15 @@ def test_enrichment_keeps_users_in_few_state_entries(spark, tmp_path):
     assert spark.read.format("statestore").load(checkpoint).count() == 4
 
 
+def test_enrichment_decodes_messages_once(spark, data_dir, tmp_path):
+    from laketide.streaming import jobs
+
+    stream = read_topic(spark, f"{data_dir}/sf0.001/feature_msgs.parquet", stream=True)
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    query = sinks.run_to_end(sinks.to_files(jobs.enrich_stream(stream), out, checkpoint, trigger="available_now"))
+    assert query._jsq.explainInternal(False).count("ArrowEvalPython") == 1
+
+
 def test_printed_rows_travel_packed(spark, data_dir, capsys):
     path = f"{data_dir}/sf0.001/meter_msgs.parquet"
     readings = meter.decode_meter(read_topic(spark, path)).coalesce(1)
